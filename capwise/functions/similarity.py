@@ -9,8 +9,9 @@ when both strings are empty.  The integer score rounds half to even.
 64-bit word holds the state for a string of up to 62 characters, and each
 character of the other string costs one map lookup and four bit operations.
 When both strings are longer than 62 characters a row-by-row dynamic
-programming table is used instead.  Everything is built from higher-order
-functions (``aggregate``, ``transform``), so no Python runs per row.
+programming table is used instead.  Everything is built from SQL higher-order
+functions (``aggregate``, ``transform``), so no Python runs per row; the
+expressions are written as SQL text so that building a plan costs one parse.
 """
 
 from __future__ import annotations
@@ -24,83 +25,57 @@ MAX_BITPARALLEL = 62
 TOKEN_SPACE = 1024
 
 
-def _shl(x: Column, n: Column) -> Column:
-    return F.call_function("shiftleft", x, n)
+def _chars_sql(s: str) -> str:
+    return f"(CASE WHEN length({s}) = 0 THEN CAST(array() AS array<string>) ELSE split({s}, '') END)"
 
 
-def chars(s: Column) -> Column:
-    """Characters of ``s`` as an array; the empty string gives an empty array."""
-    return F.when(F.length(s) == 0, F.array().cast("array<string>")).otherwise(F.split(s, ""))
+def chars(s: str) -> Column:
+    """Characters of column ``s`` as an array; the empty string gives []."""
+    return F.expr(_chars_sql(s))
 
 
-def position_masks(s: Column) -> Column:
-    """Map from each character of ``s`` to the bit mask of its positions."""
-    cs = chars(s)
-    distinct = F.array_distinct(cs)
-    n = F.size(cs)
-    masks = F.transform(
-        distinct,
-        lambda c: F.aggregate(
-            F.sequence(F.lit(0), n - 1),
-            F.lit(0).cast("long"),
-            lambda acc, i: acc.bitwiseOR(
-                F.when(F.get(cs, i) == c, _shl(F.lit(1).cast("long"), i))
-                .otherwise(F.lit(0).cast("long")))))
-    return F.when(n == 0, F.create_map().cast("map<string,bigint>")).otherwise(
-        F.map_from_arrays(distinct, masks))
+def position_masks(s: str) -> Column:
+    """Map from each character of column ``s`` to the bit mask of its positions."""
+    return F.expr(position_masks_sql(s))
 
 
-def char_tokens(s: Column) -> Column:
-    """Multiset of characters as distinct integers: code * 1024 + occurrence.
+def char_tokens(s: str) -> Column:
+    """Multiset of characters of column ``s`` as distinct integers.
 
-    ``aab`` gives ``[a#1, a#2, b#1]``; two strings share ``k`` tokens exactly
-    when their character multisets overlap in ``k`` characters.
+    Each character becomes ``code * 1024 + occurrence``: ``aab`` gives
+    ``[a#1, a#2, b#1]``, so two strings share ``k`` tokens exactly when their
+    character multisets overlap in ``k`` characters.
     """
-    cs = chars(s)
-    return F.transform(
-        cs,
-        lambda c, i: F.ascii(c) * TOKEN_SPACE
-        + F.size(F.filter(F.slice(cs, 1, i + 1), lambda x: x == c)))
-
-
-def _lcs_bitparallel(a: Column, masks_b: Column, len_b: Column) -> Column:
-    full = _shl(F.lit(1).cast("long"), len_b) - 1
-    per_char = F.transform(
-        chars(a), lambda c: F.coalesce(F.try_element_at(masks_b, c), F.lit(0).cast("long")))
-    v = F.aggregate(
-        per_char, full,
-        lambda v, m: (v + v.bitwiseAND(m)).bitwiseOR(v.bitwiseAND(F.bitwise_not(m)))
-        .bitwiseAND(full))
-    return len_b - F.bit_count(v)
-
-
-def _lcs_table(a: Column, b: Column) -> Column:
-    bs = chars(b)
-    n = F.size(bs)
-    first_row = F.array_repeat(F.lit(0), n + 1)
-
-    def next_row(prev, c):
-        return F.aggregate(
-            F.sequence(F.lit(1), n),
-            F.array(F.lit(0)),
-            lambda cur, j: F.concat(cur, F.array(
-                F.when(F.get(bs, j - 1) == c, F.get(prev, j - 1) + 1)
-                .otherwise(F.greatest(F.get(prev, j), F.get(cur, j - 1))))))
-
-    last = F.aggregate(chars(a), first_row, next_row)
-    return F.get(last, n)
-
-
-def lcs_length(a: Column, b: Column, masks_a: Column, masks_b: Column) -> Column:
-    """Length of the longest common subsequence of ``a`` and ``b``.
-
-    ``masks_a``/``masks_b`` are ``position_masks`` of the two strings,
-    computed once per distinct string rather than once per pair.
+    cs = _chars_sql(s)
+    return F.expr(f"transform({cs}, (c, i) -> ascii(c) * {TOKEN_SPACE} "
+                  f"+ size(filter(slice({cs}, 1, i + 1), x -> x = c)))")
+
+
+def _bitparallel_sql(a: str, masks_b: str, len_b: str) -> str:
+    full = f"(shiftleft(1L, {len_b}) - 1)"
+    per_char = f"transform({_chars_sql(a)}, c -> coalesce(try_element_at({masks_b}, c), 0L))"
+    return (f"({len_b} - bit_count(aggregate({per_char}, {full}, "
+            f"(v, m) -> ((v + (v & m)) | (v & ~m)) & {full})))")
+
+
+def _table_sql(a: str, b: str) -> str:
+    bs = _chars_sql(b)
+    n = f"length({b})"
+    row = (f"aggregate(sequence(1, {n}), array(0), (cur, j) -> concat(cur, array("
+           f"IF(get({bs}, j - 1) = c, get(prev, j - 1) + 1, greatest(get(prev, j), get(cur, j - 1))))))")
+    return f"get(aggregate({_chars_sql(a)}, array_repeat(0, {n} + 1), (prev, c) -> {row}), {n})"
+
+
+def lcs_length(a: str, b: str, masks_a: str, masks_b: str) -> Column:
+    """Length of the longest common subsequence of string columns ``a``, ``b``.
+
+    ``masks_a``/``masks_b`` name columns holding ``position_masks`` of the two
+    strings, computed once per distinct string rather than once per pair.
     """
-    len_a, len_b = F.length(a), F.length(b)
-    return (F.when(len_b <= MAX_BITPARALLEL, _lcs_bitparallel(a, masks_b, len_b))
-            .when(len_a <= MAX_BITPARALLEL, _lcs_bitparallel(b, masks_a, len_a))
-            .otherwise(_lcs_table(a, b)))
+    return F.expr(
+        f"CASE WHEN length({b}) <= {MAX_BITPARALLEL} THEN {_bitparallel_sql(a, masks_b, f'length({b})')} "
+        f"WHEN length({a}) <= {MAX_BITPARALLEL} THEN {_bitparallel_sql(b, masks_a, f'length({a})')} "
+        f"ELSE {_table_sql(a, b)} END")
 
 
 def similarity_from_lcs(lcs: Column, len_a: Column, len_b: Column) -> Column:
@@ -114,7 +89,15 @@ def rounded_score(raw: Column) -> Column:
     return F.bround(raw, 0).cast("int")
 
 
-def token_sort_similarity(ta: Column, tb: Column) -> Column:
-    """Similarity of two token-sorted keys, for use on small pair sets."""
-    lcs = lcs_length(ta, tb, position_masks(ta), position_masks(tb))
-    return similarity_from_lcs(lcs, F.length(ta), F.length(tb))
+def token_sort_similarity(df_a: str, df_b: str) -> Column:
+    """Similarity of two token-sorted key columns, for small pair sets."""
+    lcs = lcs_length(df_a, df_b, f"({position_masks_sql(df_a)})", f"({position_masks_sql(df_b)})")
+    return similarity_from_lcs(lcs, F.length(df_a), F.length(df_b))
+
+
+def position_masks_sql(s: str) -> str:
+    cs = _chars_sql(s)
+    return (f"CASE WHEN length({s}) = 0 THEN CAST(map() AS map<string,bigint>) ELSE "
+            f"map_from_arrays(array_distinct({cs}), transform(array_distinct({cs}), c -> "
+            f"aggregate(sequence(0, length({s}) - 1), 0L, "
+            f"(acc, i) -> acc | IF(get({cs}, i) = c, shiftleft(1L, i), 0L)))) END")

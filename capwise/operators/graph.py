@@ -1,7 +1,7 @@
 """Graph operators on vertex and edge DataFrames.
 
 ``connected_components`` propagates the smallest vertex id along edges until
-nothing changes; each round checkpoints the labels to the shared checkpoint
+nothing changes; each round writes the labels to the shared checkpoint
 folder, so the lineage stays one round deep and a lost executor recomputes one
 round only.
 
@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capwise.session import materialize
+
 # Largest node count for which the walk matrix is squared (its entries grow to
 # the square of the node count).
 DENSE_NODE_LIMIT = 300
@@ -30,13 +32,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint(eager=True)
+    both = materialize(both, "cc-edges")
+    labels = materialize(vertices.select("id", F.col("id").alias("component")).distinct(), "cc-labels")
     while True:
         msgs = both.join(labels, both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("component"))
-        new = (labels.unionByName(msgs).groupBy("id").agg(F.min("component").alias("component"))
-               .checkpoint(eager=True))
+        new = materialize(labels.unionByName(msgs).groupBy("id")
+                          .agg(F.min("component").alias("component")), "cc-labels")
         changed = (new.join(labels.withColumnRenamed("component", "old"), "id")
                    .where(F.col("component") < F.col("old")).limit(1).count())
         labels = new
@@ -84,19 +86,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     proportion to the weights; a node without out-edges spreads uniformly;
     the teleport is uniform over the nodes on any edge.  A graph with at most
     ``DENSE_NODE_LIMIT`` nodes squares its walk matrix (ten squarings are
-    1024 steps); a larger one runs sparse steps, checkpointing every ten.
+    1024 steps); a larger one runs sparse steps, writing the vector every ten.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
-    edges = edges.checkpoint(eager=True)
-    nodes = _node_index(edges).checkpoint(eager=True)
+    edges = materialize(edges, "pagerank-edges")
+    nodes = materialize(_node_index(edges), "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    walk = _walk_matrix(edges, nodes, n, damping).checkpoint(eager=True)
+    walk = materialize(_walk_matrix(edges, nodes, n, damping), "pagerank-walk")
     if n <= DENSE_NODE_LIMIT:
         power = walk
         for _ in range(10):
-            power = _multiply(power, power).checkpoint(eager=True)
+            power = materialize(_multiply(power, power), "pagerank-power")
         dist = power.where(F.col("src") == HUB).select(F.col("dst").alias("node"), F.col("v").alias("score"))
     else:
         # The hub is entered with probability at least 1 - damping per step.
@@ -106,7 +108,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             vec = dist.select(F.col("node").alias("dst"), F.lit(HUB).alias("src"), F.col("score").alias("v"))
             dist = _multiply(walk, vec).select(F.col("dst").alias("node"), F.col("v").alias("score"))
             if (i + 1) % 10 == 0:
-                dist = dist.checkpoint(eager=True)
+                dist = materialize(dist, "pagerank-dist")
     real = dist.where(F.col("node") != HUB)
     total = real.agg(F.sum("score")).scalar()
     return real.select("node", (F.col("score") / total).alias("score"))

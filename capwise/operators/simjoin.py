@@ -32,17 +32,17 @@ from pyspark.sql import functions as F
 
 from capwise.functions.similarity import (
     char_tokens, lcs_length, position_masks, similarity_from_lcs)
-from capwise.session import checkpoint_root
+from capwise.session import materialize
 
 # Thresholds of the best-match cascade, highest first; the last must be 0.
-DEFAULT_CASCADE = (0.845, 0.7, 0.55, 0.4, 0.0)
+DEFAULT_CASCADE = (0.845, 0.6, 0.4, 0.0)
 # Right-side rows per token bucket before a hot token is split.
 SALT_ROWS = 4096
 
 
 def _token_rows(keys: DataFrame) -> DataFrame:
     """(key, tok, t): one row per character token of each key."""
-    return keys.select("key", "tok", F.explode(char_tokens(F.col("tok"))).alias("t"))
+    return keys.select("key", "tok", F.explode(char_tokens("tok")).alias("t"))
 
 
 def token_vocabulary(right: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def ordered_keys(keys: DataFrame, vocab: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("ft")).alias("ft"))
             .select("key", "tok", F.length("tok").alias("len"),
                     F.transform("ft", lambda x: x["t"]).alias("ordered"),
-                    position_masks(F.col("tok")).alias("masks")))
+                    position_masks("tok").alias("masks")))
 
 
 def _prefix(ordered: DataFrame, tau: float) -> DataFrame:
@@ -116,7 +116,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, vocab: DataFrame, tau: fl
         & (F.least("l_len", "r_len") >= need)
         # multiset bound: LCS <= shared characters
         & (F.size(F.array_intersect("l_ordered", "r_ordered")) >= need))
-    lcs = lcs_length(F.col("l_tok"), F.col("r_tok"), F.col("l_masks"), F.col("r_masks"))
+    lcs = lcs_length("l_tok", "r_tok", "l_masks", "r_masks")
     scored = pairs.select("l_key", "r_key",
                           similarity_from_lcs(lcs, F.col("l_len"), F.col("r_len")).alias("raw"))
     return scored.where(F.col("raw") >= F.lit(100.0 * tau - 1e-9))
@@ -142,18 +142,23 @@ def best_match(left: DataFrame, right: DataFrame,
     """
     if not cascade or (exhaustive and cascade[-1] != 0.0):
         raise ValueError("an exhaustive cascade must end with threshold 0")
-    # Each stage is checkpointed to the shared checkpoint folder: the plans
-    # stay one stage deep and a lost executor recomputes one stage only.
-    checkpoint_root(left.sparkSession)
-    vocab = token_vocabulary(right).checkpoint()
-    lo = ordered_keys(left, vocab).checkpoint()
-    ro = ordered_keys(right, vocab).checkpoint()
+    # Each stage is written to the shared checkpoint folder: the plans stay
+    # one stage deep and a lost executor recomputes one stage only.
+    vocab = materialize(token_vocabulary(right), "simjoin-vocab")
+    lo = materialize(ordered_keys(left, vocab), "simjoin-left")
+    ro = materialize(ordered_keys(right, vocab), "simjoin-right")
     remaining = lo
     found = []
+    open_keys = lo.count()
     for tau in cascade:
-        best = _best_per_key(candidate_pairs(remaining, ro, vocab, tau)).checkpoint()
+        if open_keys == 0:
+            break
+        best = materialize(_best_per_key(candidate_pairs(remaining, ro, vocab, tau)), "simjoin-best")
         found.append(best)
+        open_keys -= best.count()
         remaining = remaining.join(best.select(F.col("l_key").alias("key")), "key", "left_anti")
+    if not found:
+        found.append(_best_per_key(candidate_pairs(lo.limit(0), ro, vocab, cascade[0])))
     resolved = found[0]
     for part in found[1:]:
         resolved = resolved.unionByName(part)
@@ -175,8 +180,7 @@ def similar_pairs(keys: DataFrame, tau: float) -> DataFrame:
     """
     if tau <= 0:
         raise ValueError("similar_pairs needs a positive threshold")
-    checkpoint_root(keys.sparkSession)
-    vocab = token_vocabulary(keys).checkpoint()
-    ko = ordered_keys(keys, vocab).checkpoint()
+    vocab = materialize(token_vocabulary(keys), "simjoin-vocab")
+    ko = materialize(ordered_keys(keys, vocab), "simjoin-keys")
     pairs = candidate_pairs(ko, ko, vocab, tau, self_join=True)
     return pairs.select(F.col("l_key").alias("key_a"), F.col("r_key").alias("key_b"), "raw")

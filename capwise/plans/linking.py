@@ -19,6 +19,7 @@ from capwise.operators.simjoin import best_match, similar_pairs
 from capwise.plans.contracts import CONTRACT_COLUMNS, FEED_ORDER_COLUMNS, monthly_contracts
 from capwise.plans.stats import player_season_stats
 from capwise.sources.feed import distinct_signings, flatten_transactions
+from capwise.session import materialize
 from capwise.sources.tables import Tables
 
 DEFAULT_THRESHOLD = 85
@@ -129,12 +130,12 @@ class RowCountChanged(AssertionError):
 
 
 def verified(linked: DataFrame, contracts: DataFrame) -> DataFrame:
-    """``linked`` checkpointed, after checking its row count equals ``contracts``.
+    """``linked`` written out, after checking its row count equals ``contracts``.
 
-    The checkpoint (in the session's shared checkpoint folder) also cuts the
-    lineage, so later reports read the linked rows instead of re-linking.
+    The written table (in the session's shared checkpoint folder) also cuts
+    the lineage, so later reports read the linked rows instead of re-linking.
     """
-    saved = linked.checkpoint(eager=True)
+    saved = materialize(linked, "linked-contracts")
     n_out, n_in = saved.count(), contracts.count()
     if n_out != n_in:
         raise RowCountChanged(f"linking produced {n_out} rows from {n_in} contract rows")
@@ -149,8 +150,6 @@ def linked_contracts(spark: SparkSession, root: str, season: int = 2025, year: i
     stats = player_season_stats(t.player_weeks(), t.play_events(), season)
     linked = link_contracts(contracts, stats, threshold)
     if verify:
-        from capwise.session import checkpoint_root
-        checkpoint_root(spark)
         linked = verified(linked, contracts)
     if not keep_order:
         linked = linked.drop(*FEED_ORDER_COLUMNS)

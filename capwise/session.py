@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  ANSI mode stays on (division by zero and bad
 # casts raise); the operators use try_divide and explicit NaN handling.
@@ -57,3 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "capwise", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as parquet under the shared checkpoint root and read it back.
+
+    This cuts the lineage in one job (an RDD checkpoint computes its input
+    twice), keeps the data columnar, and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
