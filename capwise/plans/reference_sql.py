@@ -377,3 +377,39 @@ SELECT raw_name, name_key,
          AS token_key
 FROM k
 """
+
+PLAY_STREAM_EFFICIENCY = ROLE_EFFICIENCY.replace("FROM play_events", f"FROM ({PLAY_LATEST_VERSION}) lv")
+
+STREAM_TEAM_WEEK_EPA = """
+WITH a AS (SELECT * FROM play_events
+           WHERE ingested_at <= CAST(game_date AS TIMESTAMPTZ) + INTERVAL 10 DAY),
+l AS (SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY ingested_at DESC) AS rn FROM a)
+SELECT season, week, posteam, count(*) AS plays, count(epa) AS epa_plays,
+       coalesce(sum(epa), 0.0) AS epa_total
+FROM l WHERE rn = 1 GROUP BY season, week, posteam
+"""
+
+FEED_BRONZE_INGEST = FLATTEN_TRANSACTIONS
+
+FEED_STREAM_SIGNINGS = f"""
+SELECT player_name, position, old_team, new_team, feed_date AS signed_date, count(*) AS copies
+FROM ({FLATTEN_TRANSACTIONS.replace(
+    "FROM feed_documents)",
+    "FROM feed_documents WHERE fetched_at <= CAST(feed_date AS TIMESTAMPTZ) + INTERVAL 15 DAY)")}) f
+WHERE transaction_code IN ('SGN', 'RSGN')
+GROUP BY player_name, position, old_team, new_team, feed_date
+"""
+
+INCREMENTAL_SIGNING_UPSERT = f"""
+WITH s AS (SELECT {join_key('player_name')} AS join_key, * FROM ({FLATTEN_TRANSACTIONS}) f
+           WHERE transaction_code IN ('SGN', 'RSGN') AND player_name <> '')
+SELECT join_key,
+       arg_max(player_name, (feed_date, doc_id, entry_pos, tx_pos)) AS player_name,
+       arg_max(position, (feed_date, doc_id, entry_pos, tx_pos)) AS position,
+       arg_max(old_team, (feed_date, doc_id, entry_pos, tx_pos)) AS old_team,
+       arg_max(new_team, (feed_date, doc_id, entry_pos, tx_pos)) AS new_team,
+       max(feed_date) AS signed_date,
+       arg_max(doc_id, (feed_date, doc_id, entry_pos, tx_pos)) AS doc_id,
+       count(DISTINCT feed_date) AS times_signed
+FROM s GROUP BY join_key
+"""

@@ -1,0 +1,55 @@
+"""Tables a streaming job keeps between micro-batches, committed together.
+
+Version ``n`` of the state holds every table of batch ``n`` under
+``<path>/v=<n>/<table>/`` and a commit marker; readers take the highest
+committed version.  A batch that was already committed is skipped, and a
+batch that failed before its marker is recomputed from the previous version,
+so replays after a stop neither double count nor lose rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from capwise.operators.upsert import _fs
+
+
+class CommittedState:
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schemas = schemas
+
+    def _marker(self, v: int) -> str:
+        return f"{self.path}/v={v}/_commit"
+
+    def versions(self) -> list[int]:
+        fs, p = _fs(self.spark, self.path)
+        if not fs.exists(p):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("v=") and name[2:].lstrip("-").isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(self._marker(int(name[2:])) + "/_SUCCESS")):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def is_committed(self, version: int) -> bool:
+        return version in self.versions()
+
+    def read(self, name: str) -> DataFrame:
+        vs = self.versions()
+        schema = self.schemas[name]
+        if not vs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/v={vs[-1]}/{name}")
+
+    def commit(self, version: int, tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
+            df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/v={version}/{name}")
+        self.spark.range(1).write.mode("overwrite").parquet(self._marker(version))
