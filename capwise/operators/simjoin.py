@@ -40,9 +40,9 @@ DEFAULT_CASCADE = (0.845, 0.6, 0.4, 0.0)
 SALT_ROWS = 4096
 
 
-def _token_rows(keys: DataFrame) -> DataFrame:
-    """(key, tok, t): one row per character token of each key."""
-    return keys.select("key", "tok", F.explode(char_tokens("tok")).alias("t"))
+def _token_rows(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., key, tok, t): one row per character token of each key."""
+    return keys.select(*by, "key", "tok", F.explode(char_tokens("tok")).alias("t"))
 
 
 def token_vocabulary(right: DataFrame) -> DataFrame:
@@ -55,19 +55,19 @@ def token_vocabulary(right: DataFrame) -> DataFrame:
             .withColumn("buckets", F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_ROWS)).cast("int")))
 
 
-def ordered_keys(keys: DataFrame, vocab: DataFrame) -> DataFrame:
+def ordered_keys(keys: DataFrame, vocab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(key, tok, len, ordered, masks): each key's tokens, rarest first.
 
     ``masks`` maps each character to its positions, for the LCS scorer; it is
     computed once per key, not once per pair.  Keys with an empty token key
     have no tokens and are left out.
     """
-    ranked = (_token_rows(keys)
+    ranked = (_token_rows(keys, by)
               .join(vocab.select("t", "freq"), "t", "left")
-              .select("key", "tok", F.struct(F.coalesce("freq", F.lit(0)).alias("f"), "t").alias("ft")))
-    return (ranked.groupBy("key", "tok")
+              .select(*by, "key", "tok", F.struct(F.coalesce("freq", F.lit(0)).alias("f"), "t").alias("ft")))
+    return (ranked.groupBy(*by, "key", "tok")
             .agg(F.array_sort(F.collect_list("ft")).alias("ft"))
-            .select("key", "tok", F.length("tok").alias("len"),
+            .select(*by, "key", "tok", F.length("tok").alias("len"),
                     F.transform("ft", lambda x: x["t"]).alias("ordered"),
                     position_masks("tok").alias("masks")))
 
@@ -81,30 +81,31 @@ def _prefix(ordered: DataFrame, tau: float) -> DataFrame:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, vocab: DataFrame, tau: float,
-                    self_join: bool = False) -> DataFrame:
-    """(l_key, r_key, raw): every pair with similarity ``>= 100 * tau``.
+                    self_join: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., l_key, r_key, raw): every pair with similarity ``>= 100 * tau``.
 
-    ``left`` and ``right`` come from ``ordered_keys``.  With ``self_join``
-    only pairs with ``l_key < r_key`` are returned.
+    ``left`` and ``right`` come from ``ordered_keys``; pairs only form within
+    equal ``by`` values.  With ``self_join`` only pairs with
+    ``l_key < r_key`` are returned.
     """
     lp = _prefix(left, tau)
     rp = _prefix(right, tau)
     buckets = vocab.select("t", "buckets")
-    l_rows = (lp.select("key", "tok", "len", "ordered", "prefix", "masks",
+    l_rows = (lp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks",
                         F.posexplode("prefix").alias("pos", "t"))
               .join(buckets, "t", "left")
               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)))
-              .select(F.col("key").alias("l_key"), F.col("tok").alias("l_tok"),
+              .select(*by, F.col("key").alias("l_key"), F.col("tok").alias("l_tok"),
                       F.col("len").alias("l_len"), F.col("ordered").alias("l_ordered"),
                       F.col("prefix").alias("l_prefix"), F.col("masks").alias("l_masks"),
                       "pos", "t", "salt"))
-    r_rows = (rp.select("key", "tok", "len", "ordered", "prefix", "masks", F.explode("prefix").alias("t"))
+    r_rows = (rp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks", F.explode("prefix").alias("t"))
               .join(buckets, "t", "left")
               .withColumn("salt", F.pmod(F.xxhash64("key"), F.coalesce("buckets", F.lit(1))).cast("int"))
-              .select(F.col("key").alias("r_key"), F.col("tok").alias("r_tok"),
+              .select(*by, F.col("key").alias("r_key"), F.col("tok").alias("r_tok"),
                       F.col("len").alias("r_len"), F.col("ordered").alias("r_ordered"),
                       F.col("prefix").alias("r_prefix"), F.col("masks").alias("r_masks"), "t", "salt"))
-    pairs = l_rows.join(r_rows, ["t", "salt"])
+    pairs = l_rows.join(r_rows, [*by, "t", "salt"])
     if self_join:
         pairs = pairs.where(F.col("l_key") < F.col("r_key"))
     total = F.col("l_len") + F.col("r_len")
@@ -117,25 +118,28 @@ def candidate_pairs(left: DataFrame, right: DataFrame, vocab: DataFrame, tau: fl
         # multiset bound: LCS <= shared characters
         & (F.size(F.array_intersect("l_ordered", "r_ordered")) >= need))
     lcs = lcs_length("l_tok", "r_tok", "l_masks", "r_masks")
-    scored = pairs.select("l_key", "r_key",
+    scored = pairs.select(*by, "l_key", "r_key",
                           similarity_from_lcs(lcs, F.col("l_len"), F.col("r_len")).alias("raw"))
     return scored.where(F.col("raw") >= F.lit(100.0 * tau - 1e-9))
 
 
-def _best_per_key(pairs: DataFrame) -> DataFrame:
+def _best_per_key(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # min over (-raw, r_key): highest similarity, ties to the smallest key;
     # a partial aggregate runs before the shuffle, so a key with many
     # candidates is reduced map-side.
-    best = pairs.groupBy("l_key").agg(F.min(F.struct((-F.col("raw")).alias("neg"), "r_key")).alias("b"))
-    return best.select("l_key", F.col("b.r_key").alias("r_key"), (-F.col("b.neg")).alias("raw"))
+    best = pairs.groupBy(*by, "l_key").agg(F.min(F.struct((-F.col("raw")).alias("neg"), "r_key")).alias("b"))
+    return best.select(*by, "l_key", F.col("b.r_key").alias("r_key"), (-F.col("b.neg")).alias("raw"))
 
 
 def best_match(left: DataFrame, right: DataFrame,
-               cascade: Sequence[float] = DEFAULT_CASCADE, exhaustive: bool = True) -> DataFrame:
-    """Best right key for every left key: (l_key, r_key, raw).
-
-    ``left``: (key, tok) distinct on key; ``right``: (key, tok) distinct on
-    key.  ``raw`` is the unrounded similarity.  With ``exhaustive`` (the
+               cascade: Sequence[float] = DEFAULT_CASCADE, exhaustive: bool = True,
+               by: Sequence[str] = ()) -> DataFrame:
+    """Best right key for every left key: (by..., l_key, r_key, raw).
+
+    ``left``: (by..., key, tok) distinct on (by, key); ``right`` likewise.
+    Keys are compared only within equal ``by`` values, so one call links
+    many independent groups (one per month, say) in the same jobs.
+    ``raw`` is the unrounded similarity.  With ``exhaustive`` (the
     cascade then ends at 0) every left key gets a row when ``right`` is
     non-empty.  Otherwise only keys whose best similarity reaches
     ``100 * cascade[-1]`` get a row, and that row is still their true best.
@@ -145,31 +149,35 @@ def best_match(left: DataFrame, right: DataFrame,
     # Each stage is written to the shared checkpoint folder: the plans stay
     # one stage deep and a lost executor recomputes one stage only.
     vocab = materialize(token_vocabulary(right), "simjoin-vocab")
-    lo = materialize(ordered_keys(left, vocab), "simjoin-left")
-    ro = materialize(ordered_keys(right, vocab), "simjoin-right")
+    lo = materialize(ordered_keys(left, vocab, by), "simjoin-left")
+    ro = materialize(ordered_keys(right, vocab, by), "simjoin-right")
     remaining = lo
     found = []
     open_keys = lo.count()
     for tau in cascade:
         if open_keys == 0:
             break
-        best = materialize(_best_per_key(candidate_pairs(remaining, ro, vocab, tau)), "simjoin-best")
+        best = materialize(_best_per_key(candidate_pairs(remaining, ro, vocab, tau, by=by), by),
+                           "simjoin-best")
         found.append(best)
         open_keys -= best.count()
-        remaining = remaining.join(best.select(F.col("l_key").alias("key")), "key", "left_anti")
+        remaining = remaining.join(best.select(*by, F.col("l_key").alias("key")), [*by, "key"], "left_anti")
     if not found:
-        found.append(_best_per_key(candidate_pairs(lo.limit(0), ro, vocab, cascade[0])))
+        found.append(_best_per_key(candidate_pairs(lo.limit(0), ro, vocab, cascade[0], by=by), by))
     resolved = found[0]
     for part in found[1:]:
         resolved = resolved.unionByName(part)
     if not exhaustive:
         return resolved
     # Keys without a shared character (and empty keys) score 0 everywhere.
-    smallest = right.agg(F.min("key")).scalar()
-    zero = (left.select(F.col("key").alias("l_key"))
-            .join(resolved.select("l_key"), "l_key", "left_anti")
-            .select("l_key", smallest.alias("r_key"), F.lit(0.0).alias("raw"))
-            .where(F.col("r_key").isNotNull()))
+    unresolved = (left.select(*by, F.col("key").alias("l_key"))
+                  .join(resolved.select(*by, "l_key"), [*by, "l_key"], "left_anti"))
+    if by:
+        smallest = right.groupBy(*by).agg(F.min("key").alias("r_key"))
+        zero = unresolved.join(smallest, list(by))
+    else:
+        zero = unresolved.withColumn("r_key", right.agg(F.min("key")).scalar())
+    zero = zero.where(F.col("r_key").isNotNull()).select(*by, "l_key", "r_key", F.lit(0.0).alias("raw"))
     return resolved.unionByName(zero)
 
 

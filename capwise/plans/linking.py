@@ -8,6 +8,8 @@ all pairs (see ``capwise.operators.simjoin``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,95 +33,98 @@ def stats_order_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in STATS_ORDER])
 
 
-def name_dictionary(stats: DataFrame) -> DataFrame:
-    """(name_key, player_name, variants): one original name per key.
+def name_dictionary(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., name_key, player_name, variants): one original name per key.
 
     The name on the last row in stats order wins; the empty key is ordinary.
     """
     named = stats.where(F.col("player_name").isNotNull())
-    return named.groupBy(name_key(F.col("player_name")).alias("name_key")).agg(
+    return named.groupBy(*by, name_key(F.col("player_name")).alias("name_key")).agg(
         F.max_by("player_name", stats_order_struct()).alias("player_name"),
         F.count_distinct("player_name").alias("variants"))
 
 
-def collapse_duplicates(stats: DataFrame) -> DataFrame:
+def collapse_duplicates(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per display name: numeric columns averaged, text first non-null.
 
     Averaging (not adding) keeps a traded player's per-team totals on one
     scale; namesakes blend under the first ``player_id`` in stats order.
     """
-    numeric = numeric_columns(stats)
-    text = [c for c in stats.columns if c not in numeric and c != "player_name"]
+    numeric = numeric_columns(stats, exclude=by)
+    text = [c for c in stats.columns if c not in numeric and c != "player_name" and c not in by]
     order = stats_order_struct()
     aggs = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in text]
     aggs += [F.avg(no_nan(F.col(c).cast("double"))).alias(c) for c in numeric]
-    collapsed = stats.where(F.col("player_name").isNotNull()).groupBy("player_name").agg(*aggs)
-    return collapsed.select("player_name", *text, *numeric)
+    collapsed = stats.where(F.col("player_name").isNotNull()).groupBy(*by, "player_name").agg(*aggs)
+    return collapsed.select(*by, "player_name", *text, *numeric)
 
 
-def _keys(df: DataFrame, name_col: str) -> DataFrame:
+def _keys(df: DataFrame, name_col: str, by: Sequence[str] = ()) -> DataFrame:
     return (df.where(F.col(name_col).isNotNull())
-            .select(name_key(F.col(name_col)).alias("key")).distinct()
+            .select(*by, name_key(F.col(name_col)).alias("key")).distinct()
             .withColumn("tok", token_key(F.col("key"))))
 
 
-def exact_matches(contract_keys: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(name_key, stats_name) for contract keys found in the dictionary."""
-    return contract_keys.join(dictionary, contract_keys["key"] == dictionary["name_key"]) \
-        .select("name_key", F.col("player_name").alias("stats_name"))
+def exact_matches(contract_keys: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., name_key, stats_name) for contract keys found in the dictionary."""
+    keys = contract_keys.withColumnRenamed("key", "name_key")
+    return keys.join(dictionary, [*by, "name_key"]).select(
+        *by, "name_key", F.col("player_name").alias("stats_name"))
 
 
 def fuzzy_best_match(contract_keys: DataFrame, dictionary: DataFrame,
-                     threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                     threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
     """Best dictionary key for every contract key without an exact match.
 
-    Returns (name_key, best_key, stats_name, raw_score, score, accepted,
-    method); rejected keys keep their best score.  No rows when the
+    Returns (by..., name_key, best_key, stats_name, raw_score, score,
+    accepted, method); rejected keys keep their best score.  No rows when the
     dictionary is empty.
     """
-    misses = contract_keys.join(dictionary.select(F.col("name_key").alias("key")), "key", "left_anti")
-    right = dictionary.select(F.col("name_key").alias("key")).withColumn("tok", token_key(F.col("key")))
-    best = best_match(misses, right)
-    out = best.join(dictionary, best["r_key"] == dictionary["name_key"]).select(
-        F.col("l_key").alias("name_key"), F.col("r_key").alias("best_key"),
-        F.col("player_name").alias("stats_name"), F.col("raw").alias("raw_score"),
-        rounded_score(F.col("raw")).alias("score"))
+    dict_keys = dictionary.select(*by, F.col("name_key").alias("key"))
+    misses = contract_keys.join(dict_keys, [*by, "key"], "left_anti")
+    right = dict_keys.withColumn("tok", token_key(F.col("key")))
+    best = best_match(misses, right, by=by)
+    names = dictionary.select(*by, F.col("name_key").alias("r_key"), F.col("player_name").alias("stats_name"))
+    out = best.join(names, [*by, "r_key"]).select(
+        *by, F.col("l_key").alias("name_key"), F.col("r_key").alias("best_key"), "stats_name",
+        F.col("raw").alias("raw_score"), rounded_score(F.col("raw")).alias("score"))
     accepted = F.col("score") >= threshold
     return out.withColumn("accepted", accepted).withColumn(
         "method", F.when(accepted, F.lit("fuzzy")).otherwise(F.lit(None).cast("string")))
 
 
 def resolve_names(contract_keys: DataFrame, dictionary: DataFrame,
-                  threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """(name_key, stats_name, match_score, match_method) per contract key."""
-    exact = exact_matches(contract_keys, dictionary).select(
-        "name_key", "stats_name", F.lit(100).alias("match_score"), F.lit("exact").alias("match_method"))
-    fuzzy = fuzzy_best_match(contract_keys, dictionary, threshold).select(
-        "name_key",
+                  threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., name_key, stats_name, match_score, match_method) per contract key."""
+    exact = exact_matches(contract_keys, dictionary, by).select(
+        *by, "name_key", "stats_name", F.lit(100).alias("match_score"), F.lit("exact").alias("match_method"))
+    fuzzy = fuzzy_best_match(contract_keys, dictionary, threshold, by).select(
+        *by, "name_key",
         F.when(F.col("accepted"), F.col("stats_name")).alias("stats_name"),
         F.col("score").alias("match_score"), F.col("method").alias("match_method"))
     return exact.unionByName(fuzzy)
 
 
 def link_contracts(contracts: DataFrame, stats: DataFrame,
-                   threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                   threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
     """Give every contract row at most one collapsed stats row.
 
     Row count equals the contract row count: every join below is a left join
-    on a key that is unique on its right side.
+    on a key that is unique on its right side.  With ``by`` each group of
+    contracts links only to the stats rows of the same group.
     """
-    dictionary = name_dictionary(stats)
-    resolved = resolve_names(_keys(contracts, "player_name"), dictionary, threshold)
-    collapsed = collapse_duplicates(stats)
-    left = contracts.withColumn("_key", name_key(F.col("player_name")))
-    linked = left.join(resolved, left["_key"] == resolved["name_key"], "left")
-    stats_cols = [c for c in collapsed.columns if c != "player_name"]
-    right = collapsed.select(F.col("player_name").alias("_stats_name"),
+    dictionary = name_dictionary(stats, by)
+    resolved = resolve_names(_keys(contracts, "player_name", by), dictionary, threshold, by)
+    collapsed = collapse_duplicates(stats, by)
+    left = contracts.withColumn("name_key", name_key(F.col("player_name")))
+    linked = left.join(resolved, [*by, "name_key"], "left")
+    stats_cols = [c for c in collapsed.columns if c != "player_name" and c not in by]
+    right = collapsed.select(*by, F.col("player_name").alias("stats_name"),
                              *[F.col(c).alias("position_y" if c == "position" else c) for c in stats_cols])
-    out = linked.join(right, linked["stats_name"] == right["_stats_name"], "left")
+    out = linked.join(right, [*by, "stats_name"], "left")
     extra = [c for c in FEED_ORDER_COLUMNS if c in contracts.columns]
     return out.select(
-        "player_name", F.col("position").alias("position_x"),
+        *by, "player_name", F.col("position").alias("position_x"),
         *[c for c in CONTRACT_COLUMNS if c not in ("player_name", "position")],
         F.col("match_score").cast("int"), "match_method",
         *["position_y" if c == "position" else c for c in stats_cols], *extra)

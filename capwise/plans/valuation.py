@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from capwise.functions.value import TIERS, value_metric, value_tier
 from capwise.operators.graph import pagerank
-from capwise.plans.contracts import FEED_ORDER_COLUMNS
+from capwise.operators.rollup import primary_role, role_efficiency, season_totals
+from capwise.plans.contracts import FEED_ORDER_COLUMNS, contracts_with_order
 from capwise.plans.linking import DEFAULT_THRESHOLD, link_contracts, linked_contracts
-from capwise.plans.contracts import monthly_contracts
-from capwise.plans.stats import NoSeasonData, player_season_stats
+from capwise.plans.stats import EFFICIENCY_COLUMNS, season_fallback
 from capwise.sources.feed import distinct_signings, flatten_transactions
 from capwise.sources.tables import Tables
 
@@ -136,34 +136,52 @@ def team_spending_value_job(spark: SparkSession, root: str, season: int = 2025,
         F.count_if(F.col("value_tier") == "overpaid").alias("overpaid"))
 
 
-def free_agency_history_job(spark: SparkSession, root: str, first_year: int = 2018,
-                            last_year: int = 2026, month: int = 3,
-                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """The value ranking of every March from ``first_year`` to ``last_year``.
+def yearly_stats(weekly: DataFrame, plays: DataFrame, years: DataFrame) -> DataFrame:
+    """Season stats for many link years at once, with a ``year`` column.
 
-    Each year links its month of signings to the season before it (with the
-    season fallback).  The years are independent plans unioned into one job.
+    ``years`` has (year, season): the stats season each year links to.  Each
+    season's totals come from its fallback source season and its efficiency
+    from the season itself, exactly as the single-season job, but every
+    season is rolled up in one scan of each table.
+    """
+    fallback = season_fallback(weekly, years.select(F.col("season").alias("requested_season")))
+    plan = years.join(fallback, years["season"] == fallback["requested_season"]).select(
+        "year", F.col("season").alias("eff_season"), F.col("source_season"))
+    totals = season_totals(weekly)
+    eff = primary_role(role_efficiency(plays)).select(
+        F.col("season").alias("eff_season"), "player_id", *EFFICIENCY_COLUMNS)
+    stats = (plan.join(totals, totals["season"] == plan["source_season"])
+             .drop("source_season")
+             .withColumn("weekly_source_season", F.col("season")))
+    stats = stats.join(eff, ["eff_season", "player_id"], "left").drop("eff_season")
+    return stats.select("year", *totals.columns, "weekly_source_season", *EFFICIENCY_COLUMNS)
+
+
+def march_history(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2026,
+                  month: int = 3, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Valued contract rows of the month in every year, linked to the season before.
+
+    All years are linked in one similarity-join cascade partitioned by year.
     """
     t = Tables(spark, root)
-    weekly, plays, pages, terms = t.player_weeks(), t.play_events(), t.feed_documents(), t.contract_terms()
-    parts = []
-    for year in range(first_year, last_year + 1):
-        try:
-            stats = player_season_stats(weekly, plays, year - 1)
-        except NoSeasonData:
-            stats = None
-        contracts = monthly_contracts(pages, terms, year, month)
-        if stats is None:
-            # No stats season at all: every row stays unmatched.
-            stats = player_season_stats(weekly, plays, 9999).limit(0)
-        valued = add_value(link_contracts(contracts, stats, threshold))
-        parts.append(valued.select(F.lit(year).alias("year"), "player_name", "old_team", "new_team",
-                                   "signed_date", "aav_m", "match_score", "match_method", "player_id",
-                                   "epa_per_play", "value_metric", "value_tier"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pages = t.feed_documents().where(
+        (F.month("feed_date") == month) & F.year("feed_date").between(first_year, last_year))
+    contracts = contracts_with_order(pages, t.contract_terms()).withColumn(
+        "year", F.year("signed_date"))
+    years = spark.range(first_year, last_year + 1).select(
+        F.col("id").cast("int").alias("year"), (F.col("id") - 1).cast("int").alias("season"))
+    stats = yearly_stats(t.player_weeks(), t.play_events(), years)
+    return add_value(link_contracts(contracts, stats, threshold, by=["year"]))
+
+
+def free_agency_history_job(spark: SparkSession, root: str, first_year: int = 2018,
+                            last_year: int = 2026, month: int = 3,
+                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The value ranking of every March from ``first_year`` to ``last_year``."""
+    valued = march_history(spark, root, first_year, last_year, month, threshold)
+    return valued.select(F.col("year").cast("int"), "player_name", "old_team", "new_team", "signed_date",
+                         "aav_m", "match_score", "match_method", "player_id", "epa_per_play",
+                         "value_metric", "value_tier")
 
 
 def team_flow_rank_job(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
