@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from capwise.functions.similarity import (
     char_tokens, lcs_length, position_masks, similarity_from_lcs)
-from capwise.session import materialize
+from capwise.session import materialize, materialize_counted
 
 # Thresholds of the best-match cascade, highest first; the last must be 0.
 DEFAULT_CASCADE = (0.845, 0.6, 0.4, 0.0)
@@ -45,33 +45,47 @@ def _token_rows(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keys.select(*by, "key", "tok", F.explode(char_tokens("tok")).alias("t"))
 
 
-def token_vocabulary(right: DataFrame) -> DataFrame:
+def token_vocabulary(right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(t, freq, buckets): frequency of each token over the right keys.
 
     Keys hold only ``a-z``, ``0-9`` and the space, so the vocabulary has at
     most 37 tokens per character of the longest key, whatever the row count.
     """
-    return (_token_rows(right).groupBy("t").agg(F.count(F.lit(1)).alias("freq"))
+    return (_token_rows(right, by).groupBy("t").agg(F.count(F.lit(1)).alias("freq"))
             .withColumn("buckets", F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_ROWS)).cast("int")))
 
 
 def ordered_keys(keys: DataFrame, vocab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(key, tok, len, ordered, masks): each key's tokens, rarest first.
+    """(by..., key, tok, len, ordered, masks): each key's tokens, rarest first.
 
-    ``masks`` maps each character to its positions, for the LCS scorer; it is
-    computed once per key, not once per pair.  Keys with an empty token key
-    have no tokens and are left out.
+    ``ordered`` holds (t, buckets) structs: the token and the number of salt
+    buckets its right-side rows are spread over.  ``masks`` maps each
+    character to its positions, for the LCS scorer; it is computed once per
+    key, not once per pair.  Keys with an empty token key have no tokens and
+    are left out.
     """
     ranked = (_token_rows(keys, by)
-              .join(vocab.select("t", "freq"), "t", "left")
-              .select(*by, "key", "tok", F.struct(F.coalesce("freq", F.lit(0)).alias("f"), "t").alias("ft")))
+              .join(vocab, "t", "left")
+              .select(*by, "key", "tok", F.struct(
+                  F.coalesce("freq", F.lit(0)).alias("f"), "t",
+                  F.coalesce("buckets", F.lit(1)).alias("b")).alias("ft")))
     return (ranked.groupBy(*by, "key", "tok")
             .agg(F.array_sort(F.collect_list("ft")).alias("ft"))
             .select(*by, "key", "tok", F.length("tok").alias("len"),
-                    F.transform("ft", lambda x: x["t"]).alias("ordered"),
+                    F.transform("ft", lambda x: F.struct(x["t"].alias("t"), x["b"].alias("b"))).alias("ordered"),
                     position_masks("tok").alias("masks")))
 
 
+def ordered_sides(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Ordered keys of both sides, written in one job and read back."""
+    vocab = token_vocabulary(right, by)
+    saved = materialize(ordered_keys(left, vocab, by).withColumn("_side", F.lit("l"))
+                        .unionByName(ordered_keys(right, vocab, by).withColumn("_side", F.lit("r"))),
+                        "simjoin-keys")
+    return (saved.where(F.col("_side") == "l").drop("_side"),
+            saved.where(F.col("_side") == "r").drop("_side"))
+
+
 def _prefix(ordered: DataFrame, tau: float) -> DataFrame:
     # Least overlap a key of length len needs with any partner that can reach
     # tau; the 1e-9 keeps float error from shortening a prefix.
@@ -80,7 +94,7 @@ def _prefix(ordered: DataFrame, tau: float) -> DataFrame:
     return ordered.withColumn("prefix", F.slice("ordered", 1, plen))
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, vocab: DataFrame, tau: float,
+def candidate_pairs(left: DataFrame, right: DataFrame, tau: float,
                     self_join: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """(by..., l_key, r_key, raw): every pair with similarity ``>= 100 * tau``.
 
@@ -90,21 +104,19 @@ def candidate_pairs(left: DataFrame, right: DataFrame, vocab: DataFrame, tau: fl
     """
     lp = _prefix(left, tau)
     rp = _prefix(right, tau)
-    buckets = vocab.select("t", "buckets")
     l_rows = (lp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks",
-                        F.posexplode("prefix").alias("pos", "t"))
-              .join(buckets, "t", "left")
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)))
+                        F.posexplode("prefix").alias("pos", "tb"))
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("tb.b") - 1)))
               .select(*by, F.col("key").alias("l_key"), F.col("tok").alias("l_tok"),
-                      F.col("len").alias("l_len"), F.col("ordered").alias("l_ordered"),
-                      F.col("prefix").alias("l_prefix"), F.col("masks").alias("l_masks"),
-                      "pos", "t", "salt"))
-    r_rows = (rp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks", F.explode("prefix").alias("t"))
-              .join(buckets, "t", "left")
-              .withColumn("salt", F.pmod(F.xxhash64("key"), F.coalesce("buckets", F.lit(1))).cast("int"))
+                      F.col("len").alias("l_len"), F.col("ordered.t").alias("l_ordered"),
+                      F.col("prefix.t").alias("l_prefix"), F.col("masks").alias("l_masks"),
+                      "pos", F.col("tb.t").alias("t"), "salt"))
+    r_rows = (rp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks", F.explode("prefix").alias("tb"))
+              .withColumn("salt", F.pmod(F.xxhash64("key"), F.col("tb.b")).cast("int"))
               .select(*by, F.col("key").alias("r_key"), F.col("tok").alias("r_tok"),
-                      F.col("len").alias("r_len"), F.col("ordered").alias("r_ordered"),
-                      F.col("prefix").alias("r_prefix"), F.col("masks").alias("r_masks"), "t", "salt"))
+                      F.col("len").alias("r_len"), F.col("ordered.t").alias("r_ordered"),
+                      F.col("prefix.t").alias("r_prefix"), F.col("masks").alias("r_masks"),
+                      F.col("tb.t").alias("t"), "salt"))
     pairs = l_rows.join(r_rows, [*by, "t", "salt"])
     if self_join:
         pairs = pairs.where(F.col("l_key") < F.col("r_key"))
@@ -148,22 +160,20 @@ def best_match(left: DataFrame, right: DataFrame,
         raise ValueError("an exhaustive cascade must end with threshold 0")
     # Each stage is written to the shared checkpoint folder: the plans stay
     # one stage deep and a lost executor recomputes one stage only.
-    vocab = materialize(token_vocabulary(right), "simjoin-vocab")
-    lo = materialize(ordered_keys(left, vocab, by), "simjoin-left")
-    ro = materialize(ordered_keys(right, vocab, by), "simjoin-right")
+    lo, ro = ordered_sides(left, right, by)
     remaining = lo
     found = []
     open_keys = lo.count()
     for tau in cascade:
         if open_keys == 0:
             break
-        best = materialize(_best_per_key(candidate_pairs(remaining, ro, vocab, tau, by=by), by),
-                           "simjoin-best")
+        best, resolved_now = materialize_counted(
+            _best_per_key(candidate_pairs(remaining, ro, tau, by=by), by), "simjoin-best")
         found.append(best)
-        open_keys -= best.count()
+        open_keys -= resolved_now
         remaining = remaining.join(best.select(*by, F.col("l_key").alias("key")), [*by, "key"], "left_anti")
     if not found:
-        found.append(_best_per_key(candidate_pairs(lo.limit(0), ro, vocab, cascade[0], by=by), by))
+        found.append(_best_per_key(candidate_pairs(lo.limit(0), ro, cascade[0], by=by), by))
     resolved = found[0]
     for part in found[1:]:
         resolved = resolved.unionByName(part)
@@ -188,7 +198,6 @@ def similar_pairs(keys: DataFrame, tau: float) -> DataFrame:
     """
     if tau <= 0:
         raise ValueError("similar_pairs needs a positive threshold")
-    vocab = materialize(token_vocabulary(keys), "simjoin-vocab")
-    ko = materialize(ordered_keys(keys, vocab), "simjoin-keys")
-    pairs = candidate_pairs(ko, ko, vocab, tau, self_join=True)
+    ko = materialize(ordered_keys(keys, token_vocabulary(keys)), "simjoin-keys")
+    pairs = candidate_pairs(ko, ko, tau, self_join=True)
     return pairs.select(F.col("l_key").alias("key_a"), F.col("r_key").alias("key_b"), "raw")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from capwise.functions.names import name_key, token_key
@@ -137,11 +137,14 @@ class RowCountChanged(AssertionError):
 def verified(linked: DataFrame, contracts: DataFrame) -> DataFrame:
     """``linked`` written out, after checking its row count equals ``contracts``.
 
-    The written table (in the session's shared checkpoint folder) also cuts
-    the lineage, so later reports read the linked rows instead of re-linking.
+    The output count is an observed metric of the job that writes the
+    linked rows, so it costs no extra pass.  The written table (in the
+    session's shared checkpoint folder) also cuts the lineage, so later
+    reports read the linked rows instead of re-linking.
     """
-    saved = materialize(linked, "linked-contracts")
-    n_out, n_in = saved.count(), contracts.count()
+    seen = Observation("linked_rows")
+    saved = materialize(linked.observe(seen, F.count(F.lit(1)).alias("n")), "linked-contracts")
+    n_out, n_in = seen.get["n"], contracts.count()
     if n_out != n_in:
         raise RowCountChanged(f"linking produced {n_out} rows from {n_in} contract rows")
     return saved
@@ -152,7 +155,9 @@ def linked_contracts(spark: SparkSession, root: str, season: int = 2025, year: i
                      keep_order: bool = False) -> DataFrame:
     t = Tables(spark, root)
     contracts = monthly_contracts(t.feed_documents(), t.contract_terms(), year, month, keep_order=True)
-    stats = player_season_stats(t.player_weeks(), t.play_events(), season)
+    # The season stats feed the dictionary, the collapsed rows and both
+    # sides of the similarity join: write them once.
+    stats = materialize(player_season_stats(t.player_weeks(), t.play_events(), season), "season-stats")
     linked = link_contracts(contracts, stats, threshold)
     if verify:
         linked = verified(linked, contracts)

@@ -70,3 +70,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed during the write."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    saved = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")), purpose)
+    return saved, int(seen.get["n"])
