@@ -39,9 +39,15 @@ def season_fallback(weekly: DataFrame, requested: DataFrame) -> DataFrame:
     present are few (one per year), so the join runs on a pre-aggregated
     distinct list rather than on the weekly rows.
     """
-    present = (weekly.select("season").where(F.col("season") >= FIRST_SEASON).distinct())
-    cand = requested.join(present, F.col("season") <= F.col("requested_season"), "left")
-    best = cand.groupBy("requested_season").agg(F.max("season").alias("source_season"))
+    present = (weekly.select(F.col("season").alias("source_season"))
+               .where(F.col("source_season") >= FIRST_SEASON).distinct())
+    # Each request lists the seasons it may fall back to, so finding the
+    # newest present one is an equi-join and an aggregate.
+    span = F.when(F.col("requested_season") >= FIRST_SEASON,
+                  F.sequence(F.lit(FIRST_SEASON), F.col("requested_season"))).otherwise(F.array().cast("array<int>"))
+    cand = requested.select("requested_season", F.explode_outer(span).alias("candidate"))
+    cand = cand.join(present, cand["candidate"] == present["source_season"], "left")
+    best = cand.groupBy("requested_season").agg(F.max("source_season").alias("source_season"))
     return best.select(
         F.col("requested_season").cast("int"), F.col("source_season").cast("int"),
         F.when(F.col("source_season").isNull(), F.lit(None).cast("boolean"))
