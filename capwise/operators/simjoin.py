@@ -35,7 +35,7 @@ from capwise.functions.similarity import (
 from capwise.session import materialize, materialize_counted
 
 # Thresholds of the best-match cascade, highest first; the last must be 0.
-DEFAULT_CASCADE = (0.845, 0.6, 0.4, 0.0)
+DEFAULT_CASCADE = (0.845, 0.4, 0.0)
 # Right-side rows per token bucket before a hot token is split.
 SALT_ROWS = 4096
 
