@@ -11,7 +11,9 @@ whatever order they arrive in.  Each micro-batch
 
 Because groups are recomputed from stored rows rather than patched with
 deltas, floating-point sums equal a batch computation over the same rows.
-The state and the result are committed together per batch id.
+The state and the result are kept per season and committed together per
+batch id; a batch reads and rewrites only the seasons it delivers to, which
+assumes a play keeps its season across versions.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capwise.operators.dedup import latest_version
-from capwise.streaming.state import CommittedState
+from capwise.streaming.state import SeasonPartitionedState
 
 
 class LatestRecompute:
@@ -35,14 +37,17 @@ class LatestRecompute:
         self.key, self.version, self.groups = key, version, list(groups)
         self.latest_cols = [f.name for f in latest_schema.fields]
         self.expand, self.aggregate = expand, aggregate
-        self.state = CommittedState(spark, state_path, {"latest": latest_schema, "result": result_schema})
+        self.state = SeasonPartitionedState(spark, state_path, {"latest": latest_schema, "result": result_schema})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_committed(batch_id):
             return
-        stored = self.state.read("latest")
-        result = self.state.read("result")
-        incoming = latest_version(batch.select(*self.latest_cols), self.key, self.version)
+        # The seasons a batch delivers to are a handful of values.
+        seasons = [r[0] for r in batch.select("season").distinct().collect() if r[0] is not None]
+        stored = self.state.read("latest", seasons)
+        result = self.state.read("result", seasons)
+        incoming = latest_version(batch.where(F.col("season").isNotNull()).select(*self.latest_cols),
+                                  self.key, self.version)
         replaced = stored.join(incoming.select(self.key), self.key, "left_semi")
         merged = latest_version(stored.unionByName(incoming), self.key, self.version)
         touched = (self.expand(incoming).select(*self.groups)
@@ -50,7 +55,7 @@ class LatestRecompute:
         recomputed = self.aggregate(self.expand(merged).join(touched, self.groups, "left_semi"))
         new_result = result.join(touched, self.groups, "left_anti").unionByName(
             recomputed.select(*result.columns))
-        self.state.commit(batch_id, {"latest": merged, "result": new_result})
+        self.state.commit(batch_id, seasons, {"latest": merged, "result": new_result})
 
     def result(self) -> DataFrame:
         return self.state.read("result")

@@ -26,6 +26,10 @@ class CommittedState:
         return f"{self.path}/v={v}/_commit"
 
     def versions(self) -> list[int]:
+        return self.versions_with_marker("_commit/_SUCCESS")
+
+    def versions_with_marker(self, marker: str) -> list[int]:
+        """Version numbers whose folder holds ``marker``."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
@@ -34,7 +38,7 @@ class CommittedState:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if name.startswith("v=") and name[2:].lstrip("-").isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(self._marker(int(name[2:])) + "/_SUCCESS")):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                     out.append(int(name[2:]))
         return sorted(out)
 
@@ -53,3 +57,65 @@ class CommittedState:
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
             df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/v={version}/{name}")
         self.spark.range(1).write.mode("overwrite").parquet(self._marker(version))
+
+
+class SeasonPartitionedState:
+    """Streaming state split by season, rewriting only the seasons a batch touches.
+
+    Batch ``n`` writes the touched seasons of each table under
+    ``<path>/<table>/v=<n>/season=<s>/`` and then commits the list of touched
+    seasons under ``<path>/commits/v=<n>``.  A season reads from the newest
+    committed batch that touched it; a touched season with no rows is empty.
+    Untouched seasons are never copied, so a batch costs the size of the
+    seasons it delivers to, not the size of the whole state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schemas = schemas
+
+    def _commits_path(self) -> str:
+        return f"{self.path}/commits"
+
+    def committed_batches(self) -> list[int]:
+        return CommittedState(self.spark, self._commits_path(), {}).versions_with_marker("_SUCCESS")
+
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id in self.committed_batches()
+
+    def season_versions(self, seasons: list[int] | None = None) -> dict[int, int]:
+        """For each season, the newest committed batch that touched it."""
+        batches = self.committed_batches()
+        if not batches:
+            return {}
+        paths = [f"{self._commits_path()}/v={b}" for b in batches]
+        touched = self.spark.read.schema("season int, batch int").parquet(*paths)
+        if seasons is not None:
+            touched = touched.where(F.col("season").isin(seasons))
+        rows = touched.groupBy("season").agg(F.max("batch").alias("batch")).collect()
+        return {r["season"]: r["batch"] for r in rows}
+
+    def read(self, name: str, seasons: list[int] | None = None) -> DataFrame:
+        schema = self.schemas[name]
+        fs_paths = []
+        fs, _ = _fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        for season, batch in sorted(self.season_versions(seasons).items()):
+            p = f"{self.path}/{name}/v={batch}/season={season}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
+                fs_paths.append(p)
+        if not fs_paths:
+            return self.spark.createDataFrame([], schema)
+        others = [f for f in schema.fields if f.name != "season"]
+        df = self.spark.read.schema(T.StructType(others)).parquet(*fs_paths) \
+            .withColumn("season", F.regexp_extract(F.col("_metadata.file_path"), r"season=(-?\d+)", 1).cast("int"))
+        return df.select(*[f.name for f in schema.fields])
+
+    def commit(self, batch_id: int, seasons: list[int], tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
+            (df.select(*cols).write.mode("overwrite").partitionBy("season")
+             .parquet(f"{self.path}/{name}/v={batch_id}"))
+        marker = self.spark.createDataFrame([(s, batch_id) for s in seasons], "season int, batch int")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self._commits_path()}/v={batch_id}")
