@@ -22,12 +22,17 @@ from capwise.session import run_folder
 from capwise.sources.feed import FLAT_COLUMNS, PAGE, SIGNING_KEYS, flatten_transactions, signing_rows
 from capwise.sources.tables import FEED_DOCUMENTS, table_path
 from capwise.streaming.sources import read_parquet_stream, run_until_caught_up
-from capwise.streaming.state import CommittedState
+from capwise.streaming.state import PartitionedState
 
 # Pages fetched more than this many days after their day are ignored.
 LATE_DAYS = 15
 
+# Keyed output tables are split into parts so a batch rewrites only the
+# parts it touches: signings by year of the signing, people by key hash.
+KEY_PARTS = 64
+
 SIGNING_COUNTS = T.StructType([
+    T.StructField("part", T.IntegerType()),
     T.StructField("player_name", T.StringType()),
     T.StructField("position", T.StringType()),
     T.StructField("old_team", T.StringType()),
@@ -36,6 +41,7 @@ SIGNING_COUNTS = T.StructType([
     T.StructField("copies", T.LongType()),
 ])
 LATEST_SIGNING = T.StructType([
+    T.StructField("part", T.IntegerType()),
     T.StructField("join_key", T.StringType()),
     T.StructField("latest", T.StructType([
         T.StructField("signed_date", T.DateType()),
@@ -80,20 +86,21 @@ def feed_stream_signings(spark: SparkSession, source: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     pages = on_time_pages(valid_pages(read_parquet_stream(spark, source, PAGE, max_files_per_trigger)))
     counts = signing_rows(flatten_transactions(pages)).groupBy(*SIGNING_KEYS).agg(
-        F.count(F.lit(1)).alias("copies"))
-    state = CommittedState(spark, os.path.join(work, "table"), {"signings": SIGNING_COUNTS})
+        F.count(F.lit(1)).alias("copies")).withColumn("part", F.year("signed_date"))
+    state = PartitionedState(spark, os.path.join(work, "table"), {"signings": SIGNING_COUNTS}, part="part")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits the full new count of every key the batch changed.
         if state.is_committed(batch_id):
             return
-        current = state.read("signings")
-        merged = current.join(batch, list(SIGNING_KEYS), "left_anti").unionByName(batch)
-        state.commit(batch_id, {"signings": merged})
+        parts = [r[0] for r in batch.select("part").distinct().collect()]
+        current = state.read("signings", parts)
+        merged = current.join(batch, list(SIGNING_KEYS), "left_anti").unionByName(batch.select(*current.columns))
+        state.commit(batch_id, parts, {"signings": merged})
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(upsert),
                         os.path.join(work, "checkpoint"))
-    return state.read("signings")
+    return state.read("signings").drop("part")
 
 
 def feed_stream_signings_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -102,7 +109,7 @@ def feed_stream_signings_job(spark: SparkSession, root: str, work: str | None =
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("join_key").agg(F.max("latest").alias("latest"),
+    return rows.groupBy("part", "join_key").agg(F.max("latest").alias("latest"),
                                         F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"))
 
 
@@ -115,13 +122,15 @@ def incremental_signing_upsert(spark: SparkSession, source: str, work: str,
         F.struct("signed_date", "doc_id", "entry_pos", "tx_pos", "player_name", "position",
                  "old_team", "new_team").alias("latest"),
         F.array("signed_date").alias("dates"))
-    state = CommittedState(spark, os.path.join(work, "table"), {"latest": LATEST_SIGNING})
+    keyed = keyed.withColumn("part", F.pmod(F.xxhash64("join_key"), F.lit(KEY_PARTS)).cast("int"))
+    state = PartitionedState(spark, os.path.join(work, "table"), {"latest": LATEST_SIGNING}, part="part")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
             return
-        merged = _latest_per_key(state.read("latest").unionByName(_latest_per_key(batch)))
-        state.commit(batch_id, {"latest": merged})
+        parts = [r[0] for r in batch.select("part").distinct().collect()]
+        merged = _latest_per_key(state.read("latest", parts).unionByName(_latest_per_key(batch)))
+        state.commit(batch_id, parts, {"latest": merged})
 
     run_until_caught_up(keyed.writeStream.foreachBatch(upsert), os.path.join(work, "checkpoint"))
     t = state.read("latest")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capwise.operators.dedup import latest_version
-from capwise.streaming.state import SeasonPartitionedState
+from capwise.streaming.state import PartitionedState
 
 
 class LatestRecompute:
@@ -37,7 +37,8 @@ class LatestRecompute:
         self.key, self.version, self.groups = key, version, list(groups)
         self.latest_cols = [f.name for f in latest_schema.fields]
         self.expand, self.aggregate = expand, aggregate
-        self.state = SeasonPartitionedState(spark, state_path, {"latest": latest_schema, "result": result_schema})
+        self.state = PartitionedState(spark, state_path, {"latest": latest_schema, "result": result_schema},
+                                      part="season")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.is_committed(batch_id):

@@ -59,21 +59,22 @@ class CommittedState:
         self.spark.range(1).write.mode("overwrite").parquet(self._marker(version))
 
 
-class SeasonPartitionedState:
-    """Streaming state split by season, rewriting only the seasons a batch touches.
-
-    Batch ``n`` writes the touched seasons of each table under
-    ``<path>/<table>/v=<n>/season=<s>/`` and then commits the list of touched
-    seasons under ``<path>/commits/v=<n>``.  A season reads from the newest
-    committed batch that touched it; a touched season with no rows is empty.
-    Untouched seasons are never copied, so a batch costs the size of the
-    seasons it delivers to, not the size of the whole state.
+class PartitionedState:
+    """Streaming state split on an integer column, rewriting only touched parts.
+
+    Batch ``n`` writes the touched parts of each table under
+    ``<path>/<table>/v=<n>/<part>=<p>/`` and then commits the list of touched
+    parts under ``<path>/commits/v=<n>``.  A part reads from the newest
+    committed batch that touched it; a touched part with no rows is empty.
+    Untouched parts are never copied, so a batch costs the size of the parts
+    it delivers to, not the size of the whole state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType], part: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schemas = schemas
+        self.part = part
 
     def _commits_path(self) -> str:
         return f"{self.path}/commits"
@@ -84,38 +85,38 @@ class SeasonPartitionedState:
     def is_committed(self, batch_id: int) -> bool:
         return batch_id in self.committed_batches()
 
-    def season_versions(self, seasons: list[int] | None = None) -> dict[int, int]:
-        """For each season, the newest committed batch that touched it."""
+    def part_versions(self, parts: list[int] | None = None) -> dict[int, int]:
+        """For each part, the newest committed batch that touched it."""
         batches = self.committed_batches()
         if not batches:
             return {}
         paths = [f"{self._commits_path()}/v={b}" for b in batches]
-        touched = self.spark.read.schema("season int, batch int").parquet(*paths)
-        if seasons is not None:
-            touched = touched.where(F.col("season").isin(seasons))
-        rows = touched.groupBy("season").agg(F.max("batch").alias("batch")).collect()
-        return {r["season"]: r["batch"] for r in rows}
+        touched = self.spark.read.schema("part int, batch int").parquet(*paths)
+        if parts is not None:
+            touched = touched.where(F.col("part").isin(parts))
+        rows = touched.groupBy("part").agg(F.max("batch").alias("batch")).collect()
+        return {r["part"]: r["batch"] for r in rows}
 
-    def read(self, name: str, seasons: list[int] | None = None) -> DataFrame:
+    def read(self, name: str, parts: list[int] | None = None) -> DataFrame:
         schema = self.schemas[name]
-        fs_paths = []
         fs, _ = _fs(self.spark, self.path)
         jvm = self.spark.sparkContext._jvm
-        for season, batch in sorted(self.season_versions(seasons).items()):
-            p = f"{self.path}/{name}/v={batch}/season={season}"
+        paths = []
+        for part, batch in sorted(self.part_versions(parts).items()):
+            p = f"{self.path}/{name}/v={batch}/{self.part}={part}"
             if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
-                fs_paths.append(p)
-        if not fs_paths:
+                paths.append(p)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        others = [f for f in schema.fields if f.name != "season"]
-        df = self.spark.read.schema(T.StructType(others)).parquet(*fs_paths) \
-            .withColumn("season", F.regexp_extract(F.col("_metadata.file_path"), r"season=(-?\d+)", 1).cast("int"))
+        others = T.StructType([f for f in schema.fields if f.name != self.part])
+        value = F.regexp_extract(F.col("_metadata.file_path"), rf"{self.part}=(-?\d+)", 1).cast("int")
+        df = self.spark.read.schema(others).parquet(*paths).withColumn(self.part, value)
         return df.select(*[f.name for f in schema.fields])
 
-    def commit(self, batch_id: int, seasons: list[int], tables: dict[str, DataFrame]) -> None:
+    def commit(self, batch_id: int, parts: list[int], tables: dict[str, DataFrame]) -> None:
         for name, df in tables.items():
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
-            (df.select(*cols).write.mode("overwrite").partitionBy("season")
+            (df.select(*cols).write.mode("overwrite").partitionBy(self.part)
              .parquet(f"{self.path}/{name}/v={batch_id}"))
-        marker = self.spark.createDataFrame([(s, batch_id) for s in seasons], "season int, batch int")
+        marker = self.spark.createDataFrame([(p, batch_id) for p in parts], "part int, batch int")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self._commits_path()}/v={batch_id}")
