@@ -10,6 +10,7 @@ from capwise.sources.feed import (
     SIGNING_KEYS, distinct_signings, flatten_transactions, in_month, is_signing, month_calendar,
     signing_rows)
 from capwise.sources.financials import financials_scan
+from capwise.session import run_folder
 from capwise.sources.tables import Tables
 
 CONTRACT_COLUMNS = ("player_name", "position", "old_team", "new_team", "signed_date",
@@ -180,9 +181,12 @@ def contract_terms_validation(terms: DataFrame, tolerance: float = 0.01) -> Data
 
 
 def contract_terms_validation_job(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Failing financials lines; with ``quarantine`` they are also written there."""
+    """Write failing financials lines to a quarantine table and return them.
+
+    Without ``quarantine`` the table goes to a new folder under the shared
+    checkpoint root.
+    """
     bad = contract_terms_validation(Tables(spark, root).contract_terms())
-    if quarantine:
-        bad.write.mode("errorifexists").parquet(quarantine)
-        return spark.read.parquet(quarantine)
-    return bad
+    quarantine = quarantine or run_folder(spark, "financials-quarantine")
+    bad.write.mode("errorifexists").parquet(quarantine)
+    return spark.read.parquet(quarantine)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from capwise.operators.dedup import latest_version
 from capwise.operators.rollup import (
     STATS_ORDER, efficiency, no_nan, primary_role, role_efficiency, role_rows, season_totals)
+from capwise.session import run_folder
 from capwise.sources.tables import Tables
 
 # Earliest season the stats source can hold.
@@ -98,12 +99,15 @@ def play_latest_version(plays: DataFrame) -> DataFrame:
 
 
 def play_latest_version_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Deduplicated plays; with ``output`` the table is also written there."""
+    """Write the deduplicated plays table (partitioned by season) and return it.
+
+    Without ``output`` the table goes to a new folder under the shared
+    checkpoint root.
+    """
     latest = play_latest_version(Tables(spark, root).play_events())
-    if output:
-        latest.write.mode("errorifexists").partitionBy("season").parquet(output)
-        return spark.read.parquet(output).select(*latest.columns)
-    return latest
+    output = output or run_folder(spark, "plays-latest")
+    latest.write.mode("errorifexists").partitionBy("season").parquet(output)
+    return spark.read.parquet(output).select(*latest.columns)
 
 
 def all_seasons_player_stats_job(spark: SparkSession, root: str) -> DataFrame:
