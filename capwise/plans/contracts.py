@@ -190,3 +190,29 @@ def contract_terms_validation_job(spark: SparkSession, root: str, quarantine: st
     quarantine = quarantine or run_folder(spark, "financials-quarantine")
     bad.write.mode("errorifexists").parquet(quarantine)
     return spark.read.parquet(quarantine)
+
+
+def position_market_rates(pages: DataFrame, terms: DataFrame, first_year: int, last_year: int,
+                          month: int = 3) -> DataFrame:
+    """AAV market per signing year and feed position over one month each year.
+
+    Quartiles come from a mergeable quantile sketch over the priced signings
+    (AAV above zero), so no group's values are gathered in one task.
+    """
+    window = (F.month("feed_date") == month) & F.year("feed_date").between(first_year, last_year)
+    rows = contracts_with_order(pages.where(window), terms).withColumn("year", F.year("signed_date"))
+    priced = F.col("aav_m") > 0
+    aav = F.when(priced, F.col("aav_m"))
+    q = F.percentile_approx(aav, [0.25, 0.5, 0.75], 10_000)
+    agg = rows.groupBy("year", "position").agg(
+        F.count(F.lit(1)).alias("signings"), F.count_if(priced).alias("priced"),
+        F.avg(aav).alias("mean_aav"), q.alias("q"))
+    return agg.select(F.col("year").cast("int"), "position", "signings", "priced", "mean_aav",
+                      F.col("q")[0].alias("aav_p25"), F.col("q")[1].alias("aav_p50"),
+                      F.col("q")[2].alias("aav_p75"))
+
+
+def position_market_rates_job(spark: SparkSession, root: str, first_year: int = 2018,
+                              last_year: int = 2026, month: int = 3) -> DataFrame:
+    t = Tables(spark, root)
+    return position_market_rates(t.feed_documents(), t.contract_terms(), first_year, last_year, month)

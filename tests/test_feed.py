@@ -60,3 +60,22 @@ def test_landed_feed_missing_day_gives_no_rows(spark, scratch):
     assert got == [(1, "Ann Lee", ""), (3, "Bob Ray", ""), (3, "Cy Dee", "")]
     cal = month_calendar(spark, 2024, 1).collect()
     assert len(cal) == 31 and cal[0].path == "league/2024/01/01/transactions.json"
+
+
+def test_position_market_rates(spark, data_dir):
+    import os
+    from capwise.plans.contracts import monthly_contracts, position_market_rates
+    from capwise.sources.tables import Tables
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    rates = {(r.year, r.position): r for r in position_market_rates(
+        t.feed_documents(), t.contract_terms(), 2026, 2026).collect()}
+    rows = monthly_contracts(t.feed_documents(), t.contract_terms(), 2026, 3).collect()
+    for pos in {r.position for r in rows}:
+        mine = [r.aav_m for r in rows if r.position == pos]
+        priced = sorted(a for a in mine if a is not None and a > 0)
+        r = rates[(2026, pos)]
+        assert (r.signings, r.priced) == (len(mine), len(priced))
+        if priced:
+            assert r.aav_p50 in priced and priced[0] <= r.aav_p25 <= r.aav_p50 <= r.aav_p75 <= priced[-1]
+        else:
+            assert r.aav_p50 is None
