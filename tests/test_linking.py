@@ -19,19 +19,21 @@ def _contracts(spark, rows):
     return spark.createDataFrame([(n, "QB", "", team, d, 1, aav, aav) for n, team, aav in rows], CONTRACT_COLUMNS)
 
 
-def test_reference_fixture(spark):
-    stats = _stats(spark, [("a", "C.Austin", "Calvin Austin", "WR", "PIT", 2025, 0),
-                           ("b", "C.Gardner-Johnson", "CJ Gardner-Johnson", "S", "PHI", 2025, 800),
-                           ("c", "M.Trubisky", "Mitchell Trubisky", "QB", "BUF", 2025, 3100),
-                           ("d", "A.Rodgers", "Aaron Rodgers", "QB", "NYJ", 2025, 4200)])
-    contracts = _contracts(spark, [("Calvin Austin III", "NYG", 4.0), ("C.J. Gardner-Johnson", "BUF", 12.0),
-                                   ("Mitch Trubisky", "PIT", 3.0), ("Completely Made Up Player", "???", 0.0)])
+def test_suffix_initials_short_name_and_stranger(spark):
+    # Invented people: a suffix, initials with a hyphen, a shortened first
+    # name, and a name that matches nobody.
+    stats = _stats(spark, [("a", "C.Austerlin", "Calvo Austerlin", "WR", "T1", 2025, 0),
+                           ("b", "C.Garrow-Jenks", "CJ Garrow-Jenks", "S", "T2", 2025, 800),
+                           ("c", "D.Kelwater", "Dornell Kelwater", "QB", "T3", 2025, 3100),
+                           ("d", "A.Redfern", "Arlo Redfern", "QB", "T4", 2025, 4200)])
+    contracts = _contracts(spark, [("Calvo Austerlin III", "T5", 4.0), ("C.J. Garrow-Jenks", "T6", 12.0),
+                                   ("Dorn Kelwater", "T7", 3.0), ("Completely Made Up Player", "T8", 0.0)])
     got = {r.player_name: (r.match_method, r.match_score, r.passing_yards)
            for r in link_contracts(contracts, stats).collect()}
-    assert got == {"Calvin Austin III": ("exact", 100, 0.0),
-                   "C.J. Gardner-Johnson": ("exact", 100, 800.0),
-                   "Mitch Trubisky": ("fuzzy", 90, 3100.0),
-                   "Completely Made Up Player": (None, 33, None)}
+    assert got == {"Calvo Austerlin III": ("exact", 100, 0.0),
+                   "C.J. Garrow-Jenks": ("exact", 100, 800.0),
+                   "Dorn Kelwater": ("fuzzy", 90, 3100.0),
+                   "Completely Made Up Player": (None, 44, None)}
 
 
 def test_row_count_is_preserved_with_repeats_and_nulls(spark):

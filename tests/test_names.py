@@ -10,9 +10,9 @@ def _keys(spark, names):
 
 def test_suffixes_punctuation_and_order(spark):
     names = ["V. Smith", "J.R. Smith", "JR Smith", "José Díaz-Lee Jr.", "III",
-             "Calvin Austin III", "C.J. Gardner-Johnson", "  Aaron   Rodgers  ", "Smith Sr.", "Ivan IV"]
+             "Calvo Austerlin III", "C.J. Garrow-Jenks", "  Arlo   Redfern  ", "Smith Sr.", "Ivan IV"]
     assert _keys(spark, names) == ["smith", "jr smith", "smith", "jos dazlee", "",
-                                   "calvin austin", "cj gardnerjohnson", "aaron rodgers", "smith", "ivan"]
+                                   "calvo austerlin", "cj garrowjenks", "arlo redfern", "smith", "ivan"]
 
 
 def test_null_name_stays_null(spark):

@@ -27,8 +27,8 @@ def _scores(spark, pairs):
     return [(r.raw, r.score) for r in df.select(sim.alias("raw"), rounded_score(sim).alias("score")).collect()]
 
 
-def test_reference_cases(spark):
-    got = _scores(spark, [("mitch trubisky", "mitchell trubisky"), ("abcdefghijklm", "abcdefghijkxy"),
+def test_known_scores(spark):
+    got = _scores(spark, [("dorn kelwater", "dornell kelwater"), ("abcdefghijklm", "abcdefghijkxy"),
                           ("abcdefghijklmnopqrs", "abcdefghijklmnopxyz"), ("", ""), ("ann lee", "ann lee")])
     assert [s for _, s in got] == [90, 85, 84, 0, 100]
 
