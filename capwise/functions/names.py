@@ -15,8 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Generational suffixes deleted as whole words, wherever they stand:
-# jr, jr., sr, sr., ii, iii, iv, v.
-SUFFIX_PATTERN = r"\b(jr\.?|sr\.?|ii|iii|iv|v)\b"
+# jr, jr., sr, sr., ii, iii, iv, v.  Word boundaries are Unicode-aware
+# ((?U)), so an accented letter is part of a word on every JVM version.
+SUFFIX_PATTERN = r"(?U)\b(jr\.?|sr\.?|ii|iii|iv|v)\b"
 # Characters kept in a name key.
 NON_KEY_CHARS = r"[^a-z0-9 ]"
 # Characters that count as outer white space when a key is stripped: the

@@ -7,7 +7,10 @@ statement of the rules, not how the jobs run.
 """
 
 # Lower-case, suffix words removed, only a-z 0-9 and space kept, spaces collapsed.
-NAME_KEY = ("trim(regexp_replace(regexp_replace(regexp_replace(lower({x}), "
+# DuckDB's word boundary is ASCII-only, so non-ASCII letters and digits first
+# become '_' (a word character that the next step deletes anyway).
+NAME_KEY = ("trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower({x}), "
+            "'[^\\x00-\\x7F\\P{{L}}]|[^\\x00-\\x7F\\P{{N}}]', '_', 'g'), "
             "'\\b(jr\\.?|sr\\.?|ii|iii|iv|v)\\b', '', 'g'), '[^a-z0-9 ]', '', 'g'), ' +', ' ', 'g'))")
 # Lower case, outer white space removed.
 JOIN_KEY = "regexp_replace(lower({x}), '^\\s+|\\s+$', '', 'g')"
