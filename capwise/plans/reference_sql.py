@@ -416,3 +416,136 @@ SELECT join_key,
        count(DISTINCT feed_date) AS times_signed
 FROM s GROUP BY join_key
 """
+
+FEED_REFETCH_DUPLICATES = """
+WITH r AS (
+  SELECT doc_id, feed_date, fetched_at,
+         first_value(doc_id) OVER w AS original_doc_id, first_value(fetched_at) OVER w AS original_at,
+         row_number() OVER w AS rn
+  FROM feed_documents
+  WINDOW w AS (PARTITION BY feed_date, players ORDER BY fetched_at, doc_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT doc_id, original_doc_id, feed_date,
+       CAST(floor((epoch_us(fetched_at) - epoch_us(original_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM r WHERE rn > 1
+"""
+
+ALL_NULL_COLUMNS = """
+WITH c AS (
+  SELECT season, count(player_id) AS player_id, count(player_name) AS player_name,
+         count(player_display_name) AS player_display_name, count(position) AS position,
+         count(recent_team) AS recent_team, count(week) AS week, count(season_type) AS season_type,
+         count(completions) AS completions, count(attempts) AS attempts,
+         count(passing_yards) AS passing_yards, count(passing_tds) AS passing_tds,
+         count(interceptions) AS interceptions, count(carries) AS carries,
+         count(rushing_yards) AS rushing_yards, count(rushing_tds) AS rushing_tds,
+         count(receptions) AS receptions, count(targets) AS targets,
+         count(receiving_yards) AS receiving_yards, count(receiving_tds) AS receiving_tds,
+         count(passing_epa) AS passing_epa, count(fantasy_points) AS fantasy_points,
+         count(fantasy_points_ppr) AS fantasy_points_ppr
+  FROM player_weeks GROUP BY season)
+SELECT season, column_name FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (season)) INTO NAME column_name VALUE n)
+WHERE n = 0
+"""
+
+COLLAPSE_DUPLICATES = f"""
+WITH s AS ({PLAYER_SEASON_STATS})
+SELECT player_name,
+       arg_min(player_id, (player_id, player_name_abbr, player_name, position, recent_team, season))
+         FILTER (WHERE player_id IS NOT NULL) AS player_id,
+       arg_min(player_name_abbr, (player_id, player_name_abbr, player_name, position, recent_team, season))
+         FILTER (WHERE player_name_abbr IS NOT NULL) AS player_name_abbr,
+       arg_min(position, (player_id, player_name_abbr, player_name, position, recent_team, season))
+         FILTER (WHERE position IS NOT NULL) AS position,
+       arg_min(recent_team, (player_id, player_name_abbr, player_name, position, recent_team, season))
+         FILTER (WHERE recent_team IS NOT NULL) AS recent_team,
+       avg(season) AS season, avg(week) AS week, avg(passing_yards) AS passing_yards,
+       avg(rushing_yards) AS rushing_yards, avg(receiving_yards) AS receiving_yards,
+       avg(fantasy_points) AS fantasy_points, avg(fantasy_points_ppr) AS fantasy_points_ppr,
+       avg(plays) AS plays, avg(epa_total) AS epa_total, avg(epa_per_play) AS epa_per_play,
+       avg(success_rate) AS success_rate
+FROM s WHERE player_name IS NOT NULL GROUP BY player_name
+"""
+
+KEY_CONSTRAINTS = """
+SELECT * FROM (
+  SELECT 'dim_players' AS table_name, 'null_key' AS rule, CAST(NULL AS VARCHAR) AS player_id,
+         CAST(NULL AS VARCHAR) AS column_name, count(*) AS n FROM dim_players WHERE player_id IS NULL
+  UNION ALL SELECT 'fact_performance', 'null_key', NULL, NULL, count(*) FROM fact_performance WHERE player_id IS NULL
+  UNION ALL SELECT 'fact_contracts', 'null_key', NULL, NULL, count(*) FROM fact_contracts WHERE player_id IS NULL)
+WHERE n > 0
+UNION ALL SELECT 'dim_players', 'duplicate_key', player_id, NULL, count(*) FROM dim_players
+  WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(*) >= 2
+UNION ALL SELECT 'fact_performance', 'duplicate_key', player_id, NULL, count(*) FROM fact_performance
+  WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(*) >= 2
+UNION ALL SELECT 'fact_contracts', 'duplicate_key', player_id, NULL, count(*) FROM fact_contracts
+  WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(*) >= 2
+UNION ALL SELECT 'fact_performance', 'orphan', player_id, NULL, count(*) FROM fact_performance
+  WHERE player_id IS NOT NULL AND player_id NOT IN (SELECT player_id FROM dim_players WHERE player_id IS NOT NULL)
+  GROUP BY player_id
+UNION ALL SELECT 'fact_contracts', 'orphan', player_id, NULL, count(*) FROM fact_contracts
+  WHERE player_id IS NOT NULL AND player_id NOT IN (SELECT player_id FROM dim_players WHERE player_id IS NOT NULL)
+  GROUP BY player_id
+UNION ALL SELECT 'dim_players', 'too_long', player_id, 'position', count(*) FROM dim_players
+  WHERE length(position) > 10 GROUP BY player_id
+UNION ALL SELECT 'dim_players', 'too_long', player_id, 'team_2025', count(*) FROM dim_players
+  WHERE length(team_2025) > 10 GROUP BY player_id
+UNION ALL SELECT 'fact_contracts', 'too_long', player_id, 'new_team', count(*) FROM fact_contracts
+  WHERE length(new_team) > 10 GROUP BY player_id
+UNION ALL SELECT 'fact_contracts', 'too_long', player_id, 'value_tier', count(*) FROM fact_contracts
+  WHERE length(value_tier) > 20 GROUP BY player_id
+"""
+
+CONTRACTS_HEAD = f"""
+WITH f AS (SELECT * FROM ({FLATTEN_TRANSACTIONS}) x
+           WHERE transaction_code IN ('SGN', 'RSGN') AND feed_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'),
+s AS (SELECT player_name, position, old_team, new_team, feed_date AS signed_date,
+             min((doc_id, entry_pos, tx_pos)) AS first
+      FROM f GROUP BY player_name, position, old_team, new_team, feed_date),
+m AS (SELECT entry_id, {join_key('player_name')} AS join_key, contract_years, total_value_m, aav_m
+      FROM contract_terms),
+j AS (SELECT s.*, m.entry_id, m.contract_years, m.total_value_m, m.aav_m
+      FROM s LEFT JOIN m ON {join_key('s.player_name')} = m.join_key),
+r AS (SELECT *, row_number() OVER (ORDER BY signed_date, first, entry_id NULLS LAST) AS rank FROM j)
+SELECT CAST(rank AS INTEGER) AS rank, player_name, position, old_team, new_team, signed_date,
+       contract_years, total_value_m, aav_m
+FROM r WHERE rank <= 10
+"""
+
+_BUSIEST = f"""
+WITH s AS (SELECT * REPLACE (regexp_replace(player_id, '^\\s+|\\s+$', '', 'g') AS player_id)
+           FROM ({PLAYER_SEASON_STATS}) x),
+b AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY plays DESC NULLS LAST, player_id,
+             player_name_abbr, player_name, position, recent_team, season) AS rn
+      FROM s WHERE player_id IS NOT NULL AND player_id <> '')
+SELECT * FROM b WHERE rn = 1
+"""
+
+
+def _blank_null(c: str) -> str:
+    stripped = f"regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g')"
+    return f"nullif({stripped}, '')"
+
+
+LOAD_PLAYER_DIM = f"""
+WITH inc AS (
+  SELECT player_id, {_blank_null('player_name')} AS full_name, {_blank_null('position')} AS position,
+         CAST(NULL AS SMALLINT) AS age, {_blank_null('recent_team')} AS team_2025
+  FROM ({_BUSIEST}) b)
+SELECT player_id, full_name, position, CAST(age AS SMALLINT) AS age, team_2025 FROM dim_players
+WHERE player_id NOT IN (SELECT player_id FROM inc)
+UNION ALL SELECT * FROM inc
+"""
+
+LOAD_PERFORMANCE_FACT = f"""
+WITH inc AS (
+  SELECT player_id, CAST(season AS SMALLINT) AS season, CAST(plays AS INTEGER) AS plays,
+         round_even(epa_total, 6) AS epa_total, round_even(epa_per_play, 6) AS epa_per_play,
+         round_even(success_rate, 6) AS success_rate, CAST(NULL AS INTEGER) AS touchdowns,
+         round_even(fantasy_points, 2) AS fantasy_pts
+  FROM ({_BUSIEST}) b)
+SELECT player_id, CAST(season AS SMALLINT) AS season, CAST(plays AS INTEGER) AS plays, epa_total,
+       epa_per_play, success_rate, CAST(touchdowns AS INTEGER) AS touchdowns, fantasy_pts
+FROM fact_performance WHERE player_id NOT IN (SELECT player_id FROM inc)
+UNION ALL SELECT * FROM inc
+"""
