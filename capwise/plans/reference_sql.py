@@ -549,3 +549,170 @@ SELECT player_id, CAST(season AS SMALLINT) AS season, CAST(plays AS INTEGER) AS
 FROM fact_performance WHERE player_id NOT IN (SELECT player_id FROM inc)
 UNION ALL SELECT * FROM inc
 """
+
+
+# Linking, stated exhaustively: every contract key is scored against every
+# dictionary key (a cross product, fine for a test) with the bit-parallel LCS
+# written as list lambdas.
+def token_key(k: str) -> str:
+    return f"(CASE WHEN {k} = '' THEN '' ELSE array_to_string(list_sort(string_split({k}, ' ')), ' ') END)"
+
+
+def lcs(a: str, b: str) -> str:
+    masks = (f"list_transform(string_split({a}, ''), lambda c: coalesce(list_sum(list_transform("
+             f"range(length({b})), lambda i: CASE WHEN substr({b}, i + 1, 1) = c "
+             f"THEN (1::BIGINT << i) ELSE 0::BIGINT END)), 0::BIGINT))")
+    full = f"((1::BIGINT << length({b})) - 1)"
+    return f"(length({b}) - bit_count(list_reduce({masks}, lambda v, x: ((v + (v & x)) | (v & ~x)) & {full}, {full})))"
+
+
+def similarity(ka: str, kb: str) -> str:
+    ta, tb = token_key(ka), token_key(kb)
+    return (f"(CASE WHEN length({ta}) + length({tb}) = 0 THEN 0.0 "
+            f"ELSE 200.0 * {lcs(ta, tb)} / (length({ta}) + length({tb})) END)")
+
+
+CONTRACT_KEYS = f"""
+SELECT DISTINCT {name_key('player_name')} AS name_key FROM ({MONTHLY_CONTRACTS}) m WHERE player_name IS NOT NULL
+"""
+
+FUZZY_BEST_MATCH = f"""
+WITH d AS ({NAME_DICTIONARY}),
+l AS (SELECT name_key FROM ({CONTRACT_KEYS}) c WHERE name_key NOT IN (SELECT name_key FROM d)),
+p AS (SELECT l.name_key, d.name_key AS best_key, d.player_name AS stats_name,
+             {similarity('l.name_key', 'd.name_key')} AS raw_score FROM l CROSS JOIN d),
+r AS (SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY raw_score DESC, best_key) AS rn FROM p)
+SELECT name_key, best_key, stats_name, raw_score, CAST(round_even(raw_score, 0) AS INTEGER) AS score,
+       round_even(raw_score, 0) >= 85 AS accepted,
+       CASE WHEN round_even(raw_score, 0) >= 85 THEN 'fuzzy' END AS method
+FROM r WHERE rn = 1
+"""
+
+NEAR_MISS_REPORT = f"""
+WITH f AS ({FUZZY_BEST_MATCH}),
+n AS (SELECT {name_key('player_name')} AS name_key, count(*) AS contract_rows
+      FROM ({MONTHLY_CONTRACTS}) m WHERE player_name IS NOT NULL GROUP BY 1)
+SELECT f.name_key, best_key AS candidate_key, stats_name AS candidate_name, score, 85 AS threshold,
+       coalesce(n.contract_rows, 0) AS contract_rows
+FROM f LEFT JOIN n USING (name_key) WHERE NOT accepted
+"""
+
+_STATS_MEANS = ", ".join(f"avg({c}) AS {c}" for c in (
+    "season", "week", "completions", "attempts", "passing_yards", "passing_tds", "interceptions", "carries",
+    "rushing_yards", "rushing_tds", "receptions", "targets", "receiving_yards", "receiving_tds", "passing_epa",
+    "fantasy_points", "fantasy_points_ppr", "weekly_source_season", "plays", "epa_total", "epa_per_play",
+    "success_rate"))
+_ORDER = "(player_id, player_name_abbr, player_name, position, recent_team, season)"
+
+LINKED_CONTRACTS = f"""
+WITH d AS ({NAME_DICTIONARY}),
+f AS ({FUZZY_BEST_MATCH}),
+r AS (SELECT name_key, player_name AS stats_name, 100 AS match_score, 'exact' AS match_method FROM d
+      UNION ALL
+      SELECT name_key, CASE WHEN accepted THEN stats_name END, score, method FROM f),
+c AS (SELECT player_name,
+             arg_min(player_id, {_ORDER}) FILTER (WHERE player_id IS NOT NULL) AS player_id,
+             arg_min(player_name_abbr, {_ORDER}) FILTER (WHERE player_name_abbr IS NOT NULL) AS player_name_abbr,
+             arg_min(position, {_ORDER}) FILTER (WHERE position IS NOT NULL) AS position,
+             arg_min(recent_team, {_ORDER}) FILTER (WHERE recent_team IS NOT NULL) AS recent_team,
+             {_STATS_MEANS}
+      FROM ({PLAYER_SEASON_STATS}) s WHERE player_name IS NOT NULL GROUP BY player_name),
+m AS ({MONTHLY_CONTRACTS})
+SELECT m.player_name, m.position AS position_x, m.old_team, m.new_team, m.signed_date, m.contract_years,
+       m.total_value_m, m.aav_m, CAST(r.match_score AS INTEGER) AS match_score, r.match_method,
+       c.player_id, c.player_name_abbr, c.position AS position_y, c.recent_team,
+       c.season, c.week, c.completions, c.attempts, c.passing_yards, c.passing_tds, c.interceptions, c.carries,
+       c.rushing_yards, c.rushing_tds, c.receptions, c.targets, c.receiving_yards, c.receiving_tds,
+       c.passing_epa, c.fantasy_points, c.fantasy_points_ppr, c.weekly_source_season, c.plays, c.epa_total,
+       c.epa_per_play, c.success_rate
+FROM m LEFT JOIN r ON {name_key('m.player_name')} = r.name_key
+       LEFT JOIN c ON r.stats_name = c.player_name
+"""
+
+_METRIC = "CASE WHEN aav_m = 0 THEN NULL ELSE epa_per_play / aav_m END"
+
+VALUE_RANKING = f"""
+WITH l AS ({LINKED_CONTRACTS}),
+v AS (SELECT *, {_METRIC} AS value_metric FROM l)
+SELECT player_name, position_x, old_team, new_team, signed_date, contract_years, total_value_m, aav_m,
+       match_score, match_method, player_id, position_y, recent_team, plays, epa_total, epa_per_play,
+       success_rate, value_metric,
+       CASE WHEN value_metric IS NULL THEN NULL WHEN value_metric <= 0 THEN 'overpaid'
+            WHEN value_metric <= 0.05 THEN 'fair' WHEN value_metric <= 0.15 THEN 'solid' ELSE 'elite' END
+         AS value_tier
+FROM v
+"""
+
+TOP_VALUE = f"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY value_metric DESC NULLS LAST, player_name, signed_date,
+                                         old_team, aav_m NULLS LAST) AS rank
+           FROM ({VALUE_RANKING}) v)
+SELECT CAST(rank AS INTEGER) AS rank, player_name, aav_m, epa_per_play, value_metric, value_tier
+FROM r WHERE rank <= 10
+"""
+
+TIER_HISTOGRAM = f"""
+WITH v AS ({VALUE_RANKING})
+SELECT * FROM (
+  SELECT 1 AS tier_rank, 'overpaid' AS tier, count(*) FILTER (WHERE value_tier = 'overpaid') AS n FROM v
+  UNION ALL SELECT 2, 'fair', count(*) FILTER (WHERE value_tier = 'fair') FROM v
+  UNION ALL SELECT 3, 'solid', count(*) FILTER (WHERE value_tier = 'solid') FROM v
+  UNION ALL SELECT 4, 'elite', count(*) FILTER (WHERE value_tier = 'elite') FROM v
+  UNION ALL SELECT 5, NULL, count(*) FILTER (WHERE value_tier IS NULL) FROM v
+  UNION ALL SELECT 6, 'total', count(*) FROM v)
+"""
+
+MATCH_SUMMARY = f"""
+SELECT count(*) FILTER (WHERE match_method = 'exact') AS exact,
+       count(*) FILTER (WHERE match_method = 'fuzzy') AS fuzzy,
+       count(*) FILTER (WHERE match_method IS NULL) AS unmatched, count(*) AS total
+FROM ({LINKED_CONTRACTS}) l
+"""
+
+BORDERLINE_MATCHES = f"""
+SELECT player_name, match_score, match_method, new_team, aav_m FROM ({LINKED_CONTRACTS}) l
+WHERE match_score BETWEEN 85 AND 92
+"""
+
+METRIC_INVARIANT = f"""
+SELECT player_name, epa_per_play, aav_m, value_metric FROM ({VALUE_RANKING}) v
+WHERE epa_per_play IS NOT NULL AND aav_m IS NOT NULL AND aav_m <> 0 AND value_metric IS NULL
+"""
+
+TEAM_SPENDING_VALUE = f"""
+SELECT new_team, count(*) AS signings, count(aav_m) AS priced, coalesce(sum(aav_m), 0.0) AS total_aav,
+       avg(value_metric) AS mean_metric, count(*) FILTER (WHERE value_tier = 'elite') AS elite,
+       count(*) FILTER (WHERE value_tier = 'overpaid') AS overpaid
+FROM ({VALUE_RANKING}) v GROUP BY new_team
+"""
+
+POSITION_VALUE_LEADERS = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY position_x ORDER BY value_metric DESC, player_name,
+                                         signed_date, old_team, aav_m, new_team) AS rank
+           FROM ({VALUE_RANKING}) v WHERE value_metric IS NOT NULL)
+SELECT position_x AS position, CAST(rank AS INTEGER) AS rank, player_name, new_team, aav_m, value_metric,
+       value_tier
+FROM r WHERE rank <= 5
+"""
+
+DISPLAY_KEYS = f"""
+SELECT DISTINCT {name_key('player_display_name')} AS k FROM player_weeks WHERE player_display_name IS NOT NULL
+"""
+
+NEAR_DUPLICATE_NAMES = f"""
+WITH k AS ({DISPLAY_KEYS}),
+p AS (SELECT a.k AS key_a, b.k AS key_b, {similarity('a.k', 'b.k')} AS raw_score
+      FROM k a JOIN k b ON a.k < b.k)
+SELECT key_a, key_b, raw_score, CAST(round_even(raw_score, 0) AS INTEGER) AS score FROM p
+WHERE round_even(raw_score, 0) >= 85
+"""
+
+BLOCKED_FUZZY_MATCH = f"""
+WITH r AS ({DISPLAY_KEYS}),
+l AS (SELECT DISTINCT {name_key('player_name')} AS k FROM ({DISTINCT_SIGNINGS}) s
+      WHERE {name_key('player_name')} NOT IN (SELECT k FROM r)),
+p AS (SELECT l.k AS name_key, r.k AS best_key, {similarity('l.k', 'r.k')} AS raw_score FROM l CROSS JOIN r),
+b AS (SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY raw_score DESC, best_key) AS rn FROM p)
+SELECT name_key, best_key, raw_score, CAST(round_even(raw_score, 0) AS INTEGER) AS score FROM b
+WHERE rn = 1 AND round_even(raw_score, 0) >= 85
+"""

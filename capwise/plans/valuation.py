@@ -119,7 +119,8 @@ def match_summary_job(spark: SparkSession, root: str, season: int = 2025, year:
 def position_value_leaders_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                                month: int = 3, top: int = 5) -> DataFrame:
     valued = value_ranking(spark, root, season, year, month).where(F.col("value_metric").isNotNull())
-    w = Window.partitionBy("position_x").orderBy(*value_order())
+    # The signing team breaks ties the listed order leaves, so ranks are stable.
+    w = Window.partitionBy("position_x").orderBy(*value_order(), F.col("new_team").asc())
     ranked = valued.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select(F.col("position_x").alias("position"), F.col("rank").cast("int"),
                          "player_name", "new_team", "aav_m", "value_metric", "value_tier")
