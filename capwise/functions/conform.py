@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +58,3 @@ def first_column_by_pattern(df: DataFrame, pattern: str, ndigits: int = 2) -> Co
 def month_of(date_col: Column, to: str = "smallint") -> Column:
     """Month of a date or ISO date string; null if missing or unparseable."""
     return F.month(F.try_to_timestamp(date_col.cast("string"))).cast(to)
-
-
-def first_present(values: Sequence[Column]) -> Column:
-    return F.coalesce(*values)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capwise.operators.dedup import latest_version
 from capwise.operators.rollup import (
-    STATS_ORDER, efficiency, no_nan, primary_role, role_efficiency, role_rows, season_totals)
+    STATS_ORDER, no_nan, primary_role, role_efficiency, season_totals)
 from capwise.session import run_folder
 from capwise.sources.tables import Tables
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from capwise.operators.rollup import efficiency, no_nan, role_rows
 from capwise.session import run_folder
-from capwise.sources.tables import PLAY_EVENTS, read_table, table_path
+from capwise.sources.tables import PLAY_EVENTS, table_path
 from capwise.streaming.incremental import LatestRecompute
 from capwise.streaming.sources import read_parquet_stream, run_until_caught_up
 

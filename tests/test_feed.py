@@ -2,8 +2,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from capwise.sources.feed import PAGE, distinct_signings, flatten_transactions, month_calendar, read_landed_feed
 from capwise.sources.financials import financials_scan, no_financials, require_columns
 

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from capwise.plans.linking import collapse_duplicates, link_contracts, name_dictionary
 
 STATS_COLUMNS = ("player_id string, player_name_abbr string, player_name string, position string, "

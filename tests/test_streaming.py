@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from capwise.operators.rollup import role_efficiency
@@ -11,8 +12,7 @@ from capwise.streaming.plays import run_play_stream
 
 def _split(spark, df, folder, parts, by):
     """Write ``df`` as ``parts`` files in arrival order of ``by``."""
-    ordered = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(by)))
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(by)))
     for i in range(1, parts + 1):
         ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
     return [os.path.join(folder, f"part{i}") for i in range(1, parts + 1)]
