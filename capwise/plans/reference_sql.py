@@ -716,3 +716,51 @@ b AS (SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY raw_score DESC
 SELECT name_key, best_key, raw_score, CAST(round_even(raw_score, 0) AS INTEGER) AS score FROM b
 WHERE rn = 1 AND round_even(raw_score, 0) >= 85
 """
+
+MONTHLY_CONTRACTS_ORDERED = f"""
+WITH f AS (SELECT * FROM ({FLATTEN_TRANSACTIONS}) x
+           WHERE transaction_code IN ('SGN', 'RSGN') AND feed_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'),
+s AS (SELECT player_name, position, old_team, new_team, feed_date AS signed_date,
+             min((doc_id, entry_pos, tx_pos)) AS first
+      FROM f GROUP BY player_name, position, old_team, new_team, feed_date),
+m AS ({FINANCIALS_SCAN})
+SELECT s.player_name, s.position, s.old_team, s.new_team, s.signed_date, m.contract_years, m.total_value_m,
+       m.aav_m, s.first, m.entry_id
+FROM s LEFT JOIN m ON {join_key('s.player_name')} = m.join_key
+"""
+
+_LINKED_ORDERED = LINKED_CONTRACTS.replace(
+    f"m AS ({MONTHLY_CONTRACTS})", f"m AS ({MONTHLY_CONTRACTS_ORDERED})").replace(
+    "c.epa_per_play, c.success_rate\nFROM m", "c.epa_per_play, c.success_rate, m.first, m.entry_id\nFROM m")
+
+LOAD_CONTRACT_FACT = f"""
+WITH v AS (SELECT *, {_METRIC} AS value_metric FROM ({_LINKED_ORDERED}) l),
+t AS (SELECT *, CASE WHEN value_metric IS NULL THEN NULL WHEN value_metric <= 0 THEN 'overpaid'
+                     WHEN value_metric <= 0.05 THEN 'fair' WHEN value_metric <= 0.15 THEN 'solid'
+                     ELSE 'elite' END AS value_tier,
+             regexp_replace(player_id, '^\\s+|\\s+$', '', 'g') AS pid FROM v),
+r AS (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY signed_date, first, entry_id NULLS LAST) AS rn
+      FROM t WHERE pid IS NOT NULL AND pid <> ''),
+inc AS (SELECT pid AS player_id, {_blank_null('new_team')} AS new_team,
+               CAST(contract_years AS SMALLINT) AS contract_years, round_even(total_value_m, 6) AS total_value,
+               round_even(aav_m, 6) AS aav, round_even(value_metric, 6) AS value_metric, value_tier,
+               CAST(month(signed_date) AS SMALLINT) AS signing_month
+        FROM r WHERE rn = 1)
+SELECT player_id, new_team, CAST(contract_years AS SMALLINT) AS contract_years, total_value, aav, value_metric,
+       value_tier, CAST(signing_month AS SMALLINT) AS signing_month
+FROM fact_contracts WHERE player_id NOT IN (SELECT player_id FROM inc)
+UNION ALL SELECT * FROM inc
+"""
+
+WAREHOUSE_REFRESH = f"""
+WITH c AS (
+  SELECT 'dim_players' AS table_name, count(*) AS row_count FROM ({LOAD_PLAYER_DIM}) a
+  UNION ALL SELECT 'fact_performance', count(*) FROM ({LOAD_PERFORMANCE_FACT}) b
+  UNION ALL SELECT 'fact_contracts', count(*) FROM ({LOAD_CONTRACT_FACT}) d),
+b AS (SELECT * FROM (VALUES ('dim_players', 1500, 2000), ('fact_performance', 1500, 2000),
+                            ('fact_contracts', 30, 60)) v(table_name, expected_low, expected_high))
+SELECT table_name, row_count, CAST(expected_low AS BIGINT) AS expected_low,
+       CAST(expected_high AS BIGINT) AS expected_high,
+       row_count BETWEEN expected_low AND expected_high AS in_range
+FROM c JOIN b USING (table_name)
+"""
