@@ -764,3 +764,13 @@ SELECT table_name, row_count, CAST(expected_low AS BIGINT) AS expected_low,
        row_count BETWEEN expected_low AND expected_high AS in_range
 FROM c JOIN b USING (table_name)
 """
+
+NAME_CLUSTERS = f"""
+WITH RECURSIVE k AS (SELECT DISTINCT name_key AS k FROM ({NORMALIZE_NAME}) n),
+e AS (SELECT a.k AS src, b.k AS dst FROM k a JOIN k b ON a.k < b.k
+      WHERE round_even({similarity('a.k', 'b.k')}, 0) >= 85),
+u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+reach(node, comp) AS (SELECT k, k FROM k UNION SELECT u.dst, r.comp FROM reach r JOIN u ON r.node = u.src),
+c AS (SELECT node AS name_key, min(comp) AS cluster_id FROM reach GROUP BY node)
+SELECT name_key, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
