@@ -25,9 +25,10 @@ against every right key, and its winner is the smallest right key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from capwise.functions.similarity import (
@@ -76,14 +77,17 @@ def ordered_keys(keys: DataFrame, vocab: DataFrame, by: Sequence[str] = ()) -> D
                     position_masks("tok").alias("masks")))
 
 
-def ordered_sides(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Ordered keys of both sides, written in one job and read back."""
+def ordered_sides(left: DataFrame, right: DataFrame,
+                  by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, int]:
+    """Ordered keys of both sides, written in one job and read back, and the
+    number of left keys (observed during the write)."""
     vocab = token_vocabulary(right, by)
-    saved = materialize(ordered_keys(left, vocab, by).withColumn("_side", F.lit("l"))
-                        .unionByName(ordered_keys(right, vocab, by).withColumn("_side", F.lit("r"))),
-                        "simjoin-keys")
+    seen = Observation(f"left-keys-{uuid.uuid4().hex[:8]}")
+    both = (ordered_keys(left, vocab, by).withColumn("_side", F.lit("l"))
+            .unionByName(ordered_keys(right, vocab, by).withColumn("_side", F.lit("r"))))
+    saved = materialize(both.observe(seen, F.count_if(F.col("_side") == "l").alias("n")), "simjoin-keys")
     return (saved.where(F.col("_side") == "l").drop("_side"),
-            saved.where(F.col("_side") == "r").drop("_side"))
+            saved.where(F.col("_side") == "r").drop("_side"), int(seen.get["n"]))
 
 
 def _prefix(ordered: DataFrame, tau: float) -> DataFrame:
@@ -160,10 +164,9 @@ def best_match(left: DataFrame, right: DataFrame,
         raise ValueError("an exhaustive cascade must end with threshold 0")
     # Each stage is written to the shared checkpoint folder: the plans stay
     # one stage deep and a lost executor recomputes one stage only.
-    lo, ro = ordered_sides(left, right, by)
+    lo, ro, open_keys = ordered_sides(left, right, by)
     remaining = lo
     found = []
-    open_keys = lo.count()
     for tau in cascade:
         if open_keys == 0:
             break

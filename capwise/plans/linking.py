@@ -8,6 +8,7 @@ all pairs (see ``capwise.operators.simjoin``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -105,18 +106,21 @@ def resolve_names(contract_keys: DataFrame, dictionary: DataFrame,
     return exact.unionByName(fuzzy)
 
 
-def link_contracts(contracts: DataFrame, stats: DataFrame,
-                   threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
+def link_contracts(contracts: DataFrame, stats: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                   by: Sequence[str] = (), count_left: Observation | None = None) -> DataFrame:
     """Give every contract row at most one collapsed stats row.
 
     Row count equals the contract row count: every join below is a left join
     on a key that is unique on its right side.  With ``by`` each group of
-    contracts links only to the stats rows of the same group.
+    contracts links only to the stats rows of the same group.  ``count_left``
+    observes the number of contract rows entering the final join.
     """
     dictionary = name_dictionary(stats, by)
     resolved = resolve_names(_keys(contracts, "player_name", by), dictionary, threshold, by)
     collapsed = collapse_duplicates(stats, by)
     left = contracts.withColumn("name_key", name_key(F.col("player_name")))
+    if count_left is not None:
+        left = left.observe(count_left, F.count(F.lit(1)).alias("n"))
     linked = left.join(resolved, [*by, "name_key"], "left")
     stats_cols = [c for c in collapsed.columns if c != "player_name" and c not in by]
     right = collapsed.select(*by, F.col("player_name").alias("stats_name"),
@@ -134,17 +138,18 @@ class RowCountChanged(AssertionError):
     """Linking changed the number of contract rows."""
 
 
-def verified(linked: DataFrame, contracts: DataFrame) -> DataFrame:
-    """``linked`` written out, after checking its row count equals ``contracts``.
+def verified(linked: DataFrame, seen_left: Observation) -> DataFrame:
+    """``linked`` written out, after checking its row count equals the contracts'.
 
-    The output count is an observed metric of the job that writes the
-    linked rows, so it costs no extra pass.  The written table (in the
+    Both counts are observed metrics of the job that writes the linked rows
+    (``seen_left`` counts the contract rows entering the final join), so the
+    check costs no extra pass.  The written table (in the
     session's shared checkpoint folder) also cuts the lineage, so later
     reports read the linked rows instead of re-linking.
     """
-    seen = Observation("linked_rows")
+    seen = Observation(f"linked-rows-{uuid.uuid4().hex[:8]}")
     saved = materialize(linked.observe(seen, F.count(F.lit(1)).alias("n")), "linked-contracts")
-    n_out, n_in = seen.get["n"], contracts.count()
+    n_out, n_in = seen.get["n"], seen_left.get["n"]
     if n_out != n_in:
         raise RowCountChanged(f"linking produced {n_out} rows from {n_in} contract rows")
     return saved
@@ -158,9 +163,10 @@ def linked_contracts(spark: SparkSession, root: str, season: int = 2025, year: i
     # The season stats feed the dictionary, the collapsed rows and both
     # sides of the similarity join: write them once.
     stats = materialize(player_season_stats(t.player_weeks(), t.play_events(), season), "season-stats")
-    linked = link_contracts(contracts, stats, threshold)
+    seen_left = Observation(f"contract-rows-{uuid.uuid4().hex[:8]}") if verify else None
+    linked = link_contracts(contracts, stats, threshold, count_left=seen_left)
     if verify:
-        linked = verified(linked, contracts)
+        linked = verified(linked, seen_left)
     if not keep_order:
         linked = linked.drop(*FEED_ORDER_COLUMNS)
     return linked
