@@ -193,5 +193,6 @@ def team_flow_rank_job(spark: SparkSession, root: str, damping: float = 0.85) ->
     edges = moves.groupBy(F.col("old_team").alias("src"), F.col("new_team").alias("dst")) \
         .agg(F.count(F.lit(1)).alias("weight"))
     scores = pagerank(edges, damping)
-    w = Window.orderBy(F.col("score").desc(), F.col("node").asc())
+    # Scores equal up to float noise (1e-12) are ties, broken by team name.
+    w = Window.orderBy(F.bround("score", 12).desc(), F.col("node").asc())
     return scores.select(F.col("node").alias("team"), "score", F.row_number().over(w).cast("int").alias("rank"))
