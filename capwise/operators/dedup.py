@@ -23,11 +23,15 @@ def latest_version(df: DataFrame, key: str, version: str, count_as: str | None =
 
     Rows equal in key and version are copies, so which copy survives does not
     matter.  With ``count_as`` the number of distinct versions per key is
-    added under that name.  One shuffle on ``key``; a key has only a handful
-    of versions, so its window partition stays small.
+    added under that name.  The latest version and the version count are
+    aggregates that combine map-side, and the rows are then joined back on
+    (key, latest version), so a key delivered a huge number of times is never
+    gathered in one task (adaptive execution splits its join partition).
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    out = df.withColumn("_rn", F.row_number().over(w))
+    aggs = [F.max(version).alias("_latest")]
     if count_as:
-        out = out.withColumn(count_as, F.size(F.collect_set(version).over(Window.partitionBy(key))).cast("long"))
-    return out.where(F.col("_rn") == 1).drop("_rn")
+        aggs.append(F.count_distinct(version).alias(count_as))
+    best = df.groupBy(F.col(key).alias("_key")).agg(*aggs)
+    latest = df.join(best, (F.col(key) == F.col("_key")) & (F.col(version) == F.col("_latest")))
+    extra = [count_as] if count_as else []
+    return latest.select(*df.columns, *extra).dropDuplicates([key])

@@ -89,18 +89,19 @@ def transaction_code_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def feed_refetch_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Pages repeating an earlier page of the same day with identical content.
 
-    Pages are grouped on (feed_date, hash of the players list) and then
-    compared on the full list, so a hash collision never merges two pages.
+    The original of each group of identical pages is an aggregate (which
+    combines map-side) joined back to the pages, so a page fetched a huge
+    number of times is never gathered in one task.  Groups are keyed on the
+    day and a hash of the players list and matched on the full list, so a
+    hash collision never merges two different pages.
     """
     pages = Tables(spark, root).feed_documents().withColumn("_h", F.xxhash64("players"))
-    w = Window.partitionBy("feed_date", "_h", "players").orderBy("fetched_at", "doc_id")
-    ranked = pages.select("doc_id", "feed_date", "fetched_at", "_h", "players",
-                          F.first("doc_id").over(w).alias("original_doc_id"),
-                          F.first("fetched_at").over(w).alias("original_at"),
-                          F.row_number().over(w).alias("_rn"))
-    delay = F.floor((F.unix_micros("fetched_at") - F.unix_micros("original_at")) / 1_000_000)
-    return ranked.where("_rn > 1").select("doc_id", "original_doc_id", "feed_date",
-                                          delay.cast("long").alias("delay_seconds"))
+    keys = ["feed_date", "_h", "players"]
+    origin = pages.groupBy(*keys).agg(F.min(F.struct("fetched_at", "doc_id")).alias("_o"))
+    joined = pages.join(origin, keys).where(F.col("doc_id") != F.col("_o.doc_id"))
+    delay = F.floor((F.unix_micros("fetched_at") - F.unix_micros("_o.fetched_at")) / 1_000_000)
+    return joined.select("doc_id", F.col("_o.doc_id").alias("original_doc_id"), "feed_date",
+                         delay.cast("long").alias("delay_seconds"))
 
 
 def player_transaction_history_job(spark: SparkSession, root: str) -> DataFrame:

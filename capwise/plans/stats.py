@@ -219,10 +219,12 @@ def rolling_passer_form_job(spark: SparkSession, root: str, weeks: int = 4) -> D
 def late_play_arrivals_job(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
     plays = Tables(spark, root).play_events()
     lag_us = F.unix_micros("ingested_at") - F.unix_micros(F.to_timestamp("game_date"))
-    # A delivery is a correction when its play has an earlier delivery.
-    w = Window.partitionBy("play_id")
-    flagged = plays.select("season", "week", lag_us.alias("lag_us"),
-                           (F.col("ingested_at") > F.min("ingested_at").over(w)).alias("is_corr"))
+    # A delivery is a correction when its play has an earlier delivery; the
+    # first delivery per play is an aggregate joined back, not a window, so
+    # a play delivered many times is never gathered in one task.
+    first = plays.groupBy("play_id").agg(F.min("ingested_at").alias("_first"))
+    flagged = plays.join(first, "play_id").select(
+        "season", "week", lag_us.alias("lag_us"), (F.col("ingested_at") > F.col("_first")).alias("is_corr"))
     return flagged.groupBy("season", "week").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(F.col("lag_us") > F.lit(late_days * 86_400_000_000)).alias("late"),
