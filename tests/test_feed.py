@@ -7,6 +7,8 @@ from capwise.sources.financials import financials_scan, no_financials, require_c
 
 import pytest
 
+# People, teams, pages and money in these tests are made up for the test.
+
 
 def _page(doc_id, day, players):
     return (doc_id, dt.date(2026, 3, day), dt.datetime(2026, 3, day, 12), players)

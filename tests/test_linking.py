@@ -2,6 +2,8 @@ import datetime as dt
 
 from capwise.plans.linking import collapse_duplicates, link_contracts, name_dictionary
 
+# People, teams, pages and money in these tests are made up for the test.
+
 STATS_COLUMNS = ("player_id string, player_name_abbr string, player_name string, position string, "
                  "recent_team string, season int, passing_yards bigint")
 CONTRACT_COLUMNS = ("player_name string, position string, old_team string, new_team string, "

@@ -2,6 +2,8 @@ from pyspark.sql import functions as F
 
 from capwise.functions.names import join_key, name_key, token_key
 
+# People, teams, pages and money in these tests are made up for the test.
+
 
 def _keys(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "n string")

@@ -1,5 +1,7 @@
 from capwise.operators.rollup import primary_role, role_efficiency, season_totals
 
+# People, teams, pages and money in these tests are made up for the test.
+
 WEEKLY = ("player_id string, player_name string, player_display_name string, position string, "
           "recent_team string, season int, week int, passing_yards bigint, fantasy_points double")
 PLAYS = ("season int, play_type string, epa double, passer_player_id string, rusher_player_id string, "

@@ -4,6 +4,8 @@ from pyspark.sql import types as T
 
 from capwise.operators.upsert import VersionedTable
 
+# People, teams, pages and money in these tests are made up for the test.
+
 SCHEMA = T.StructType([T.StructField("player_id", T.StringType()), T.StructField("v", T.StringType())])
 
 

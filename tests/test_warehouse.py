@@ -5,6 +5,8 @@ import pyspark.sql.functions as F
 from capwise.plans import warehouse
 from capwise.sources.financials import read_financials_csv
 
+# People, teams, pages and money in these tests are made up for the test.
+
 
 def test_refresh_is_idempotent_and_keeps_unseen_rows(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
