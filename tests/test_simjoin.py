@@ -1,5 +1,8 @@
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from capwise.functions.names import token_key
@@ -77,3 +80,33 @@ def test_similar_pairs_equal_all_pairs(spark):
     got = {(r.key_a, r.key_b) for r in similar_pairs(_frame(spark, keys), 0.845).collect()}
     exp = {(a, b) for i, a in enumerate(keys) for b in keys[i + 1:] if brute(_tok(a), _tok(b)) >= 84.5 - 1e-9}
     assert got == exp
+
+
+def test_salted_hot_tokens_change_nothing(spark, monkeypatch):
+    import capwise.operators.simjoin as sj
+    # Two right rows per bucket: nearly every token is split across buckets.
+    monkeypatch.setattr(sj, "SALT_ROWS", 2)
+    rng = random.Random(5)
+    right = _names(rng, 60)
+    left = _names(rng, 25) + ["", right[3], right[7] + "a"]
+    got = {r.l_key: (r.r_key, r.raw) for r in best_match(_frame(spark, left), _frame(spark, right)).collect()}
+    exp = _expected(left, right)
+    for a in left:
+        assert got[a][0] == exp[a][0] and abs(got[a][1] - exp[a][1]) < 1e-9, a
+    pairs = {(r.key_a, r.key_b) for r in similar_pairs(_frame(spark, right), 0.6).collect()}
+    assert pairs == {(a, b) for i, a in enumerate(right) for b in right[i + 1:]
+                     if brute(_tok(a), _tok(b)) >= 60 - 1e-9}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text("abcde ", min_size=0, max_size=12), min_size=1, max_size=12, unique=True),
+       st.lists(st.text("abcde ", min_size=0, max_size=12), min_size=1, max_size=12, unique=True))
+def test_best_match_property(spark, left, right):
+    # Keys are used as given (already single-spaced, like name keys).
+    left = sorted({" ".join(k.split()) for k in left})
+    right = sorted({" ".join(k.split()) for k in right})
+    got = {r.l_key: (r.r_key, r.raw) for r in best_match(_frame(spark, left), _frame(spark, right)).collect()}
+    exp = _expected(left, right)
+    assert set(got) == set(left)
+    for a in left:
+        assert got[a][0] == exp[a][0] and abs(got[a][1] - exp[a][1]) < 1e-9, a
