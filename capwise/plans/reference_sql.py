@@ -774,3 +774,46 @@ reach(node, comp) AS (SELECT k, k FROM k UNION SELECT u.dst, r.comp FROM reach r
 c AS (SELECT node AS name_key, min(comp) AS cluster_id FROM reach GROUP BY node)
 SELECT name_key, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
 """
+
+FREE_AGENCY_HISTORY = f"""
+WITH years AS (SELECT CAST(y AS INTEGER) AS year, CAST(y - 1 AS INTEGER) AS season FROM range(2018, 2027) t(y)),
+present AS (SELECT DISTINCT season AS s FROM player_weeks WHERE season >= 1999),
+plan AS (SELECT year, season AS eff, (SELECT max(s) FROM present WHERE s <= years.season) AS src FROM years),
+totals AS ({SEASON_TOTALS}),
+prim AS ({PRIMARY_ROLE}),
+stats AS (SELECT plan.year, t.*, p.epa_per_play AS eff_epa
+          FROM plan JOIN totals t ON t.season = plan.src
+          LEFT JOIN prim p ON p.season = plan.eff AND p.player_id = t.player_id),
+f AS (SELECT * FROM ({FLATTEN_TRANSACTIONS}) x
+      WHERE transaction_code IN ('SGN', 'RSGN') AND month(feed_date) = 3 AND year(feed_date) BETWEEN 2018 AND 2026),
+s AS (SELECT player_name, position, old_team, new_team, feed_date AS signed_date FROM f GROUP BY ALL),
+m AS ({FINANCIALS_SCAN}),
+con AS (SELECT CAST(year(s.signed_date) AS INTEGER) AS year, s.*, m.aav_m
+        FROM s LEFT JOIN m ON {join_key('s.player_name')} = m.join_key),
+d AS (SELECT year, {name_key('player_name')} AS name_key,
+             arg_max(player_name, {_ORDER}) AS player_name
+      FROM stats WHERE player_name IS NOT NULL GROUP BY year, 2),
+ck AS (SELECT DISTINCT year, {name_key('player_name')} AS name_key FROM con WHERE player_name IS NOT NULL),
+miss AS (SELECT * FROM ck WHERE (year, name_key) NOT IN (SELECT (year, name_key) FROM d)),
+pairs AS (SELECT miss.year, miss.name_key, d.name_key AS best_key, d.player_name AS stats_name,
+                 {similarity('miss.name_key', 'd.name_key')} AS raw FROM miss JOIN d ON miss.year = d.year),
+best AS (SELECT *, row_number() OVER (PARTITION BY year, name_key ORDER BY raw DESC, best_key) AS rn FROM pairs),
+r AS (SELECT year, name_key, player_name AS stats_name, 100 AS match_score, 'exact' AS match_method FROM d
+      UNION ALL
+      SELECT year, name_key, CASE WHEN round_even(raw, 0) >= 85 THEN stats_name END,
+             CAST(round_even(raw, 0) AS INTEGER), CASE WHEN round_even(raw, 0) >= 85 THEN 'fuzzy' END
+      FROM best WHERE rn = 1),
+c AS (SELECT year, player_name,
+             arg_min(player_id, {_ORDER}) FILTER (WHERE player_id IS NOT NULL) AS player_id,
+             avg(eff_epa) AS epa_per_play
+      FROM stats WHERE player_name IS NOT NULL GROUP BY year, player_name),
+v AS (SELECT con.year, con.player_name, con.old_team, con.new_team, con.signed_date, con.aav_m,
+             CAST(r.match_score AS INTEGER) AS match_score, r.match_method, c.player_id, c.epa_per_play,
+             CASE WHEN con.aav_m = 0 THEN NULL ELSE c.epa_per_play / con.aav_m END AS value_metric
+      FROM con LEFT JOIN r ON con.year = r.year AND {name_key('con.player_name')} = r.name_key
+               LEFT JOIN c ON c.year = con.year AND c.player_name = r.stats_name)
+SELECT *, CASE WHEN value_metric IS NULL THEN NULL WHEN value_metric <= 0 THEN 'overpaid'
+               WHEN value_metric <= 0.05 THEN 'fair' WHEN value_metric <= 0.15 THEN 'solid' ELSE 'elite' END
+          AS value_tier
+FROM v
+"""
