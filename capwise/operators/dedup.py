@@ -23,15 +23,15 @@ def latest_version(df: DataFrame, key: str, version: str, count_as: str | None =
 
     Rows equal in key and version are copies, so which copy survives does not
     matter.  With ``count_as`` the number of distinct versions per key is
-    added under that name.  The latest version and the version count are
-    aggregates that combine map-side, and the rows are then joined back on
-    (key, latest version), so a key delivered a huge number of times is never
-    gathered in one task (adaptive execution splits its join partition).
+    added under that name.  One aggregate that combines map-side: each task
+    keeps only the newest row and the set of versions per key before the
+    shuffle (copies share a version, so the set stays small), so a key
+    delivered a huge number of times is never gathered in one task.
     """
-    aggs = [F.max(version).alias("_latest")]
+    others = [c for c in df.columns if c != key]
+    aggs = [F.max_by(F.struct(*others), F.col(version)).alias("_row")]
     if count_as:
-        aggs.append(F.count_distinct(version).alias(count_as))
-    best = df.groupBy(F.col(key).alias("_key")).agg(*aggs)
-    latest = df.join(best, (F.col(key) == F.col("_key")) & (F.col(version) == F.col("_latest")))
+        aggs.append(F.size(F.collect_set(version)).cast("long").alias(count_as))
+    best = df.groupBy(key).agg(*aggs)
     extra = [count_as] if count_as else []
-    return latest.select(*df.columns, *extra).dropDuplicates([key])
+    return best.select(key, "_row.*", *extra).select(*df.columns, *extra)
