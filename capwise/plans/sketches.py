@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capwise.operators.rollup import no_nan
-from capwise.plans.stats import play_latest_version
+from capwise.plans.stats import latest_plays
 from capwise.sources.tables import Tables
 
 # Relative standard deviation of the distinct-count sketch.
@@ -42,4 +42,4 @@ def approx_epa_quantiles(plays: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
 
 
 def approx_epa_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_epa_quantiles(play_latest_version(Tables(spark, root).play_events()))
+    return approx_epa_quantiles(latest_plays(spark, root, ["season", "play_type", "epa"]))

@@ -157,12 +157,19 @@ def season_over_season_change_job(spark: SparkSession, root: str) -> DataFrame:
     return prev.withColumn("delta", F.col("epa_per_play") - F.col("prev_epa_per_play"))
 
 
-def _latest_plays(spark: SparkSession, root: str) -> DataFrame:
-    return play_latest_version(Tables(spark, root).play_events())
+def latest_plays(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Latest version of each play, carrying only ``columns``.
+
+    Projecting before the dedupe keeps unused columns (the long play text)
+    out of the shuffle; the aggregate cannot prune them afterwards.
+    """
+    plays = Tables(spark, root).play_events().select("play_id", "ingested_at", *columns)
+    return latest_version(plays, "play_id", "ingested_at")
 
 
 def team_season_offense_job(spark: SparkSession, root: str) -> DataFrame:
-    plays = _latest_plays(spark, root).where(F.col("play_type").isin("pass", "run"))
+    plays = latest_plays(spark, root, ["season", "posteam", "play_type", "epa", "yards_gained"]) \
+        .where(F.col("play_type").isin("pass", "run"))
     epa = no_nan("epa")
     return plays.groupBy("season", "posteam").agg(
         F.count_if(F.col("play_type") == "pass").alias("pass_plays"),
@@ -174,7 +181,7 @@ def team_season_offense_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def epa_by_down_and_type_job(spark: SparkSession, root: str) -> DataFrame:
-    plays = _latest_plays(spark, root)
+    plays = latest_plays(spark, root, ["season", "down", "play_type", "epa", "yards_gained"])
     epa = no_nan("epa")
     return plays.groupBy("season", "down", "play_type").agg(
         F.count(F.lit(1)).alias("plays"),
@@ -185,7 +192,8 @@ def epa_by_down_and_type_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_team_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    plays = _latest_plays(spark, root)
+    plays = latest_plays(spark, root, ["game_id", "posteam", "season", "week", "game_date", "play_type",
+                                       "yards_gained", "epa"])
     scrimmage = F.col("play_type").isin("pass", "run")
     return plays.groupBy("game_id", "posteam").agg(
         F.min("season").alias("season"), F.min("week").alias("week"),
@@ -203,7 +211,7 @@ def rolling_passer_form_job(spark: SparkSession, root: str, weeks: int = 4) -> D
     Weekly sums first (one row per passer-week), then a range window over the
     week number, so the window never spans raw plays.
     """
-    passes = _latest_plays(spark, root).where(
+    passes = latest_plays(spark, root, ["passer_player_id", "season", "week", "play_type", "epa"]).where(
         (F.col("play_type") == "pass") & F.col("passer_player_id").isNotNull())
     epa = no_nan("epa")
     weekly = passes.groupBy("passer_player_id", "season", "week").agg(
