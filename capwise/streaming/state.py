@@ -67,9 +67,14 @@ class PartitionedState:
     parts under ``<path>/commits/v=<n>``.  A part reads from the newest
     committed batch that touched it; a touched part with no rows is empty.
     Untouched parts are never copied, so a batch costs the size of the parts
-    it delivers to, not the size of the whole state.
+    it delivers to, not the size of the whole state.  Every
+    ``MANIFEST_EVERY`` batches the part-to-batch map is written as a manifest,
+    so finding the current parts reads one manifest and the commit lists after
+    it rather than every commit list ever written.
     """
 
+    MANIFEST_EVERY = 16
+
     def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType], part: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -90,7 +95,12 @@ class PartitionedState:
         batches = self.committed_batches()
         if not batches:
             return {}
-        paths = [f"{self._commits_path()}/v={b}" for b in batches]
+        manifests = [m for m in CommittedState(self.spark, f"{self.path}/manifest", {})
+                     .versions_with_marker("_SUCCESS") if m <= batches[-1]]
+        base = manifests[-1] if manifests else -1
+        paths = [f"{self._commits_path()}/v={b}" for b in batches if b > base]
+        if manifests:
+            paths.append(f"{self.path}/manifest/v={base}")
         touched = self.spark.read.schema("part int, batch int").parquet(*paths)
         if parts is not None:
             touched = touched.where(F.col("part").isin(parts))
@@ -120,3 +130,7 @@ class PartitionedState:
              .parquet(f"{self.path}/{name}/v={batch_id}"))
         marker = self.spark.createDataFrame([(p, batch_id) for p in parts], "part int, batch int")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self._commits_path()}/v={batch_id}")
+        if (batch_id + 1) % self.MANIFEST_EVERY == 0:
+            current = self.part_versions()
+            manifest = self.spark.createDataFrame(sorted(current.items()), "part int, batch int")
+            manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={batch_id}")

@@ -65,3 +65,24 @@ def test_feed_streams_restart_without_duplicates(spark, data_dir, scratch):
     assert sig.count() == sig.select("player_name", "position", "old_team", "new_team", "signed_date").distinct().count()
     latest = incremental_signing_upsert(spark, inbox, os.path.join(scratch, "latest"))
     assert latest.count() == latest.select("join_key").distinct().count()
+
+
+def test_manifests_give_the_same_state(spark, data_dir, scratch, monkeypatch):
+    from capwise.streaming.state import PartitionedState
+    monkeypatch.setattr(PartitionedState, "MANIFEST_EVERY", 2)
+    plays = spark.read.parquet(os.path.join(data_dir, "sf0.001", "play_events.parquet"))
+    parts = _split(spark, plays, os.path.join(scratch, "src"), 5, F.xxhash64("play_id", "ingested_at"))
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+    _feed_into(parts, inbox, 5)
+    got = run_play_stream(spark, inbox, work, "team_week", max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(work, "state", "manifest"))
+    from capwise.streaming.plays import on_time
+    from capwise.operators.dedup import latest_version
+    latest = latest_version(on_time(plays), "play_id", "ingested_at")
+    exp = latest.groupBy("season", "week", "posteam").agg(
+        F.count(F.lit(1)).alias("plays"), F.count("epa").alias("epa_plays"),
+        F.coalesce(F.sum("epa"), F.lit(0.0)).alias("epa_total"))
+    g, e = _rows(got), _rows(exp.select(*got.columns))
+    assert len(g) == len(e)
+    for a, b in zip(g, e):
+        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-9
