@@ -1,9 +1,8 @@
 """Graph operators on vertex and edge DataFrames.
 
-``connected_components`` propagates the smallest vertex id along edges until
-nothing changes; each round writes the labels to the shared checkpoint
-folder, so the lineage stays one round deep and a lost executor recomputes one
-round only.
+``connected_components`` contracts the graph to stars around each component's
+smallest id; each round writes its edges to the shared checkpoint folder, so
+the lineage stays one round deep and a lost executor recomputes one round only.
 
 ``pagerank`` computes the stationary vector of the damped random walk with
 equi-joins only (see ``_walk_matrix``).
@@ -16,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capwise.session import materialize
+from capwise.session import Scratch, materialize
 
 # Largest node count for which the walk matrix is squared (its entries grow to
 # the square of the node count).
@@ -25,25 +24,48 @@ DENSE_NODE_LIMIT = 300
 HUB = "\u0000hub"
 
 
+def _towards_smaller(edges: DataFrame) -> DataFrame:
+    """Distinct (v, u) with u < v; loops and nulls go."""
+    return (edges.select(F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u"))
+            .where(F.col("v") != F.col("u")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id next to the node."""
+    both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+    least = both.groupBy("v").agg(F.min("u").alias("m")).select(F.col("v").alias("node"), F.least("v", "m").alias("m"))
+    return edges.join(least, edges["u"] == least["node"]).select("v", F.col("m").alias("u"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("v").agg(F.min("u").alias("m")).withColumnRenamed("v", "node")
+    moved = edges.join(least, edges["v"] == least["node"]).select(F.col("u").alias("v"), F.col("m").alias("u"))
+    return moved.unionByName(least.select(F.col("node").alias("v"), F.col("m").alias("u")))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable from ``id``.
 
-    ``vertices``: (id); ``edges``: (src, dst), read as undirected.
+    ``vertices``: (id); ``edges``: (src, dst), read as undirected.  Large-star
+    and small-star steps alternate until every component is a star around its
+    smallest id.  A chain of n links takes about log n rounds, and no step
+    gathers the neighbours of a node: minima combine before the shuffle, and
+    the joins let Spark split a node with very many links.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = materialize(both, "cc-edges")
-    labels = materialize(vertices.select("id", F.col("id").alias("component")).distinct(), "cc-labels")
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "components")
+    stars = scratch.save(_towards_smaller(edges.select(F.col("src").alias("v"), F.col("dst").alias("u"))))
+    seen = None
     while True:
-        msgs = both.join(labels, both["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("component"))
-        new = materialize(labels.unionByName(msgs).groupBy("id")
-                          .agg(F.min("component").alias("component")), "cc-labels")
-        changed = (new.join(labels.withColumnRenamed("component", "old"), "id")
-                   .where(F.col("component") < F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+        if state == seen or state[0] == 0:
+            break
+        seen = state
+        stars = scratch.save(_towards_smaller(_small_star(_towards_smaller(_large_star(stars)))))
+        scratch.drop_all_but(1)
+    return (vertices.select("id").distinct().join(stars, F.col("id") == F.col("v"), "left")
+            .select("id", F.coalesce("u", "id").alias("component")))
 
 
 def _node_index(edges: DataFrame) -> DataFrame:

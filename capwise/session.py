@@ -72,6 +72,35 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job, each readable until the job drops it.
+
+    Every ``save`` writes one folder under the shared checkpoint root.
+    ``drop_all_but`` removes the folders that this object wrote and that no
+    frame in use reads any more, so a long iteration holds two tables at most.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = run_folder(spark, purpose)
+        self._made: list[str] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back; this cuts its lineage."""
+        path = os.path.join(self._folder, f"{uuid.uuid4().hex[:12]}")
+        df.write.mode("errorifexists").parquet(path)
+        self._made.append(path)
+        return self._spark.read.parquet(path)
+
+    def drop_all_but(self, newest: int) -> None:
+        """Delete all tables this object saved except the ``newest`` ones."""
+        cut = len(self._made) - newest
+        old, self._made = self._made[:max(cut, 0)], self._made[max(cut, 0):]
+        for path in old:
+            at = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            at.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def materialize_counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """``materialize`` that also returns the row count, observed during the write."""
     from pyspark.sql import Observation

@@ -34,3 +34,11 @@ def test_pagerank_matches_power_iteration(spark):
     for k in exp:
         assert abs(got[k] - exp[k]) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-12
+
+
+def test_a_long_chain_and_repeated_links_form_one_component(spark):
+    order = list(np.random.default_rng(5).permutation(200))
+    edges = [(int(a), int(b)) for a, b in zip(order, order[1:])] * 2 + [(7, 7)]
+    verts = spark.createDataFrame([(i,) for i in range(203)], "id long")
+    comp = {r.id: r.component for r in connected_components(verts, spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert comp == {i: 0 if i < 200 else i for i in range(203)}
