@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,7 @@ from capwise.session import Scratch
 AUTOMATON_BYTES = 20_000_000
 #: Bytes of words: 0-9, a-z and all beyond ASCII; A-Z become lower case, the rest blanks.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-SCANNED = ("doc_id long, text string, n_words long, items array<string>, "
-           "hits array<struct<first:long,last:long,start:long,stop:long>>")
+HITS = "array<struct<first:long,last:long,start:long,stop:long>>"
 
 
 def windows(items: list[tuple[str, str]], size: int) -> dict[bytes, list[str]]:
@@ -55,7 +55,8 @@ def _scan(patterns: dict[bytes, list[str]]):
             automaton.make_automaton()
         for batch in batches:
             counts, found, hits = [], [], []
-            for text, old_items, old in zip(batch.column(1).cast(pa.binary()), batch.column(3), batch.column(4)):
+            texts = pc.struct_field(batch.column(0), "text").cast(pa.binary())
+            for text, old_items, old in zip(texts, batch.column(2), batch.column(3)):
                 text = text.as_py() or b""
                 words = text.translate(WORD_BYTES).split()
                 line = f" {b' '.join(words).decode('latin-1')} "
@@ -74,13 +75,13 @@ def _scan(patterns: dict[bytes, list[str]]):
                 found.append(sorted(items.union(old_items.as_py())))
                 hits.append(old.as_py() + (places(text, spans) if spans else []))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(found, pa.list_(pa.string())),
-                 pa.array(hits, batch.schema.field(4).type)], batch.schema.names)
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(found, pa.list_(pa.string())),
+                 pa.array(hits, batch.schema.field(3).type)], batch.schema.names)
     return run
 
 
 def scan(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
-    """(doc_id, text, n_words, items, hits), one row for each row of ``docs``.
+    """(row, n_words, items, hits), one row for each row of ``docs``; ``row`` holds its columns.
 
     ``benchmark`` has ``item_id`` and ``text``.  ``items`` are the ids, as text,
     of items with a window in the document.  ``hits`` are the stretches covered
@@ -91,12 +92,11 @@ def scan(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
     total = items.agg(F.sum(F.octet_length("text") * size)).first()[0] or 0
     blocks = max(1, math.ceil(total / AUTOMATON_BYTES))
     scratch = Scratch(docs.sparkSession, "decontamination")
-    rows = docs.selectExpr(
-        "cast(doc_id as long) as doc_id", "text", "0L as n_words", "cast(array() as array<string>) as items",
-        "cast(array() as array<struct<first:long,last:long,start:long,stop:long>>) as hits")
+    rows = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("n_words"),
+                       F.array().cast("array<string>").alias("items"), F.array().cast(HITS).alias("hits"))
     for block in range(blocks):
         own = items.where(F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block).collect()
-        rows = (scratch.save(rows) if block else rows).mapInArrow(_scan(windows([tuple(r) for r in own], size)), SCANNED)
+        rows = (scratch.save(rows) if block else rows).mapInArrow(_scan(windows([tuple(r) for r in own], size)), rows.schema)
     return rows
 
 

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capwise.llm import decontamination, jaccard, packing, phrase_dedup, repeats, url_rules
+from capwise.llm import (
+    decontamination, host_rules, jaccard, packing, phrase_dedup, quality_model, repeats, secrets, url_rules)
 from capwise.llm.url_rules import Rule
 
 URL_RULES = [Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
@@ -49,9 +50,10 @@ def repeated_substrings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def contaminated_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
-    found = decontamination.contamination(read(spark, root, "documents"), read(spark, root, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated")
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return decontamination.contamination(docs, read(spark, root, "benchmark")).select(
+        "row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), "contaminated")
 
 
 def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +64,27 @@ def url_verdicts_job(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard.near_duplicates(read(spark, root, "documents"), words=3, percent=90)
+
+
+def host_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass the quality rules and come from a host that does."""
+    return host_rules.judge(read(spark, root, "documents")).select(
+        "row.doc_id", "measured.n_words", "measured.word_chars", "measured.n_symbols", "measured.n_dup_lines",
+        "measured.n_repeat_words", "base_failed", "kept")
+
+
+def secret_spans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    kinds = {f"n_{k}": F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long") for k in secrets.KINDS}
+    return secrets.find(read(spark, root, "documents").select("doc_id", "text")).select(
+        "row.doc_id", *(c.alias(n) for n, c in kinds.items()), F.sha2(secrets.listed("base"), 256).alias("base_sha256"),
+        secrets.listed("spans").alias("spans"))
+
+
+def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for each document; a fifth of the ids is held out of the training."""
+    held_out = lambda id: F.pmod(F.crc32(F.col(id).cast("string")), F.lit(5)) == 0
+    docs = read(spark, root, "documents")
+    machine = quality_model.fit(docs, read(spark, root, "labels").where(~held_out("doc_id")))
+    return quality_model.score(docs, machine).select(
+        "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))

@@ -43,7 +43,7 @@ def test_equals_a_plain_search(spark, monkeypatch, limit):
     docs += [(60, None), (61, ""), (62, "...")]
     frame = spark.createDataFrame([(d, t, 5) for d, t in docs], "doc_id long, text string, hits int")
     got = D.contamination(frame, spark.createDataFrame(items, "item_id long, text string"), 5).collect()
-    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in got) == plain(docs, items, 5)
+    assert sorted((r.row.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in got) == plain(docs, items, 5)
 
 
 def test_hits_point_into_the_original_text(spark):
