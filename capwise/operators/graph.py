@@ -62,8 +62,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             break
         seen = state
-        stars = scratch.save(_towards_smaller(_small_star(_towards_smaller(_large_star(stars)))))
-        scratch.drop_all_but(1)
+        before, stars = stars, scratch.save(_towards_smaller(_small_star(_towards_smaller(_large_star(stars)))))
+        scratch.drop(before)
     return (vertices.select("id").distinct().join(stars, F.col("id") == F.col("v"), "left")
             .select("id", F.coalesce("u", "id").alias("component")))
 

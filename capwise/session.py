@@ -60,6 +60,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "capwise", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def _write(df: DataFrame, path: str) -> None:
+    """Write a new table; the shuffle files that led to it go at once, as nothing reads them again."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        conf.set(key, before)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as parquet under the shared checkpoint root and read it back.
 
@@ -68,37 +79,36 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    _write(df, path)
     return spark.read.parquet(path)
 
 
 class Scratch:
     """Intermediate tables of one job, each readable until the job drops it.
 
-    Every ``save`` writes one folder under the shared checkpoint root.
-    ``drop_all_but`` removes the folders that this object wrote and that no
-    frame in use reads any more, so a long iteration holds two tables at most.
+    Every ``save`` writes one folder under the shared checkpoint root, and
+    ``drop`` removes the folder again once no frame in use reads it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = run_folder(spark, purpose)
-        self._made: list[str] = []
+        self._made: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and read it back; this cuts its lineage."""
-        path = os.path.join(self._folder, f"{uuid.uuid4().hex[:12]}")
-        df.write.mode("errorifexists").parquet(path)
-        self._made.append(path)
-        return self._spark.read.parquet(path)
-
-    def drop_all_but(self, newest: int) -> None:
-        """Delete all tables this object saved except the ``newest`` ones."""
-        cut = len(self._made) - newest
-        old, self._made = self._made[:max(cut, 0)], self._made[max(cut, 0):]
-        for path in old:
+        path = os.path.join(self._folder, uuid.uuid4().hex[:12])
+        _write(df, path)
+        saved = self._spark.read.parquet(path)
+        self._made.append((saved, path))
+        return saved
+
+    def drop(self, *frames: DataFrame) -> None:
+        """Delete the tables behind these frames, as ``save`` returned them; others are left alone."""
+        for frame, path in [m for m in self._made if any(m[0] is f for f in frames)]:
             at = self._spark._jvm.org.apache.hadoop.fs.Path(path)
             at.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(at, True)
+            self._made = [m for m in self._made if m[0] is not frame]
 
 
 def materialize_counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
