@@ -26,6 +26,8 @@ RULES = {
 HOST_LIMIT = 0.5
 #: Bounds of the prior's weight, in documents.
 PRIOR_WEIGHT = (2.0, 1000.0)
+#: With more hosts than this, their verdicts are shuffled to the documents instead of broadcast.
+BROADCAST_HOSTS = 100_000
 
 
 def _covered(starts: Column) -> Column:
@@ -88,9 +90,14 @@ def judge(docs: DataFrame, host: str = "source", carry: list[str] = ["doc_id"])
     rows = measure(frame).select(
         F.struct(*(F.col("row")[c].alias(c) for c in carry)).alias("row"), "measured",
         F.coalesce(F.col("row")[host].cast("string"), F.lit("")).alias("host"))
-    rows = Scratch(docs.sparkSession, "host-rules").save(rows)
+    scratch = Scratch(docs.sparkSession, "host-rules")
+    rows = scratch.save(rows)
     flat = rows.select("host", "measured.*")
     counts = flat.groupBy("host").agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.expr(rule)).alias(r) for r, rule in RULES.items()))
+    counts = scratch.save(counts)
+    rates = host_rates(counts)
+    if counts.count() <= BROADCAST_HOSTS:
+        rates = F.broadcast(rates)
     failed = F.expr(" or ".join(f"({RULES[r].replace('n_', 'measured.n_')})" for r in ("short", "repetitive")))
-    return (rows.join(host_rates(counts), "host").withColumn("base_failed", failed)
+    return (rows.join(rates, "host").withColumn("base_failed", failed)
             .select("row", "measured", "rates", "base_failed", (~F.col("base_failed") & ~F.col("rejected")).alias("kept")))

@@ -1,11 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Documents of a size band share one parity sketch layout: each distinct shingle
-flips one bit of a word chosen by its hash.  The sketches of two documents
-differ in at most as many bits as their sets differ in shingles, so with more
-words than the largest difference a linked pair can have, at least one word is
-equal.  Documents are joined on these words, every document with the first of
-its key, never pair by pair; the families so found are then verified exactly.
+Documents of a size band share one parity sketch layout: the hash of each
+distinct shingle is XORed into one word of the sketch.  Two sketches differ in at
+most as many words as their sets differ in shingles, so with more words than the
+largest difference that a linked pair can have, some word is equal.  Documents
+are joined on these words, every document with the first of its key, never pair
+by pair; the families so found are then verified exactly.
 
 Skew: equal keys of one task are linked there and sent once.  A family too large
 for one task is split into blocks, and each two blocks are verified in a task of
@@ -65,24 +65,37 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
 
 
 def sketch_keys(own: np.ndarray, found: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, key): the words of each text's parity sketches in its own and the next band."""
+    """(text number, key): the telling words of each text's sketches in its own and the next band.
+
+    A linked set differs from one of s members in d = s (100 - percent) / percent
+    shingles at most, so all but d words of the sketches are equal.  Words made
+    of fewest shingles tell least: a text leaves out those of under c shingles,
+    with the highest c that leaves out fewer than the equal words.  An equal word
+    that passes the higher c of two texts is then a key of both.
+    """
     lows = size_bands(int(sizes.max(initial=0)), percent)
     band = np.searchsorted(lows, sizes, side="right") - 1
+    differ = sizes * (100 - percent) // percent
     numbers, keys = [], []
     for shift in (0, 1):
         layout = band + shift
-        # sets of at most s members that link differ in 2 s (100 - percent) / (100 + percent) at most
-        words = 2 * (lows[np.minimum(layout + 1, len(lows) - 1)] - 1) * (100 - percent) // (100 + percent) + 1
-        words = np.where(sizes > 0, words, 0)
+        most = (lows[np.minimum(layout + 1, len(lows) - 1)] - 1) * (100 - percent) // percent
+        words = np.where(sizes > 0, 5 * most // 4 + 2, 0)
         first = np.cumsum(words) - words
-        sketch = np.zeros(int(words.sum()), np.uint64)
         bits = C.mix(found + np.uint64(1))
-        place = (bits >> np.uint64(6)) % words[own].astype(np.uint64)
-        np.bitwise_xor.at(sketch, first[own] + place.astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+        place = first[own] + (bits % np.maximum(words, 1)[own].astype(np.uint64)).astype(np.int64)
+        sketch = np.zeros(int(words.sum()), np.uint64)
+        np.bitwise_xor.at(sketch, place, found)
+        filled = np.bincount(place, minlength=len(sketch))
         number = np.repeat(np.arange(len(sizes)), words)
+        least = np.zeros(len(sizes), np.int64)
+        for c in range(1, 9):
+            left_out = np.bincount(number[filled < c], minlength=len(sizes))
+            least[left_out < words - differ] = c
         part = np.arange(len(sketch)) - first[number]
-        keys.append(C.mix(C.mix(sketch + np.uint64(1)) + (layout[number] * 2 ** 32 + part).astype(np.uint64)))
-        numbers.append(number)
+        use = filled >= least[number]
+        keys.append(C.mix(C.mix(sketch + np.uint64(1)) + (layout[number] * 2 ** 32 + part).astype(np.uint64))[use])
+        numbers.append(number[use])
     return np.concatenate(numbers), np.concatenate(keys)
 
 
@@ -187,11 +200,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     alike = (keyed.select(F.col("doc_id").alias("src"), first.alias("dst")).where("src != dst")
              .unionByName(sketches.select(F.col("doc_id").alias("src"), F.explode("links").alias("dst"))).distinct())
     alike = scratch.save(alike)
+    known = scratch.save(sketches.select("doc_id", "n_shingles", "copies"))
+    scratch.drop(sketches)
     families = scratch.save(connected_components(
         alike.select(F.col("src").alias("id")).unionByName(alike.select("dst").withColumnRenamed("dst", "id")), alike)
         .withColumnRenamed("component", "family"))
 
-    sizes = sketches.groupBy("doc_id").agg(F.sum("n_shingles").alias("n"))
+    scratch.drop(alike)
+    sizes = known.groupBy("doc_id").agg(F.sum("n_shingles").alias("n"))
     blocks = (families.join(sizes, families["id"] == sizes["doc_id"]).groupBy("family")
               .agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")))
     member = (families.join(blocks, "family")
@@ -203,7 +219,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "doc_id"))
     links = texts.mapInArrow(_verify(words, percent), "src long, dst long")
     found = connected_components(families.select("id"), links)
-    every_row = sketches.select("doc_id", "n_shingles", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-    return (every_row.join(found, sketches["doc_id"] == found["id"], "left")
+    every_row = known.select("doc_id", "n_shingles", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+    return (every_row.join(found, F.col("doc_id") == F.col("id"), "left")
             .select(F.nullif("doc_id", F.lit(C.NULL_ID)).alias("doc_id"), "n_shingles",
                     F.nullif(F.coalesce("component", "doc_id"), F.lit(C.NULL_ID)).alias("component_id")))

@@ -59,11 +59,13 @@ def test_null_ids_repeated_rows_and_no_rows(spark):
 
 def test_linked_sets_share_a_sketch_word():
     rng = np.random.default_rng(3)
-    for size in (5, 9, 10, 19, 57, 300, 2000):
-        for _ in range(20):
-            base = rng.integers(1, 2 ** 63, size, np.uint64)
-            gone = rng.integers(0, size // 10 + 1)
-            rest = base[gone:]
-            own = np.repeat([0, 1], [size, len(rest)])
-            number, key = jaccard.sketch_keys(own, np.concatenate((base, rest)), np.array([size, len(rest)]), 90)
-            assert set(key[number == 0]) & set(key[number == 1])
+    for percent in (60, 80, 90):
+        for size in (1, 4, 5, 9, 10, 19, 57, 300, 2000):
+            for _ in range(40):
+                base = rng.integers(1, 2 ** 63, size, np.uint64)
+                gone = rng.integers(0, size * (100 - percent) // 100 + 1)
+                more = rng.integers(0, int((size - gone) * 100 / percent + 1e-9) - size + 1)
+                rest = np.concatenate((base[gone:], rng.integers(1, 2 ** 63, more, np.uint64)))
+                own = np.repeat([0, 1], [size, len(rest)])
+                number, key = jaccard.sketch_keys(own, np.concatenate((base, rest)), np.array([size, len(rest)]), percent)
+                assert set(key[number == 0]) & set(key[number == 1])
