@@ -75,9 +75,9 @@ def host_quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def secret_spans_job(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds passwords, keys and other secrets."""
-    kinds = {f"n_{k}": F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long") for k in secrets.KINDS}
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return secrets.find(read(spark, root, "documents").select("doc_id", "text")).select(
-        "row.doc_id", *(c.alias(n) for n, c in kinds.items()), F.sha2(secrets.listed("base"), 256).alias("base_sha256"),
+        "row.doc_id", *(count(kind).alias(f"n_{kind}") for kind in secrets.KINDS), F.sha2(secrets.listed("base"), 256).alias("base_sha256"),
         secrets.listed("spans").alias("spans"))
 
 
