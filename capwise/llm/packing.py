@@ -10,6 +10,7 @@ shuffled.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,35 @@ class WordIds:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._known: dict[bytes, bytes] = {}
+        self._letters, self._stops = self._plain_parts()
+
+    def _plain_parts(self) -> tuple[dict[int, str], dict[str, bytes]]:
+        """Letters as the model reads them and ids of stops, if a run of letters is one piece and a stop another."""
+        parts = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
+        split = lambda text: [t for t, _ in parts[0].pre_tokenize_str(parts[1].normalize_str(text))]
+        letters = [c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº"]
+        if None in parts or any(len(split(c)) != 1 for c in letters):
+            return {}, {}
+        read = {ord(c): split(c)[0] for c in letters}
+        run = "".join(letters)
+        if split(run + ",") != [run.translate(read), *split(",")]:
+            return {}, {}
+        ids = lambda text: np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return read, {c: ids(c) for c in ("", ".", ",")}
+
+    def _plain(self, words: list[bytes]) -> list[bytes]:
+        """Learn words of plain letters from the model itself; the others are returned."""
+        rest, tokenize, pack = [], self._tokenizer.model.tokenize, struct.pack
+        for word in words:
+            text = word.decode()
+            stop = text[-1] if text[-1] in ".," else ""
+            run = text[:-1] if stop else text
+            if not run or not set(map(ord, run)) <= self._letters.keys():
+                rest.append(word)
+                continue
+            ids = [t.id for t in tokenize(run.translate(self._letters))]
+            self._known[word] = pack(f"<{len(ids)}I", *ids) + self._stops[stop]
+        return rest
 
     def _learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
@@ -52,7 +82,7 @@ class WordIds:
         if len(self._known) > KNOWN_WORDS:
             self._known = {}
         split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self._known))
+        new = self._plain(list(set().union(*split).difference(self._known)))
         for i in range(0, len(new), 20_000):
             self._learn(new[i:i + 20_000])
         return [b"".join(map(self._known.__getitem__, words)) for words in split]

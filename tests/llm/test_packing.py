@@ -10,7 +10,7 @@ from capwise.llm import packing
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts with odd characters and strings that look like special tokens.
 TEXTS = ["", None, "Don't stop; it's 1234 <|endoftext|> ΟΔΟΣ ΟΔΟΣ. İx", "a\u0301 e\u00a0f\x1cg\x85h \u2003 日本語 ß\u0300 \u0301x 'RE 're",
-         "word " * 5000, "née " * 1300, "\n\t ", "one two three " * 170]
+         "word " * 5000, "née " * 1300, "Éa, ÀÿØ. ªb µ º. a., ß×ü÷ .a , . a\u0301, ñ\u0303.", "\n\t ", "one two three " * 170]
 
 
 def test_word_by_word_ids_equal_the_tokenizer(monkeypatch):
