@@ -58,3 +58,8 @@ def first_column_by_pattern(df: DataFrame, pattern: str, ndigits: int = 2) -> Co
 def month_of(date_col: Column, to: str = "smallint") -> Column:
     """Month of a date or ISO date string; null if missing or unparseable."""
     return F.month(F.try_to_timestamp(date_col.cast("string"))).cast(to)
+
+
+def utc_midnight_micros(day: str) -> Column:
+    """Microseconds since 1970 at which a date begins in UTC, whatever the session's time zone."""
+    return F.unix_date(day).cast("long") * 86_400_000_000

@@ -10,18 +10,15 @@ equi-joins only (see ``_walk_matrix``).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capwise.session import Scratch, materialize
 
-# Largest node count for which the walk matrix is squared (its entries grow to
-# the square of the node count).
-DENSE_NODE_LIMIT = 300
 # Id of the hub node that carries the uniform jumps; no real node has it.
 HUB = "\u0000hub"
+# Steps of the walk between two written vectors.
+STEPS_A_ROUND = 6
 
 
 def _towards_smaller(edges: DataFrame) -> DataFrame:
@@ -106,9 +103,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     ``edges``: (src, dst, weight).  Each node's out-weight is split in
     proportion to the weights; a node without out-edges spreads uniformly;
-    the teleport is uniform over the nodes on any edge.  A graph with at most
-    ``DENSE_NODE_LIMIT`` nodes squares its walk matrix (ten squarings are
-    1024 steps); a larger one runs sparse steps, writing the vector every ten.
+    the teleport is uniform over the nodes on any edge.  The walk goes on until
+    a round of steps changes the scores by less than ``tolerance`` in all.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
     edges = materialize(edges, "pagerank-edges")
@@ -117,20 +113,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     walk = materialize(_walk_matrix(edges, nodes, n, damping), "pagerank-walk")
-    if n <= DENSE_NODE_LIMIT:
-        power = walk
-        for _ in range(10):
-            power = materialize(_multiply(power, power), "pagerank-power")
-        dist = power.where(F.col("src") == HUB).select(F.col("dst").alias("node"), F.col("v").alias("score"))
-    else:
-        # The hub is entered with probability at least 1 - damping per step.
-        steps = max(1, math.ceil(math.log(tolerance / 2.0) / math.log(damping)) * 2)
-        dist = walk.where(F.col("src") == HUB).select(F.col("dst").alias("node"), F.col("v").alias("score"))
-        for i in range(steps):
+    scratch = Scratch(edges.sparkSession, "pagerank-steps")
+    dist, change = walk.where(F.col("src") == HUB).select(F.col("dst").alias("node"), F.col("v").alias("score")), 1.0
+    while change > tolerance:
+        before = dist = scratch.save(dist)
+        for _ in range(STEPS_A_ROUND):
             vec = dist.select(F.col("node").alias("dst"), F.lit(HUB).alias("src"), F.col("score").alias("v"))
             dist = _multiply(walk, vec).select(F.col("dst").alias("node"), F.col("v").alias("score"))
-            if (i + 1) % 10 == 0:
-                dist = materialize(dist, "pagerank-dist")
+        dist = scratch.save(dist)
+        moved = F.abs(F.coalesce(dist["score"], F.lit(0.0)) - F.coalesce(before["score"], F.lit(0.0)))
+        change = dist.join(before, "node", "full").agg(F.sum(moved)).first()[0]
+        scratch.drop(before)
     real = dist.where(F.col("node") != HUB)
     total = real.agg(F.sum("score")).scalar()
     return real.select("node", (F.col("score") / total).alias("score"))

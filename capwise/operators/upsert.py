@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capwise.session import materialize
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -95,6 +97,7 @@ class VersionedTable:
         Nothing is deleted.  Incoming rows must be unique on the key.
         """
         rows = incoming.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        rows = materialize(rows, "incoming")  # three jobs read them
         current = self.read()
         # Rows that would change the table; an empty set means nothing to write.
         changes = rows.exceptAll(current.join(rows.select(*self.key), self.key, "left_semi"))
@@ -104,8 +107,3 @@ class VersionedTable:
         merged = current.join(rows.select(*self.key), self.key, "left_anti").unionByName(rows)
         self.write(merged)
         return sent
-
-
-def upsert_rows(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table ``target`` after upserting ``incoming`` on ``key`` (lazy)."""
-    return target.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)

@@ -9,7 +9,7 @@ from capwise.functions.names import join_key, strip_ws
 from capwise.sources.feed import (
     SIGNING_KEYS, distinct_signings, flatten_transactions, in_month, is_signing, month_calendar,
     signing_rows)
-from capwise.sources.financials import financials_scan
+from capwise.sources.financials import financials_scan, read_financials_csv
 from capwise.session import run_folder
 from capwise.sources.tables import Tables
 
@@ -44,9 +44,12 @@ def monthly_contracts(pages: DataFrame, terms: DataFrame, year: int, month: int,
     return out if keep_order else out.select(*CONTRACT_COLUMNS)
 
 
-def monthly_contracts_job(spark: SparkSession, root: str, year: int = 2026, month: int = 3) -> DataFrame:
+def monthly_contracts_job(spark: SparkSession, root: str, year: int = 2026, month: int = 3,
+                          financials_csv: str | None = None) -> DataFrame:
+    """The month's contracts, with money from the financials table or from a CSV file."""
     t = Tables(spark, root)
-    return monthly_contracts(t.feed_documents(), t.contract_terms(), year, month)
+    terms = read_financials_csv(spark, financials_csv) if financials_csv else t.contract_terms()
+    return monthly_contracts(t.feed_documents(), terms, year, month)
 
 
 def contracts_head_job(spark: SparkSession, root: str, year: int = 2026, month: int = 3,
@@ -164,7 +167,7 @@ def feed_month_coverage_job(spark: SparkSession, root: str, year: int = 2026, mo
 
 
 # Reasons a financials line cannot price a contract, with their tests.
-def contract_terms_validation(terms: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def contract_terms_validation(terms: DataFrame, tolerance: float = 0.01, keep_line: bool = False) -> DataFrame:
     """(entry_id, reason) for every financials line and rule it fails."""
     name_blank = F.col("player_name").isNull() | (strip_ws(F.col("player_name")) == "")
     years, total, aav = F.col("contract_years"), F.col("total_value_m"), F.col("aav_m")
@@ -178,42 +181,39 @@ def contract_terms_validation(terms: DataFrame, tolerance: float = 0.01) -> Data
         ("total_mismatch", F.abs(total - years * aav) > F.lit(tolerance)),
     ]
     checks = F.array(*[F.when(F.coalesce(test, F.lit(False)), F.lit(name)) for name, test in rules])
-    return terms.select("entry_id", F.explode(F.array_compact(checks)).alias("reason"))
+    return terms.select("*" if keep_line else "entry_id", F.explode(F.array_compact(checks)).alias("reason"))
 
 
 def contract_terms_validation_job(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Write failing financials lines to a quarantine table and return them.
+    """Write failing financials lines whole to a quarantine table; return their ids and reasons.
 
     Without ``quarantine`` the table goes to a new folder under the shared
     checkpoint root.
     """
-    bad = contract_terms_validation(Tables(spark, root).contract_terms())
+    bad = contract_terms_validation(Tables(spark, root).contract_terms(), keep_line=True)
     quarantine = quarantine or run_folder(spark, "financials-quarantine")
     bad.write.mode("errorifexists").parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    return spark.read.parquet(quarantine).select("entry_id", "reason")
 
 
-def position_market_rates(pages: DataFrame, terms: DataFrame, first_year: int, last_year: int,
-                          month: int = 3) -> DataFrame:
+def position_market_rates(pages: DataFrame, terms: DataFrame, month: int = 3) -> DataFrame:
     """AAV market per signing year and feed position over one month each year.
 
-    Quartiles come from a mergeable quantile sketch over the priced signings
-    (AAV above zero), so no group's values are gathered in one task.
+    Each signing counts once; a name on several financials lines has the mean
+    of their AAVs.  Quartiles come from a mergeable quantile sketch over the
+    priced signings (AAV above zero), so no group's values are gathered in one task.
     """
-    window = (F.month("feed_date") == month) & F.year("feed_date").between(first_year, last_year)
-    rows = contracts_with_order(pages.where(window), terms).withColumn("year", F.year("signed_date"))
-    priced = F.col("aav_m") > 0
-    aav = F.when(priced, F.col("aav_m"))
-    q = F.percentile_approx(aav, [0.25, 0.5, 0.75], 10_000)
-    agg = rows.groupBy("year", "position").agg(
-        F.count(F.lit(1)).alias("signings"), F.count_if(priced).alias("priced"),
-        F.avg(aav).alias("mean_aav"), q.alias("q"))
+    signings = distinct_signings(flatten_transactions(pages.where(F.month("feed_date") == month)))
+    money = financials_scan(terms).where("aav_m > 0").groupBy("join_key").agg(F.avg("aav_m").alias("aav"))
+    rows = signings.join(money, join_key(signings["player_name"]) == money["join_key"], "left")
+    agg = rows.groupBy(F.year("signed_date").alias("year"), "position").agg(
+        F.count(F.lit(1)).alias("signings"), F.count("aav").alias("priced"), F.avg("aav").alias("mean_aav"),
+        F.percentile_approx("aav", [0.25, 0.5, 0.75], 10_000).alias("q"))
     return agg.select(F.col("year").cast("int"), "position", "signings", "priced", "mean_aav",
                       F.col("q")[0].alias("aav_p25"), F.col("q")[1].alias("aav_p50"),
                       F.col("q")[2].alias("aav_p75"))
 
 
-def position_market_rates_job(spark: SparkSession, root: str, first_year: int = 2018,
-                              last_year: int = 2026, month: int = 3) -> DataFrame:
+def position_market_rates_job(spark: SparkSession, root: str, month: int = 3) -> DataFrame:
     t = Tables(spark, root)
-    return position_market_rates(t.feed_documents(), t.contract_terms(), first_year, last_year, month)
+    return position_market_rates(t.feed_documents(), t.contract_terms(), month)

@@ -157,12 +157,14 @@ def verified(linked: DataFrame, seen_left: Observation) -> DataFrame:
 
 def linked_contracts(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                      month: int = 3, threshold: int = DEFAULT_THRESHOLD, verify: bool = True,
-                     keep_order: bool = False) -> DataFrame:
+                     keep_order: bool = False, stats: DataFrame | None = None) -> DataFrame:
+    """``stats`` are the season's stats if the caller has written them already."""
     t = Tables(spark, root)
     contracts = monthly_contracts(t.feed_documents(), t.contract_terms(), year, month, keep_order=True)
     # The season stats feed the dictionary, the collapsed rows and both
     # sides of the similarity join: write them once.
-    stats = materialize(player_season_stats(t.player_weeks(), t.play_events(), season), "season-stats")
+    if stats is None:
+        stats = materialize(player_season_stats(t.player_weeks(), t.play_events(), season), "season-stats")
     seen_left = Observation(f"contract-rows-{uuid.uuid4().hex[:8]}") if verify else None
     linked = link_contracts(contracts, stats, threshold, count_left=seen_left)
     if verify:

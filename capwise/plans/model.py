@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from capwise.plans.linking import DEFAULT_THRESHOLD
 from capwise.plans.valuation import march_history
 from capwise.session import materialize
+from capwise.sources.tables import Tables
 
 NUMERIC_FEATURES = ("epa_per_play", "success_rate", "log_plays", "fantasy_per_game", "contract_years")
 # A signing is flagged when paid below or above these multiples of its fair AAV.
@@ -25,15 +26,22 @@ BARGAIN_RATIO = 0.67
 PREMIUM_RATIO = 1.5
 
 
+def with_games(valued: DataFrame, weeks: DataFrame) -> DataFrame:
+    """``valued`` with ``games``, the weeks of its season in which the player has stats."""
+    games = weeks.groupBy(F.col("player_id").alias("_id"), F.col("season").alias("_season")).agg(F.count_distinct("week").alias("games"))
+    same = (F.col("player_id") == F.col("_id")) & (F.col("season").cast("int") == F.col("_season"))
+    return valued.join(games, same, "left").drop("_id", "_season")
+
+
 def model_rows(valued: DataFrame) -> DataFrame:
-    """Matched rows with money and production, as model features."""
+    """Matched rows with money, production and ``games``, as model features."""
     usable = valued.where(
         F.col("match_method").isNotNull() & (F.col("aav_m") > 0) & F.col("epa_per_play").isNotNull()
         & F.col("plays").isNotNull() & F.col("contract_years").isNotNull())
     return usable.select(
         "*",
         F.log1p("plays").alias("log_plays"),
-        F.coalesce(F.try_divide("fantasy_points_ppr", F.greatest(F.col("week"), F.lit(1.0))),
+        F.coalesce(F.try_divide("fantasy_points_ppr", "games"),
                    F.lit(0.0)).alias("fantasy_per_game"),
         F.coalesce(F.col("success_rate"), F.lit(0.0)).alias("success_rate_f"),
         F.coalesce(F.col("position_y"), F.lit("")).alias("stats_position"),
@@ -69,4 +77,5 @@ def fair_aav_model_job(spark: SparkSession, root: str, target_year: int = 2026,
                        month: int = 3, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     history = materialize(march_history(spark, root, first_year, target_year, month, threshold),
                           "march-history")
+    history = with_games(history, Tables(spark, root).player_weeks())
     return fit_and_flag(history, target_year)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from capwise.functions.conform import utc_midnight_micros
 from capwise.operators.dedup import latest_version
 from capwise.operators.rollup import (
     STATS_ORDER, no_nan, primary_role, role_efficiency, season_totals)
@@ -226,7 +227,7 @@ def rolling_passer_form_job(spark: SparkSession, root: str, weeks: int = 4) -> D
 
 def late_play_arrivals_job(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
     plays = Tables(spark, root).play_events()
-    lag_us = F.unix_micros("ingested_at") - F.unix_micros(F.to_timestamp("game_date"))
+    lag_us = F.unix_micros("ingested_at") - utc_midnight_micros("game_date")
     # A delivery is a correction when its play has an earlier delivery; the
     # first delivery per play is an aggregate joined back, not a window, so
     # a play delivered many times is never gathered in one task.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from capwise.operators.rollup import primary_role, role_efficiency, season_total
 from capwise.plans.contracts import FEED_ORDER_COLUMNS, contracts_with_order
 from capwise.plans.linking import DEFAULT_THRESHOLD, link_contracts, linked_contracts
 from capwise.plans.stats import EFFICIENCY_COLUMNS, season_fallback
+from capwise.session import run_folder
 from capwise.sources.feed import distinct_signings, flatten_transactions
 from capwise.sources.tables import Tables
 
@@ -38,16 +41,26 @@ def add_value(linked: DataFrame) -> DataFrame:
 
 
 def value_ranking(spark: SparkSession, root: str, season: int = 2025, year: int = 2026, month: int = 3,
-                  threshold: int = DEFAULT_THRESHOLD, keep_order: bool = False) -> DataFrame:
-    linked = linked_contracts(spark, root, season, year, month, threshold, keep_order=True)
+                  threshold: int = DEFAULT_THRESHOLD, keep_order: bool = False,
+                  stats: DataFrame | None = None) -> DataFrame:
+    linked = linked_contracts(spark, root, season, year, month, threshold, keep_order=True, stats=stats)
     valued = add_value(linked)
     extra = list(FEED_ORDER_COLUMNS) if keep_order else []
     return valued.select(*VALUED_COLUMNS, *extra)
 
 
 def value_ranking_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
-                      month: int = 3, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    return value_ranking(spark, root, season, year, month, threshold)
+                      month: int = 3, threshold: int = DEFAULT_THRESHOLD, review: str | None = None) -> DataFrame:
+    """The ranking; rows whose match needs a look are written to ``review``, and their number is reported.
+
+    Without ``review`` they go to a new folder under the shared checkpoint root.
+    """
+    valued = value_ranking(spark, root, season, year, month, threshold)
+    review = review or run_folder(spark, "match-review")
+    valued.where(F.col("match_score").between(*REVIEW_BAND)).write.mode("errorifexists").parquet(review)
+    if n := spark.read.parquet(review).count():
+        warnings.warn(f"{n} matches score {REVIEW_BAND[0]} to {REVIEW_BAND[1]}; see {review}")
+    return valued
 
 
 def value_order():

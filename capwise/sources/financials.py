@@ -38,8 +38,10 @@ def financials_scan(terms: DataFrame) -> DataFrame:
     """(entry_id, join_key, contract_years, total_value_m, aav_m), every line kept.
 
     Columns are bound by name and cast; a missing required column raises.
-    Lines without ``entry_id`` are numbered by file position.
+    Lines without ``entry_id`` are numbered by file position.  Scanned lines are returned as they are.
     """
+    if terms.columns == FINANCIALS.names:
+        return terms
     require_columns(terms, REQUIRED, "financials")
     entry = (F.col("entry_id").cast("bigint") if "entry_id" in terms.columns
              else F.monotonically_increasing_id())

@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capwise.sources.financials import no_financials
+
 # The project's input tables.
 PLAYER_WEEKS = "player_weeks"
 PLAY_EVENTS = "play_events"
@@ -49,6 +51,10 @@ class Tables:
         return self.read(FEED_DOCUMENTS)
 
     def contract_terms(self) -> DataFrame:
+        """The financials table; without one, no lines, so that signings have null money."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(table_path(self.root, CONTRACT_TERMS))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return no_financials(self.spark)
         return self.read(CONTRACT_TERMS)
 
     def dim_players(self) -> DataFrame:

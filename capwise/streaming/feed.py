@@ -12,11 +12,13 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capwise.functions.conform import utc_midnight_micros
 from capwise.functions.names import join_key
 from capwise.session import run_folder
 from capwise.sources.feed import FLAT_COLUMNS, PAGE, SIGNING_KEYS, flatten_transactions, signing_rows
@@ -57,17 +59,25 @@ LATEST_SIGNING = T.StructType([
 ])
 
 
+VALID_PAGE = "doc_id is not null and feed_date is not null and players is not null"
+
+
 def valid_pages(pages: DataFrame) -> DataFrame:
     """Pages that satisfy the feed schema's required fields."""
-    return pages.where(F.col("doc_id").isNotNull() & F.col("feed_date").isNotNull()
-                       & F.col("players").isNotNull())
+    return pages.where(VALID_PAGE)
 
 
 def feed_bronze_ingest(spark: SparkSession, source: str, landed: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    pages = valid_pages(read_parquet_stream(spark, source, PAGE, max_files_per_trigger))
-    flat = flatten_transactions(pages)
+    """Land every valid page; pages without an id, a day or players go to ``<landed>-invalid``, with a warning."""
+    pages = lambda: read_parquet_stream(spark, source, PAGE, max_files_per_trigger)
+    flat = flatten_transactions(valid_pages(pages()))
     run_until_caught_up(flat.writeStream.format("parquet").option("path", landed), checkpoint)
+    invalid = pages().where(f"not ({VALID_PAGE})")
+    run_until_caught_up(invalid.writeStream.format("parquet").option("path", f"{landed}-invalid"), f"{checkpoint}-invalid")
+    held_back = spark.read.schema(PAGE).parquet(f"{landed}-invalid").count()
+    if held_back:
+        warnings.warn(f"{held_back} invalid feed pages held back in {landed}-invalid")
     return spark.read.schema(flat.schema).parquet(landed).select(*FLAT_COLUMNS)
 
 
@@ -78,8 +88,8 @@ def feed_bronze_ingest_job(spark: SparkSession, root: str, work: str | None = No
 
 
 def on_time_pages(pages: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    limit = F.to_timestamp("feed_date") + F.make_dt_interval(F.lit(late_days))
-    return pages.where(F.col("fetched_at") <= limit)
+    limit = utc_midnight_micros("feed_date") + late_days * 86_400_000_000
+    return pages.where(F.unix_micros("fetched_at") <= limit)
 
 
 def feed_stream_signings(spark: SparkSession, source: str, work: str,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capwise.functions.conform import utc_midnight_micros
 from capwise.operators.rollup import efficiency, no_nan, role_rows
 from capwise.session import run_folder
 from capwise.sources.tables import PLAY_EVENTS, table_path
@@ -82,8 +83,8 @@ def _team_week_state(spark: SparkSession, state: str) -> LatestRecompute:
 
 def on_time(plays: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Deliveries no later than ``late_days`` after the game day at 00:00 UTC."""
-    limit = F.to_timestamp("game_date") + F.make_dt_interval(F.lit(late_days))
-    return plays.where(F.col("ingested_at") <= limit)
+    limit = utc_midnight_micros("game_date") + late_days * 86_400_000_000
+    return plays.where(F.unix_micros("ingested_at") <= limit)
 
 
 def run_play_stream(spark: SparkSession, source: str, work: str, kind: str,

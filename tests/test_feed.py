@@ -68,11 +68,14 @@ def test_position_market_rates(spark, data_dir):
     from capwise.sources.tables import Tables
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     rates = {(r.year, r.position): r for r in position_market_rates(
-        t.feed_documents(), t.contract_terms(), 2026, 2026).collect()}
+        t.feed_documents(), t.contract_terms()).collect()}
     rows = monthly_contracts(t.feed_documents(), t.contract_terms(), 2026, 3).collect()
     for pos in {r.position for r in rows}:
-        mine = [r.aav_m for r in rows if r.position == pos]
-        priced = sorted(a for a in mine if a is not None and a > 0)
+        mine = {}  # a signing with several financials lines has several rows
+        for r in rows:
+            if r.position == pos:
+                mine.setdefault((r.player_name, r.old_team, r.new_team, r.signed_date), []).append(r.aav_m)
+        priced = sorted(sum(a) / len(a) for a in ([x for x in m if x is not None and x > 0] for m in mine.values()) if a)
         r = rates[(2026, pos)]
         assert (r.signings, r.priced) == (len(mine), len(priced))
         if priced:

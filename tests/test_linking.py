@@ -19,21 +19,16 @@ def _contracts(spark, rows):
     return spark.createDataFrame([(n, "QB", "", team, d, 1, aav, aav) for n, team, aav in rows], CONTRACT_COLUMNS)
 
 
-def test_suffix_initials_short_name_and_stranger(spark):
-    # Invented people: a suffix, initials with a hyphen, a shortened first
-    # name, and a name that matches nobody.
-    stats = _stats(spark, [("a", "C.Austerlin", "Calvo Austerlin", "WR", "T1", 2025, 0),
-                           ("b", "C.Garrow-Jenks", "CJ Garrow-Jenks", "S", "T2", 2025, 800),
-                           ("c", "D.Kelwater", "Dornell Kelwater", "QB", "T3", 2025, 3100),
-                           ("d", "A.Redfern", "Arlo Redfern", "QB", "T4", 2025, 4200)])
-    contracts = _contracts(spark, [("Calvo Austerlin III", "T5", 4.0), ("C.J. Garrow-Jenks", "T6", 12.0),
-                                   ("Dorn Kelwater", "T7", 3.0), ("Completely Made Up Player", "T8", 0.0)])
-    got = {r.player_name: (r.match_method, r.match_score, r.passing_yards)
-           for r in link_contracts(contracts, stats).collect()}
-    assert got == {"Calvo Austerlin III": ("exact", 100, 0.0),
-                   "C.J. Garrow-Jenks": ("exact", 100, 800.0),
-                   "Dorn Kelwater": ("fuzzy", 90, 3100.0),
-                   "Completely Made Up Player": (None, 44, None)}
+def test_exact_fuzzy_and_missing_links(spark):
+    # Score of two keys: 200 * common subsequence / summed lengths, words sorted.
+    stats = _stats(spark, [("p1", "O.Brandvik", "Ole Brandvik", "TE", "AAA", 2025, 17),
+                           ("p2", "T.Quillfeather", "Tamsin Quillfeather", "WR", "BBB", 2025, 5),
+                           ("p3", "H.Zou", "Hal Zou", "RB", "CCC", 2025, 61)])
+    contracts = _contracts(spark, [("BRANDVIK OLE", "DDD", 1.5), ("ole  brandvik sr.", "EEE", 2.5),
+                                   ("Tamsin Quilfeather", "FFF", 9.0), ("Hal Zo", "GGG", 0.7), ("Wq Xj", "HHH", 6.1)])
+    got = {r.new_team: (r.match_method, r.match_score, r.passing_yards) for r in link_contracts(contracts, stats).collect()}
+    assert got == {"DDD": ("fuzzy", 100, 17.0), "EEE": ("exact", 100, 17.0), "FFF": ("fuzzy", 97, 5.0),
+                   "GGG": ("fuzzy", 92, 61.0), "HHH": (None, 17, None)}
 
 
 def test_row_count_is_preserved_with_repeats_and_nulls(spark):

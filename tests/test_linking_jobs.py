@@ -1,18 +1,17 @@
 """Linking jobs on the sf0.01 tables against an exhaustive Python search."""
 
 import os
-import re
 
 import pytest
 
+from capwise.functions.names import name_key
 from capwise.plans import contracts, linking, valuation
 
-SUFFIX = re.compile(r"\b(jr\.?|sr\.?|ii|iii|iv|v)\b")
 
-
-def norm(name):
-    n = SUFFIX.sub("", name.lower().strip())
-    return " ".join(re.sub(r"[^a-z0-9 ]", "", n).split())
+def keys_of(spark, names):
+    """The matching keys of names; test_names.py holds them against literals."""
+    frame = spark.createDataFrame([(n,) for n in names], "n string")
+    return {r[0] for r in frame.select(name_key("n")).collect()}
 
 
 def tok(k):
@@ -48,7 +47,7 @@ def linked(spark, root):
 def test_fuzzy_best_match_is_exhaustive_best(spark, root):
     d = {r.name_key: r.player_name for r in linking.name_dictionary_job(spark, root).collect()}
     names = [r.player_name for r in contracts.monthly_contracts_job(spark, root).collect() if r.player_name]
-    left = sorted({norm(n) for n in names} - set(d))
+    left = sorted(keys_of(spark, names) - set(d))
     got = {r.name_key: r for r in linking.fuzzy_best_match_job(spark, root).collect()}
     assert set(got) == set(left)
     for a in left:
@@ -63,10 +62,10 @@ def test_blocked_match_accepts_the_same_pairs(spark, root):
     import pyspark.sql.functions as F
     from capwise.sources.tables import Tables
     weekly = Tables(spark, root).player_weeks()
-    right = sorted({norm(r[0]) for r in weekly.where(F.col("player_display_name").isNotNull())
-                    .select("player_display_name").distinct().collect()})
+    right = sorted(keys_of(spark, [r[0] for r in weekly.where(F.col("player_display_name").isNotNull())
+                    .select("player_display_name").distinct().collect()]))
     signings = contracts.distinct_signings_job(spark, root).collect()
-    left = sorted({norm(r.player_name) for r in signings} - set(right))
+    left = sorted(keys_of(spark, [r.player_name for r in signings]) - set(right))
     exp = {}
     for a in left:
         best = min(right, key=lambda b: (-sim(a, b), b))
@@ -79,8 +78,8 @@ def test_blocked_match_accepts_the_same_pairs(spark, root):
 def test_near_duplicates_and_clusters(spark, root):
     from capwise.sources.tables import Tables
     import pyspark.sql.functions as F
-    keys = sorted({norm(r[0]) for r in Tables(spark, root).player_weeks()
-                   .where(F.col("player_display_name").isNotNull()).select("player_display_name").distinct().collect()})
+    keys = sorted(keys_of(spark, [r[0] for r in Tables(spark, root).player_weeks()
+                   .where(F.col("player_display_name").isNotNull()).select("player_display_name").distinct().collect()]))
     exp = {(a, b) for i, a in enumerate(keys) for b in keys[i + 1:] if round(sim(a, b)) >= 85}
     got = {(r.key_a, r.key_b) for r in linking.near_duplicate_names_job(spark, root).collect()}
     assert got == exp

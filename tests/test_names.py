@@ -12,9 +12,9 @@ def _keys(spark, names):
 
 def test_suffixes_punctuation_and_order(spark):
     names = ["V. Smith", "J.R. Smith", "JR Smith", "José Díaz-Lee Jr.", "III",
-             "Calvo Austerlin III", "C.J. Garrow-Jenks", "  Arlo   Redfern  ", "Smith Sr.", "Ivan IV"]
+             "Ole Brandvik II", "T.-Q. O'Dell", "  Hal \t Zou ", "Smith Sr.", "Ivan IV"]
     assert _keys(spark, names) == ["smith", "jr smith", "smith", "jos dazlee", "",
-                                   "calvo austerlin", "cj garrowjenks", "arlo redfern", "smith", "ivan"]
+                                   "ole brandvik", "tq odell", "hal zou", "smith", "ivan"]
 
 
 def test_null_name_stays_null(spark):

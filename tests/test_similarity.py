@@ -28,9 +28,9 @@ def _scores(spark, pairs):
 
 
 def test_known_scores(spark):
-    got = _scores(spark, [("dorn kelwater", "dornell kelwater"), ("abcdefghijklm", "abcdefghijkxy"),
+    got = _scores(spark, [("quilfeather tamsin", "quillfeather tamsin"), ("abcdefghijklm", "abcdefghijkxy"),
                           ("abcdefghijklmnopqrs", "abcdefghijklmnopxyz"), ("", ""), ("ann lee", "ann lee")])
-    assert [s for _, s in got] == [90, 85, 84, 0, 100]
+    assert [s for _, s in got] == [97, 85, 84, 0, 100]
 
 
 def test_long_strings_use_the_table_and_agree(spark):

@@ -41,6 +41,7 @@ def test_fair_aav_model_beats_the_mean_on_held_out_year(spark, data_dir):
     from capwise.session import materialize
     root = os.path.join(data_dir, "sf0.1")
     history = materialize(march_history(spark, root, 2018, 2026), "test-history")
+    history = model.with_games(history, spark.read.parquet(os.path.join(data_dir, "sf0.01", "player_weeks.parquet")))
     rows = model.model_rows(history)
     train, test = rows.where("year < 2025"), rows.where("year = 2025")
     fitted = model.fair_aav_pipeline().fit(train)
