@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capwise.session import Scratch
+
 NULL_ID = -2 ** 63
 CHUNK_BYTES = 4_000_000
 ZSTD = pa.Codec("zstd", compression_level=3)
@@ -144,9 +146,11 @@ def frequent(minimisers: DataFrame, share: float) -> np.ndarray:
     half that share of its chunk, plus one with a null value for the chunk's
     total.  At most 2 / share values can pass, so the driver may hold them.
     """
-    sums = minimisers.groupBy("value").agg(F.sum("n").alias("n"))
-    total = sums.where("value is null").select(F.col("n").alias("total"))
-    rows = sums.where("value is not null").join(F.broadcast(total), F.col("n") >= F.col("total") * share / 2).collect()
+    scratch = Scratch(minimisers.sparkSession, "minimisers")
+    sums = scratch.save(minimisers.groupBy("value").agg(F.sum("n").alias("n")))
+    total = sums.where("value is null").agg(F.sum("n")).first()[0] or 0
+    rows = sums.where("value is not null").where(F.col("n") >= total * share / 2).collect()
+    scratch.drop(sums)
     return np.array(sorted(r["value"] for r in rows), np.int64).astype(np.uint64)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from capwise.llm import chunks as C
 
-GRAM = 16
+GRAM = 32
 #: Windows of one string at most; a periodic text would otherwise be one long string.
 LONGEST_RUN = 1024
 #: Bytes of strings that one suffix array covers, unless one minimiser has more.
@@ -69,10 +69,9 @@ def _digest(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
-def _found(rows: list[tuple]) -> pa.RecordBatch:
-    columns = [np.concatenate([np.broadcast_to(r[i], len(r[2])) for r in rows]) if rows else np.zeros(0) for i in range(6)]
+def _found(repeat, size, doc, tag, start, stop) -> pa.RecordBatch:
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)],
+    return pa.RecordBatch.from_arrays([pa.array(np.asarray(c, k.to_pandas_dtype()), k) for c, k in zip((repeat, size, doc, tag, start, stop), kinds)],
                                       ["repeat", "length", "doc_id", "tag", "start", "stop"])
 
 
@@ -177,28 +176,46 @@ def intervals(prefixes: list[int], low: int, at: int = 0) -> Iterator[tuple[int,
             stack.append((first, value))
 
 
-def maximal_repeats(strings: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """(string numbers, offsets, repeat's length) for each maximal repeat, with all occurrences."""
-    sizes = np.array([len(s) for s in strings])
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    begin = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(strings)), sizes)
-    order, ranks = suffix_array(data)
-    left_in = (begin + sizes)[owner] - np.arange(len(data))
-    order = order[left_in[order] >= length]
-    if len(order) < 2:
-        return
-    near = np.minimum(common_prefixes(data, ranks, order[:-1], order[1:]), np.minimum(left_in[order[:-1]], left_in[order[1:]]))
-    before = np.where(order == begin[owner[order]], 256 + np.arange(len(order)), data[order - 1])
-    changes = np.concatenate(([0], np.cumsum(before[1:] != before[:-1])))
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], near >= length, [False])).astype(np.int8)))
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if changes[a] == changes[b]:
-            continue  # every occurrence has the same byte before it: part of a longer repeat
-        for first, last, size in intervals(near[a:b].tolist(), length, a):
-            if changes[first] != changes[last]:
-                places = np.sort(order[first:last + 1])
-                yield owner[places], places - begin[owner[places]], size
+class Repeats:
+    """The maximal repeats of some strings: intervals of the sorted suffixes that have room for one."""
+
+    def __init__(self, strings: list[bytes], length: int):
+        sizes = np.array([len(s) for s in strings])
+        data = np.frombuffer(b"".join(strings), np.uint8)
+        self.begin = np.cumsum(sizes) - sizes
+        self.owner = np.repeat(np.arange(len(strings)), sizes)
+        order, ranks = suffix_array(data)
+        left_in = (self.begin + sizes)[self.owner] - np.arange(len(data))
+        self.order = order = order[left_in[order] >= length]
+        near = np.minimum(common_prefixes(data, ranks, order[:-1], order[1:]), np.minimum(left_in[order[:-1]], left_in[order[1:]]))
+        before = np.where(order == self.begin[self.owner[order]], 256 + np.arange(len(order)), data[order - 1])
+        changes = np.concatenate(([0], np.cumsum(before[1:] != before[:-1])))
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], near >= length, [False])).astype(np.int8)))
+        self.found: list[tuple[int, int, int]] = []
+        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if changes[a] != changes[b]:  # else every occurrence has the same byte before it: part of a longer repeat
+                self.found += [i for i in intervals(near[a:b].tolist(), length, a) if changes[i[0]] != changes[i[1]]]
+
+    def groups(self) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """(string numbers, offsets, repeat's length) of each maximal repeat, with all occurrences."""
+        for first, last, size in self.found:
+            places = np.sort(self.order[first:last + 1])
+            yield self.owner[places], places - self.begin[self.owner[places]], size
+
+    def covered(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(string number, start, stop) of the stretches that the repeats cover."""
+        reach = np.zeros(len(self.order), np.int64)
+        for first, last, size in self.found:
+            np.maximum(reach[first:last + 1], size, out=reach[first:last + 1])
+        some = np.flatnonzero(reach)
+        some = some[np.argsort(self.order[some])]
+        at = self.order[some]
+        stop = np.maximum.accumulate(at + reach[some])
+        own = self.owner[at]
+        new = np.concatenate(([True], (at[1:] > stop[:-1]) | (own[1:] != own[:-1])))[:len(at)]
+        last = np.concatenate((new[1:], [True]))[:len(at)]
+        own = own[new]
+        return own, at[new] - self.begin[own], stop[last] - self.begin[own]
 
 
 class _Bucket:
@@ -246,44 +263,34 @@ def _scan(length: int, every_group: bool):
                 row = [c[i] for c in batch.columns]
                 size, low, again, doc, tag, start, repeat = (x.values.to_numpy(zero_copy_only=False) for x in row[2:])
                 if not row[1].is_valid:
-                    yield _found([(repeat, size, doc, tag, start, start + size)])
+                    yield _found(repeat, size, doc, tag, start, start + size)
                     continue
                 text, at = C.ZSTD.decompress(row[1].as_py(), int(np.abs(size).sum()), asbytes=True), 0
                 for n, value, more, *place in zip(*(x.tolist() for x in (size, low, again, doc, tag, start))):
                     bucket.add(text[at:at + abs(n)], value, n < 0, more, tuple(place))
                     at += abs(n)
-        rows = []
+        rows: list[tuple] = []
         for text, places in bucket.places.items():
-            if len(set(places)) > 1 or text in bucket.again:
-                doc, tag, start = map(np.array, zip(*places))
-                rows.append((_digest(text), len(text), doc, tag, start, start + len(text)))
-            if len(rows) >= 50_000:
-                yield _found(rows)
+            if len(places) > 1 and len(set(places)) > 1 or text in bucket.again:
+                name, n = _digest(text) if every_group else 0, len(text)
+                rows += [(name, n, doc, tag, start, start + n) for doc, tag, start in places]
+            if len(rows) >= 100_000:
+                yield _found(*zip(*rows))
                 rows = []
         for strings in _groups(bucket):
-            covered = [np.zeros(len(s) + 1, np.int64) for s in strings] if not every_group else []
-            for numbers, offsets, size in maximal_repeats(strings, length):
-                if every_group:
-                    spans = bucket.spans(numbers, offsets, size, strings)
-                    text = strings[numbers[0]][offsets[0]:offsets[0] + size]
-                    rows.append((_digest(text), size, *map(np.array, zip(*spans))))
-                    continue
-                for i, at in zip(numbers.tolist(), offsets.tolist()):
-                    covered[i][at] = max(covered[i][at], size)
-            for i, reach in enumerate(covered):
-                at = np.flatnonzero(reach)
-                if len(at):
-                    stop = np.maximum.accumulate(at + reach[at])
-                    new = np.concatenate(([True], at[1:] > stop[:-1]))
-                    last = np.concatenate((new[1:], [True]))
-                    for doc, tag, start in bucket.places[strings[i]]:
-                        n = int(new.sum())
-                        rows.append((0, 0, np.full(n, doc), np.full(n, tag), start + at[new], start + stop[last]))
-            if rows:
-                yield _found(rows)
+            repeats = Repeats(strings, length)
+            if every_group:
+                for numbers, offsets, size in repeats.groups():
+                    name = _digest(strings[numbers[0]][offsets[0]:offsets[0] + size])
+                    rows += [(name, size, *span) for span in bucket.spans(numbers, offsets, size, strings)]
+            else:
+                rows += [(0, 0, doc, tag, start + a, start + b) for i, a, b in zip(*(x.tolist() for x in repeats.covered()))
+                         for doc, tag, start in bucket.places[strings[i]]]
+            if len(rows) >= 100_000:
+                yield _found(*zip(*rows))
                 rows = []
         if rows:
-            yield _found(rows)
+            yield _found(*zip(*rows))
     return run
 
 
