@@ -20,6 +20,8 @@ from capwise.session import Scratch
 
 NULL_ID = -2 ** 63
 CHUNK_BYTES = 4_000_000
+#: For passes that only count: their arrays then fit the processor's cache.
+COUNT_BYTES = 1_000_000
 ZSTD = pa.Codec("zstd", compression_level=3)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

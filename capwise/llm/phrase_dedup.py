@@ -53,7 +53,7 @@ def _chosen(hashes: np.ndarray, window: int, hot: np.ndarray) -> np.ndarray:
 
 def _count(window: int, share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in C.chunked(batches):
+        for chunk in C.chunked(batches, C.COUNT_BYTES):
             data = _packed(chunk.texts)
             starts, ends, _, full = _windows(data, window)
             if full.any():

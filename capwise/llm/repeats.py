@@ -47,7 +47,7 @@ def _minimisers(chunk: C.Chunk, length: int, hot: np.ndarray):
 
 def _count(length: int, share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in C.chunked(batches):
+        for chunk in C.chunked(batches, C.COUNT_BYTES):
             low, full = _minimisers(chunk, length, np.zeros(0, np.uint64))[3:]
             if full.any():
                 low = low[full]
