@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 # Longest string whose LCS state fits one signed 64-bit word without overflow.
 MAX_BITPARALLEL = 62
-# Multiplier that packs (character code, occurrence number) into one integer.
-TOKEN_SPACE = 1024
 
 
 def _chars_sql(s: str) -> str:
@@ -39,18 +37,6 @@ def position_masks(s: str) -> Column:
     return F.expr(position_masks_sql(s))
 
 
-def char_tokens(s: str) -> Column:
-    """Multiset of characters of column ``s`` as distinct integers.
-
-    Each character becomes ``code * 1024 + occurrence``: ``aab`` gives
-    ``[a#1, a#2, b#1]``, so two strings share ``k`` tokens exactly when their
-    character multisets overlap in ``k`` characters.
-    """
-    cs = _chars_sql(s)
-    return F.expr(f"transform({cs}, (c, i) -> ascii(c) * {TOKEN_SPACE} "
-                  f"+ size(filter(slice({cs}, 1, i + 1), x -> x = c)))")
-
-
 def _bitparallel_sql(a: str, masks_b: str, len_b: str) -> str:
     full = f"(shiftleft(1L, {len_b}) - 1)"
     per_char = f"transform({_chars_sql(a)}, c -> coalesce(try_element_at({masks_b}, c), 0L))"
@@ -66,16 +52,25 @@ def _table_sql(a: str, b: str) -> str:
     return f"get(aggregate({_chars_sql(a)}, array_repeat(0, {n} + 1), (prev, c) -> {row}), {n})"
 
 
+def _lcs_sql(a: str, b: str, masks_a: str, masks_b: str) -> str:
+    return (f"CASE WHEN length({b}) <= {MAX_BITPARALLEL} THEN {_bitparallel_sql(a, masks_b, f'length({b})')} "
+            f"WHEN length({a}) <= {MAX_BITPARALLEL} THEN {_bitparallel_sql(b, masks_a, f'length({a})')} "
+            f"ELSE {_table_sql(a, b)} END")
+
+
 def lcs_length(a: str, b: str, masks_a: str, masks_b: str) -> Column:
     """Length of the longest common subsequence of string columns ``a``, ``b``.
 
     ``masks_a``/``masks_b`` name columns holding ``position_masks`` of the two
     strings, computed once per distinct string rather than once per pair.
     """
-    return F.expr(
-        f"CASE WHEN length({b}) <= {MAX_BITPARALLEL} THEN {_bitparallel_sql(a, masks_b, f'length({b})')} "
-        f"WHEN length({a}) <= {MAX_BITPARALLEL} THEN {_bitparallel_sql(b, masks_a, f'length({a})')} "
-        f"ELSE {_table_sql(a, b)} END")
+    return F.expr(_lcs_sql(a, b, masks_a, masks_b))
+
+
+def similarity_sql(a: str, b: str, masks_a: str, masks_b: str) -> str:
+    """Unrounded similarity as SQL text, for use inside a lambda over an array of strings."""
+    total = f"(length({a}) + length({b}))"
+    return f"IF({total} = 0, 0.0D, 200.0D * ({_lcs_sql(a, b, masks_a, masks_b)}) / {total})"
 
 
 def similarity_from_lcs(lcs: Column, len_a: Column, len_b: Column) -> Column:

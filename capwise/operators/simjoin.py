@@ -1,206 +1,152 @@
 """Exact similarity join on token-sorted name keys, without all pairs.
 
-Candidates come from prefix filtering (Chaudhuri et al. 2006; Bayardo et al.
-2007, "AllPairs") on the character multiset of each key.  The LCS of two
-strings never exceeds the overlap of their character multisets, so a pair with
-similarity ``>= 100 * tau`` shares at least ``ceil(tau * len / (2 - tau))``
-characters with any qualifying partner, and then it shares a token inside the
-first ``len - alpha + 1`` tokens of each side under one global token order.
-The filter is lossless: every pair above the threshold becomes a candidate.
-
-Tokens are ordered rarest first by their frequency on the right side, so hot
-characters fall out of the prefixes.  Tokens that are still hot are salted:
-the right rows of a token are spread over ``ceil(freq / SALT_ROWS)`` buckets
-and the left rows replicated to each, so no join task holds a whole posting
-list.  A pair that shares several prefix tokens is emitted only for its first
-shared token, so no distinct is needed.
+Two keys whose similarity reaches ``tau`` differ by at most
+``(1 - tau) * (len a + len b)`` single-character insertions and deletions.
+Cut the right key into one piece more than that, and some piece stands unchanged
+in the left key.  Take the first piece up to whose end there are fewer edits than
+pieces: exactly one edit per earlier piece lies before it, so the piece is shifted by
+``i - 1, i - 3, ..., 1 - i`` characters, and no further than the edits left over
+allow (the pass-join of Li et al. 2011, for insertions and deletions alone).  The
+join is on the right key's length, the piece's number and its text; it is lossless.
+Only keys travel through it, each pair is kept once, and texts are attached to
+score it.
 
 ``best_match`` finds, for every left key, the right key with the highest
-similarity (ties to the smallest key) by a cascade of falling thresholds: a
-key whose best candidate clears the current threshold is final, because every
-better pair is a candidate too.  The last step uses threshold 0, whose
-candidates are the pairs sharing any character; a key sharing none scores 0
-against every right key, and its winner is the smallest right key.
+similarity (ties to the smallest key).  A key with a partner at ``NEAR`` or above
+is settled by the join, since every better pair is a candidate too.  The few keys
+left over have no close partner but still get their best one: they are compared
+with the right keys in blocks, one row per left key and block.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capwise.functions.similarity import (
-    char_tokens, lcs_length, position_masks, similarity_from_lcs)
-from capwise.session import materialize, materialize_counted
+from capwise.functions.similarity import lcs_length, position_masks, similarity_from_lcs, similarity_sql
+from capwise.session import materialize
 
-# Thresholds of the best-match cascade, highest first; the last must be 0.
-DEFAULT_CASCADE = (0.845, 0.4, 0.0)
-# Right-side rows per token bucket before a hot token is split.
-SALT_ROWS = 4096
+# Similarity at which the piece join settles a best match.
+NEAR = 0.845
+# Right keys that one left key is compared with in one row.
+BLOCK_KEYS = 512
+# Keeps float error from cutting an allowed edit.
+EPS = 1e-6
 
 
-def _token_rows(keys: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., key, tok, t): one row per character token of each key."""
-    return keys.select(*by, "key", "tok", F.explode(char_tokens("tok")).alias("t"))
+def _right_pieces(right: DataFrame, tau: float, by: Sequence[str]) -> DataFrame:
+    """(by..., r_key, r_len, i, piece): each right key cut into its pieces."""
+    cut = right.where("tok != ''").select(*by, F.col("key").alias("r_key"), "tok", F.length("tok").alias("r_len"))
+    cut = cut.withColumn("n", F.expr(_pieces(tau))).withColumn("i", F.explode(F.expr("sequence(1, n)")))
+    return cut.select(*by, "r_key", "r_len", "i", F.expr(f"substring(tok, {_START} + 1, {_END} - {_START})").alias("piece"))
 
 
-def token_vocabulary(right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(t, freq, buckets): frequency of each token over the right keys.
+def _left_pieces(left: DataFrame, tau: float, by: Sequence[str]) -> DataFrame:
+    """(by..., l_key, r_len, i, piece): where a right key of length ``r_len`` may have its pieces."""
+    at = left.where("tok != ''").select(*by, F.col("key").alias("l_key"), "tok", F.length("tok").alias("l_len"))
+    shortest, longest = tau / (2 - tau), (2 - tau) / tau
+    at = at.withColumn("r_len", F.explode(F.expr(
+        f"sequence(greatest(1, int(ceil(l_len * {shortest!r}D - {EPS}D))), int(floor(l_len * {longest!r}D + {EPS}D)))")))
+    at = (at.withColumn("n", F.expr(_pieces(tau)))
+          .withColumn("edits", F.expr(f"int(floor({1 - tau!r}D * (l_len + r_len) + {EPS}D))"))
+          .withColumn("i", F.explode(F.expr("sequence(1, n)")))
+          .withColumn("start", F.expr(_START)).withColumn("end", F.expr(_END))
+          .withColumn("shift", F.explode(F.expr("sequence(1 - i, i - 1, 2)")))
+          .where("abs(l_len - r_len - shift) <= edits - i + 1 and start + shift >= 0 and end + shift <= l_len"))
+    return at.select(*by, "l_key", "r_len", "i", F.expr("substring(tok, start + shift + 1, end - start)").alias("piece"))
 
-    Keys hold only ``a-z``, ``0-9`` and the space, so the vocabulary has at
-    most 37 tokens per character of the longest key, whatever the row count.
-    """
-    return (_token_rows(right, by).groupBy("t").agg(F.count(F.lit(1)).alias("freq"))
-            .withColumn("buckets", F.greatest(F.lit(1), F.ceil(F.col("freq") / SALT_ROWS)).cast("int")))
 
+def _pieces(tau: float) -> str:
+    """One more than the edits between a key of length r_len and its longest partner."""
+    return f"int(floor(r_len * {2 * (1 - tau) / tau!r}D + {EPS}D)) + 1"
 
-def ordered_keys(keys: DataFrame, vocab: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by..., key, tok, len, ordered, masks): each key's tokens, rarest first.
 
-    ``ordered`` holds (t, buckets) structs: the token and the number of salt
-    buckets its right-side rows are spread over.  ``masks`` maps each
-    character to its positions, for the LCS scorer; it is computed once per
-    key, not once per pair.  Keys with an empty token key have no tokens and
-    are left out.
-    """
-    ranked = (_token_rows(keys, by)
-              .join(vocab, "t", "left")
-              .select(*by, "key", "tok", F.struct(
-                  F.coalesce("freq", F.lit(0)).alias("f"), "t",
-                  F.coalesce("buckets", F.lit(1)).alias("b")).alias("ft")))
-    return (ranked.groupBy(*by, "key", "tok")
-            .agg(F.array_sort(F.collect_list("ft")).alias("ft"))
-            .select(*by, "key", "tok", F.length("tok").alias("len"),
-                    F.transform("ft", lambda x: F.struct(x["t"].alias("t"), x["b"].alias("b"))).alias("ordered"),
-                    position_masks("tok").alias("masks")))
-
-
-def ordered_sides(left: DataFrame, right: DataFrame,
-                  by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, int]:
-    """Ordered keys of both sides, written in one job and read back, and the
-    number of left keys (observed during the write)."""
-    vocab = token_vocabulary(right, by)
-    seen = Observation(f"left-keys-{uuid.uuid4().hex[:8]}")
-    both = (ordered_keys(left, vocab, by).withColumn("_side", F.lit("l"))
-            .unionByName(ordered_keys(right, vocab, by).withColumn("_side", F.lit("r"))))
-    saved = materialize(both.observe(seen, F.count_if(F.col("_side") == "l").alias("n")), "simjoin-keys")
-    return (saved.where(F.col("_side") == "l").drop("_side"),
-            saved.where(F.col("_side") == "r").drop("_side"), int(seen.get["n"]))
-
-
-def _prefix(ordered: DataFrame, tau: float) -> DataFrame:
-    # Least overlap a key of length len needs with any partner that can reach
-    # tau; the 1e-9 keeps float error from shortening a prefix.
-    alpha = F.greatest(F.lit(0), F.ceil(F.col("len") * F.lit(tau / (2.0 - tau)) - F.lit(1e-9)))
-    plen = (F.col("len") - alpha + 1).cast("int")
-    return ordered.withColumn("prefix", F.slice("ordered", 1, plen))
-
-
-def candidate_pairs(left: DataFrame, right: DataFrame, tau: float,
-                    self_join: bool = False, by: Sequence[str] = ()) -> DataFrame:
+# Bounds of piece i of n, as offsets from 0.
+_START = "int(floor((i - 1) * r_len / n))"
+_END = "int(floor(i * r_len / n))"
+
+
+def candidate_keys(left: DataFrame, right: DataFrame, tau: float, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., l_key, r_key, r_len, i): the rows of the piece join; a pair may share several pieces."""
+    if not 0.7 <= tau <= 1:
+        raise ValueError("pieces need a similarity threshold from 0.7 to 1; below it they would be empty")
+    return _left_pieces(left, tau, by).join(_right_pieces(right, tau, by), [*by, "r_len", "i", "piece"])
+
+
+def matching_pairs(left: DataFrame, right: DataFrame, tau: float,
+                   self_join: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """(by..., l_key, r_key, raw): every pair with similarity ``>= 100 * tau``.
 
-    ``left`` and ``right`` come from ``ordered_keys``; pairs only form within
-    equal ``by`` values.  With ``self_join`` only pairs with
+    ``left`` and ``right``: (by..., key, tok), distinct on (by, key); pairs only
+    form within equal ``by`` values.  With ``self_join`` only pairs with
     ``l_key < r_key`` are returned.
     """
-    lp = _prefix(left, tau)
-    rp = _prefix(right, tau)
-    l_rows = (lp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks",
-                        F.posexplode("prefix").alias("pos", "tb"))
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("tb.b") - 1)))
-              .select(*by, F.col("key").alias("l_key"), F.col("tok").alias("l_tok"),
-                      F.col("len").alias("l_len"), F.col("ordered.t").alias("l_ordered"),
-                      F.col("prefix.t").alias("l_prefix"), F.col("masks").alias("l_masks"),
-                      "pos", F.col("tb.t").alias("t"), "salt"))
-    r_rows = (rp.select(*by, "key", "tok", "len", "ordered", "prefix", "masks", F.explode("prefix").alias("tb"))
-              .withColumn("salt", F.pmod(F.xxhash64("key"), F.col("tb.b")).cast("int"))
-              .select(*by, F.col("key").alias("r_key"), F.col("tok").alias("r_tok"),
-                      F.col("len").alias("r_len"), F.col("ordered.t").alias("r_ordered"),
-                      F.col("prefix.t").alias("r_prefix"), F.col("masks").alias("r_masks"),
-                      F.col("tb.t").alias("t"), "salt"))
-    pairs = l_rows.join(r_rows, [*by, "t", "salt"])
+    pairs = candidate_keys(left, right, tau, by)
     if self_join:
-        pairs = pairs.where(F.col("l_key") < F.col("r_key"))
-    total = F.col("l_len") + F.col("r_len")
-    need = F.lit(tau / 2.0) * total - F.lit(1e-9)
-    pairs = pairs.where(
-        # first shared prefix token only, so each pair appears once
-        (F.size(F.array_intersect(F.slice("l_prefix", 1, F.col("pos")), F.col("r_prefix"))) == 0)
-        # length bound: LCS <= min(len)
-        & (F.least("l_len", "r_len") >= need)
-        # multiset bound: LCS <= shared characters
-        & (F.size(F.array_intersect("l_ordered", "r_ordered")) >= need))
+        pairs = pairs.where("l_key < r_key")
+    pairs = pairs.select(*by, "l_key", "r_key").distinct()
+    for side, keys in (("l", left), ("r", right)):
+        pairs = pairs.join(keys.select(*by, F.col("key").alias(f"{side}_key"), F.col("tok").alias(f"{side}_tok"),
+                                       position_masks("tok").alias(f"{side}_masks")), [*by, f"{side}_key"])
     lcs = lcs_length("l_tok", "r_tok", "l_masks", "r_masks")
-    scored = pairs.select(*by, "l_key", "r_key",
-                          similarity_from_lcs(lcs, F.col("l_len"), F.col("r_len")).alias("raw"))
-    return scored.where(F.col("raw") >= F.lit(100.0 * tau - 1e-9))
+    raw = similarity_from_lcs(lcs, F.length("l_tok"), F.length("r_tok"))
+    return pairs.select(*by, "l_key", "r_key", raw.alias("raw")).where(F.col("raw") >= 100.0 * tau - 1e-9)
 
 
-def _best_per_key(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    # min over (-raw, r_key): highest similarity, ties to the smallest key;
-    # a partial aggregate runs before the shuffle, so a key with many
-    # candidates is reduced map-side.
-    best = pairs.groupBy(*by, "l_key").agg(F.min(F.struct((-F.col("raw")).alias("neg"), "r_key")).alias("b"))
-    return best.select(*by, "l_key", F.col("b.r_key").alias("r_key"), (-F.col("b.neg")).alias("raw"))
+def _best_per_key(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The least (-raw, r_key) of each left key: highest similarity, ties to the smallest key."""
+    best = scored.groupBy(*by, "l_key").agg(F.min("best").alias("best"))
+    return best.select(*by, "l_key", "best.r_key", (-F.col("best.neg")).alias("raw"))
 
 
-def best_match(left: DataFrame, right: DataFrame,
-               cascade: Sequence[float] = DEFAULT_CASCADE, exhaustive: bool = True,
-               by: Sequence[str] = ()) -> DataFrame:
+def _best_in_blocks(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Best right key of each left key, compared with all right keys of its ``by`` values."""
+    size = F.ceil(F.count(F.lit(1)) / BLOCK_KEYS).cast("int").alias("blocks")
+    if by:
+        sizes = right.groupBy(*by).agg(size)
+        left, right = left.join(sizes, list(by)), right.join(sizes, list(by))
+    else:
+        blocks = right.agg(size).scalar()
+        left, right = left.withColumn("blocks", blocks), right.withColumn("blocks", blocks)
+    block = (right.select(*by, F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"),
+                          F.struct("key", "tok", position_masks("tok").alias("masks")).alias("r"))
+             .groupBy(*by, "block").agg(F.collect_list("r").alias("rows")))
+    queries = (left.where("blocks > 0")
+               .select(*by, F.col("key").alias("l_key"), "tok", position_masks("tok").alias("masks"),
+                       F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")))
+    best = F.expr(f"array_min(transform(rows, r -> struct(-{similarity_sql('tok', 'r.tok', 'masks', 'r.masks')} AS neg, "
+                  "r.key AS r_key)))")
+    return _best_per_key(queries.join(block, [*by, "block"]).select(*by, "l_key", best.alias("best")), by)
+
+
+def near_match(left: DataFrame, right: DataFrame, tau: float = NEAR, by: Sequence[str] = ()) -> DataFrame:
+    """Best right key of every left key that has one at ``100 * tau`` or above: (by..., l_key, r_key, raw)."""
+    pairs = matching_pairs(left, right, tau, by=by)
+    return _best_per_key(pairs.select(*by, "l_key", F.struct((-F.col("raw")).alias("neg"), "r_key").alias("best")), by)
+
+
+def best_match(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Best right key for every left key: (by..., l_key, r_key, raw).
 
     ``left``: (by..., key, tok) distinct on (by, key); ``right`` likewise.
     Keys are compared only within equal ``by`` values, so one call links
     many independent groups (one per month, say) in the same jobs.
-    ``raw`` is the unrounded similarity.  With ``exhaustive`` (the
-    cascade then ends at 0) every left key gets a row when ``right`` is
-    non-empty.  Otherwise only keys whose best similarity reaches
-    ``100 * cascade[-1]`` get a row, and that row is still their true best.
+    ``raw`` is the unrounded similarity.  A key that shares no character with
+    any right key scores 0 and gets the smallest; without right keys there are no rows.
     """
-    if not cascade or (exhaustive and cascade[-1] != 0.0):
-        raise ValueError("an exhaustive cascade must end with threshold 0")
-    # Each stage is written to the shared checkpoint folder: the plans stay
-    # one stage deep and a lost executor recomputes one stage only.
-    lo, ro, open_keys = ordered_sides(left, right, by)
-    remaining = lo
-    found = []
-    for tau in cascade:
-        if open_keys == 0:
-            break
-        best, resolved_now = materialize_counted(
-            _best_per_key(candidate_pairs(remaining, ro, tau, by=by), by), "simjoin-best")
-        found.append(best)
-        open_keys -= resolved_now
-        remaining = remaining.join(best.select(*by, F.col("l_key").alias("key")), [*by, "key"], "left_anti")
-    if not found:
-        found.append(_best_per_key(candidate_pairs(lo.limit(0), ro, cascade[0], by=by), by))
-    resolved = found[0]
-    for part in found[1:]:
-        resolved = resolved.unionByName(part)
-    if not exhaustive:
-        return resolved
-    # Keys without a shared character (and empty keys) score 0 everywhere.
-    unresolved = (left.select(*by, F.col("key").alias("l_key"))
-                  .join(resolved.select(*by, "l_key"), [*by, "l_key"], "left_anti"))
-    if by:
-        smallest = right.groupBy(*by).agg(F.min("key").alias("r_key"))
-        zero = unresolved.join(smallest, list(by))
-    else:
-        zero = unresolved.withColumn("r_key", right.agg(F.min("key")).scalar())
-    zero = zero.where(F.col("r_key").isNotNull()).select(*by, "l_key", "r_key", F.lit(0.0).alias("raw"))
-    return resolved.unionByName(zero)
+    left, right = (materialize(side.select(*by, "key", "tok"), "simjoin-keys") for side in (left, right))
+    near = materialize(near_match(left, right, by=by), "simjoin-best")
+    rest = left.join(near.select(*by, F.col("l_key").alias("key")), [*by, "key"], "left_anti")
+    return near.unionByName(materialize(_best_in_blocks(rest, right, by), "simjoin-best"))
 
 
 def similar_pairs(keys: DataFrame, tau: float) -> DataFrame:
     """(key_a, key_b, raw) for every pair ``key_a < key_b`` with raw >= 100 tau.
 
-    ``keys``: (key, tok) distinct on key.  ``tau`` must be positive.
+    ``keys``: (key, tok) distinct on key.  ``tau`` is 0.7 or more.
     """
-    if tau <= 0:
-        raise ValueError("similar_pairs needs a positive threshold")
-    ko = materialize(ordered_keys(keys, token_vocabulary(keys)), "simjoin-keys")
-    pairs = candidate_pairs(ko, ko, tau, self_join=True)
+    keys = materialize(keys.select("key", "tok"), "simjoin-keys")
+    pairs = matching_pairs(keys, keys, tau, self_join=True)
     return pairs.select(F.col("l_key").alias("key_a"), F.col("r_key").alias("key_b"), "raw")

@@ -18,7 +18,7 @@ from capwise.functions.names import name_key, token_key
 from capwise.functions.similarity import rounded_score
 from capwise.operators.graph import connected_components
 from capwise.operators.rollup import STATS_ORDER, no_nan, numeric_columns
-from capwise.operators.simjoin import best_match, similar_pairs
+from capwise.operators.simjoin import best_match, near_match, similar_pairs
 from capwise.plans.contracts import CONTRACT_COLUMNS, FEED_ORDER_COLUMNS, monthly_contracts
 from capwise.plans.stats import player_season_stats
 from capwise.sources.feed import distinct_signings, flatten_transactions
@@ -285,15 +285,15 @@ def blocked_fuzzy_match_job(spark: SparkSession, root: str,
                             threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Accepted best matches of all feed signing names against all stats names.
 
-    A single prefix-filter pass at the acceptance threshold: a left key whose
-    best candidate clears it has found its true best, and a key without such
-    a candidate is rejected, so no lower pass is needed.
+    Only the join at the acceptance threshold is needed: a key without a
+    partner there is rejected, whatever its best score.
     """
     t = Tables(spark, root)
     right = _keys(t.player_weeks(), "player_display_name")
     signings = distinct_signings(flatten_transactions(t.feed_documents()))
     left = _keys(signings, "player_name").join(right.select("key"), "key", "left_anti")
-    best = best_match(left, right, cascade=((threshold - 0.5) / 100.0,), exhaustive=False)
+    left, right = materialize(left, "simjoin-keys"), materialize(right, "simjoin-keys")
+    best = near_match(left, right, (threshold - 0.5) / 100.0)
     out = best.select(F.col("l_key").alias("name_key"), F.col("r_key").alias("best_key"),
                       F.col("raw").alias("raw_score"), rounded_score(F.col("raw")).alias("score"))
     return out.where(F.col("score") >= threshold)

@@ -109,12 +109,3 @@ class Scratch:
             at = self._spark._jvm.org.apache.hadoop.fs.Path(path)
             at.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(at, True)
             self._made = [m for m in self._made if m[0] is not frame]
-
-
-def materialize_counted(df: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """``materialize`` that also returns the row count, observed during the write."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    saved = materialize(df.observe(seen, F.count(F.lit(1)).alias("n")), purpose)
-    return saved, int(seen.get["n"])

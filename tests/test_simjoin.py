@@ -1,12 +1,16 @@
+import os
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
 from capwise.functions.names import token_key
-from capwise.operators.simjoin import best_match, similar_pairs
+from capwise.operators.simjoin import best_match, candidate_keys, similar_pairs
+from capwise.plans.linking import _keys
+from capwise.sources.tables import Tables
 from tests.test_similarity import brute
 
 
@@ -82,20 +86,48 @@ def test_similar_pairs_equal_all_pairs(spark):
     assert got == exp
 
 
-def test_salted_hot_tokens_change_nothing(spark, monkeypatch):
-    import capwise.operators.simjoin as sj
-    # Two right rows per bucket: nearly every token is split across buckets.
-    monkeypatch.setattr(sj, "SALT_ROWS", 2)
+def test_many_blocks_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("capwise.operators.simjoin.BLOCK_KEYS", 7)
     rng = random.Random(5)
     right = _names(rng, 60)
     left = _names(rng, 25) + ["", right[3], right[7] + "a"]
     got = {r.l_key: (r.r_key, r.raw) for r in best_match(_frame(spark, left), _frame(spark, right)).collect()}
     exp = _expected(left, right)
+    assert set(got) == set(left)
     for a in left:
         assert got[a][0] == exp[a][0] and abs(got[a][1] - exp[a][1]) < 1e-9, a
-    pairs = {(r.key_a, r.key_b) for r in similar_pairs(_frame(spark, right), 0.6).collect()}
-    assert pairs == {(a, b) for i, a in enumerate(right) for b in right[i + 1:]
-                     if brute(_tok(a), _tok(b)) >= 60 - 1e-9}
+
+
+@pytest.mark.parametrize("tau", [0.7, 0.8, 0.9, 1.0])
+def test_pieces_lose_no_pair(spark, tau):
+    """Keys of few letters and many lengths, each with copies edited at both ends and in the middle."""
+    rng = random.Random(17)
+    keys = set()
+    for _ in range(60):
+        key = "".join(rng.choice("abc") for _ in range(rng.randint(1, 24)))
+        for _ in range(4):
+            keys.add(key)
+            at = rng.randint(0, len(key))
+            key = key[:at] + rng.choice(["", "a", "bc"]) + key[at + rng.randint(0, 2):] or "a"
+    keys = sorted(keys)
+    got = {(r.key_a, r.key_b) for r in similar_pairs(_frame(spark, keys), tau).collect()}
+    assert got == {(a, b) for i, a in enumerate(keys) for b in keys[i + 1:]
+                   if brute(a, b) >= 100 * tau - 1e-9}
+
+
+def test_low_thresholds_are_refused(spark):
+    with pytest.raises(ValueError, match="threshold"):
+        similar_pairs(_frame(spark, ["ann lee"]), 0.5)
+
+
+def test_the_join_makes_few_rows(spark, data_dir):
+    """Under a tenth of all pairs of unmatched contract names and player names."""
+    root = os.path.join(data_dir, "sf0.1")
+    t = Tables(spark, root)
+    players = _keys(t.player_weeks(), "player_display_name").cache()
+    missing = _keys(t.contract_terms(), "player_name").join(players, "key", "left_anti").cache()
+    rows = candidate_keys(missing, players, 0.845).count()
+    assert 0 < rows < missing.count() * players.count() / 10
 
 
 @settings(max_examples=8, deadline=None)
