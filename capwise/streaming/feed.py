@@ -3,10 +3,10 @@
 * ``feed_bronze_ingest`` lands every page once as flattened rows through the
   file sink, whose commit log makes the landing exactly-once across restarts.
 * ``feed_stream_signings`` keeps distinct-signing counts, ignoring pages
-  fetched more than ``late_days`` after their day; the running counts are a
-  streaming aggregation whose state lives in the checkpoint.
-* ``incremental_signing_upsert`` keeps each person's latest signing in a
-  keyed table; its merge (maximum and set union) is order-free and idempotent.
+  fetched more than ``late_days`` after their day; a batch counts again the
+  years that it delivers to.
+* ``incremental_signing_upsert`` appends each person's latest signing per batch
+  and merges the batches when read (maximum and set union, in any order).
 """
 
 from __future__ import annotations
@@ -23,16 +23,12 @@ from capwise.functions.names import join_key
 from capwise.session import run_folder
 from capwise.sources.feed import FLAT_COLUMNS, PAGE, SIGNING_KEYS, flatten_transactions, signing_rows
 from capwise.sources.tables import FEED_DOCUMENTS, table_path
+from capwise.streaming.incremental import append, appended, current, keep_current
 from capwise.streaming.sources import read_parquet_stream, run_until_caught_up
-from capwise.streaming.state import PartitionedState
 
 # Pages fetched more than this many days after their day are ignored.
 LATE_DAYS = 15
 
-# Keyed output tables are split into parts so a batch rewrites only the
-# parts it touches: signings by year of the signing, people by key hash.
-KEY_PARTS = 64
-
 SIGNING_COUNTS = T.StructType([
     T.StructField("part", T.IntegerType()),
     T.StructField("player_name", T.StringType()),
@@ -43,7 +39,6 @@ SIGNING_COUNTS = T.StructType([
     T.StructField("copies", T.LongType()),
 ])
 LATEST_SIGNING = T.StructType([
-    T.StructField("part", T.IntegerType()),
     T.StructField("join_key", T.StringType()),
     T.StructField("latest", T.StructType([
         T.StructField("signed_date", T.DateType()),
@@ -95,22 +90,12 @@ def on_time_pages(pages: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
 def feed_stream_signings(spark: SparkSession, source: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     pages = on_time_pages(valid_pages(read_parquet_stream(spark, source, PAGE, max_files_per_trigger)))
-    counts = signing_rows(flatten_transactions(pages)).groupBy(*SIGNING_KEYS).agg(
-        F.count(F.lit(1)).alias("copies")).withColumn("part", F.year("signed_date"))
-    state = PartitionedState(spark, os.path.join(work, "table"), {"signings": SIGNING_COUNTS}, part="part")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Update mode emits the full new count of every key the batch changed.
-        if state.is_committed(batch_id):
-            return
-        parts = [r[0] for r in batch.select("part").distinct().collect()]
-        current = state.read("signings", parts)
-        merged = current.join(batch, list(SIGNING_KEYS), "left_anti").unionByName(batch.select(*current.columns))
-        state.commit(batch_id, parts, {"signings": merged})
-
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(upsert),
+    signings = signing_rows(flatten_transactions(pages)).select(F.year("signed_date").alias("part"), *SIGNING_KEYS)
+    table = os.path.join(work, "table")
+    count = lambda rows: rows.groupBy("part", *SIGNING_KEYS).agg(F.count(F.lit(1)).alias("copies"))
+    run_until_caught_up(signings.writeStream.foreachBatch(keep_current(table, "part", count)),
                         os.path.join(work, "checkpoint"))
-    return state.read("signings").drop("part")
+    return current(spark, table, SIGNING_COUNTS).drop("part")
 
 
 def feed_stream_signings_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -119,8 +104,8 @@ def feed_stream_signings_job(spark: SparkSession, root: str, work: str | None =
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("part", "join_key").agg(F.max("latest").alias("latest"),
-                                        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"))
+    return rows.groupBy("join_key").agg(F.max("latest").alias("latest"),
+                                        F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"))
 
 
 def incremental_signing_upsert(spark: SparkSession, source: str, work: str,
@@ -132,18 +117,13 @@ def incremental_signing_upsert(spark: SparkSession, source: str, work: str,
         F.struct("signed_date", "doc_id", "entry_pos", "tx_pos", "player_name", "position",
                  "old_team", "new_team").alias("latest"),
         F.array("signed_date").alias("dates"))
-    keyed = keyed.withColumn("part", F.pmod(F.xxhash64("join_key"), F.lit(KEY_PARTS)).cast("int"))
-    state = PartitionedState(spark, os.path.join(work, "table"), {"latest": LATEST_SIGNING}, part="part")
+    table = os.path.join(work, "table")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if state.is_committed(batch_id):
-            return
-        parts = [r[0] for r in batch.select("part").distinct().collect()]
-        merged = _latest_per_key(state.read("latest", parts).unionByName(_latest_per_key(batch)))
-        state.commit(batch_id, parts, {"latest": merged})
+        append(_latest_per_key(batch), table, batch_id)
 
     run_until_caught_up(keyed.writeStream.foreachBatch(upsert), os.path.join(work, "checkpoint"))
-    t = state.read("latest")
+    t = _latest_per_key(appended(spark, table, LATEST_SIGNING))
     return t.select("join_key", "latest.player_name", "latest.position", "latest.old_team",
                     "latest.new_team", "latest.signed_date", "latest.doc_id",
                     F.size("dates").cast("long").alias("times_signed"))

@@ -1,62 +1,63 @@
-"""Latest-version state with exact recomputation of the touched groups.
-
-Deliveries may repeat and a later version of a key replaces the earlier one
-whatever order they arrive in.  Each micro-batch
-
-1. keeps the latest delivery per key within the batch,
-2. merges it into the stored latest-per-key table,
-3. finds the result groups the batch can change (groups of the batch rows and
-   of the stored rows they replace), and
-4. recomputes exactly those groups from the merged table.
-
-Because groups are recomputed from stored rows rather than patched with
-deltas, floating-point sums equal a batch computation over the same rows.
-The state and the result are kept per season and committed together per
-batch id; a batch reads and rewrites only the seasons it delivers to, which
-assumes a play keeps its season across versions.
+"""Deliveries appended per micro-batch, and results kept current from them.
+
+Each micro-batch writes its rows to a folder of its own under ``<path>/rows``.  A
+batch that was stopped is run again over the same input and overwrites its folder,
+so nothing is counted twice or lost.  Stored rows are never rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capwise.operators.dedup import latest_version
-from capwise.streaming.state import PartitionedState
+from capwise.operators.upsert import _fs
+
+
+def append(batch: DataFrame, path: str, batch_id: int, *parts: str) -> DataFrame:
+    """Write the rows of one batch, split on the columns ``parts``, and read them back."""
+    folder = f"{path}/rows/batch={batch_id}"
+    batch.write.mode("overwrite").partitionBy(*parts).parquet(folder)
+    return batch.sparkSession.read.schema(batch.schema).parquet(folder)
+
+
+def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches so far."""
+    return _read(spark, f"{path}/rows", schema).select(*schema.fieldNames())
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that is absent, and so empty, until something was delivered."""
+    fs, folder = _fs(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
 
 
-class LatestRecompute:
-    def __init__(self, spark: SparkSession, state_path: str, key: str, version: str,
-                 latest_schema: T.StructType, groups: Sequence[str],
-                 expand: Callable[[DataFrame], DataFrame],
-                 aggregate: Callable[[DataFrame], DataFrame],
-                 result_schema: T.StructType):
-        self.key, self.version, self.groups = key, version, list(groups)
-        self.latest_cols = [f.name for f in latest_schema.fields]
-        self.expand, self.aggregate = expand, aggregate
-        self.state = PartitionedState(spark, state_path, {"latest": latest_schema, "result": result_schema},
-                                      part="season")
+def keep_current(path: str, part: str, compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps ``<path>/result`` equal to ``compute`` over all deliveries.
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.is_committed(batch_id):
+    ``compute`` groups by ``part`` (a season, a year), among others.  A batch computes
+    only the parts that it delivers to, from all their stored rows, and overwrites
+    only those, so sums equal a batch computation.  A row must keep its part
+    across versions.  Rows without a part form one of their own.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        touched = append(batch, path, batch_id, part).select(part).distinct()
+        values = [r[0] for r in touched.collect()]
+        if not values:
             return
-        # The seasons a batch delivers to are a handful of values.
-        seasons = [r[0] for r in batch.select("season").distinct().collect() if r[0] is not None]
-        stored = self.state.read("latest", seasons)
-        result = self.state.read("result", seasons)
-        incoming = latest_version(batch.where(F.col("season").isNotNull()).select(*self.latest_cols),
-                                  self.key, self.version)
-        replaced = stored.join(incoming.select(self.key), self.key, "left_semi")
-        merged = latest_version(stored.unionByName(incoming), self.key, self.version)
-        touched = (self.expand(incoming).select(*self.groups)
-                   .unionByName(self.expand(replaced).select(*self.groups)).distinct())
-        recomputed = self.aggregate(self.expand(merged).join(touched, self.groups, "left_semi"))
-        new_result = result.join(touched, self.groups, "left_anti").unionByName(
-            recomputed.select(*result.columns))
-        self.state.commit(batch_id, seasons, {"latest": merged, "result": new_result})
-
-    def result(self) -> DataFrame:
-        return self.state.read("result")
+        stored = appended(batch.sparkSession, path, batch.schema)
+        stored = stored.where(F.col(part).isin([v for v in values if v is not None])
+                              | (F.col(part).isNull() & F.lit(None in values)))
+        # The mark makes a part whose last result row is gone be overwritten as well.
+        marks = touched.withColumn("_mark", F.lit(True))
+        (compute(stored).unionByName(marks, allowMissingColumns=True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(f"{path}/result"))
+    return process
+
+
+def current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The result that ``keep_current`` holds."""
+    marked = T.StructType([*schema.fields, T.StructField("_mark", T.BooleanType())])
+    return _read(spark, f"{path}/result", marked).where("_mark is null").select(*schema.fieldNames())

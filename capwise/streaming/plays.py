@@ -3,8 +3,8 @@
 ``play_stream_efficiency`` keeps per-season role efficiency current while
 deliveries, repeats and corrections stream in; ``stream_team_week_epa`` keeps
 per-week offence EPA, ignoring deliveries more than ``late_days`` after the
-game day.  Both hold the latest version of each play as state and recompute
-only the groups a batch touches (see ``capwise.streaming.incremental``).
+game day.  Both append what is delivered and compute only the seasons a batch
+touches, from the latest version of each play (see ``capwise.streaming.incremental``).
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capwise.functions.conform import utc_midnight_micros
+from capwise.operators.dedup import latest_version
 from capwise.operators.rollup import efficiency, no_nan, role_rows
 from capwise.session import run_folder
 from capwise.sources.tables import PLAY_EVENTS, table_path
-from capwise.streaming.incremental import LatestRecompute
+from capwise.streaming.incremental import current, keep_current
 from capwise.streaming.sources import read_parquet_stream, run_until_caught_up
 
 PLAY_STATE = T.StructType([
@@ -57,30 +58,18 @@ TEAM_WEEK_RESULT = T.StructType([
 LATE_DAYS = 10
 
 
-def _efficiency_state(spark: SparkSession, state: str) -> LatestRecompute:
-    return LatestRecompute(
-        spark, state, "play_id", "ingested_at", PLAY_STATE, ["season", "role", "player_id"],
-        expand=role_rows,
-        aggregate=lambda rows: efficiency(rows, ["season", "role", "player_id"]),
-        result_schema=EFFICIENCY_RESULT)
+def _efficiency(deliveries: DataFrame) -> DataFrame:
+    plays = latest_version(deliveries, "play_id", "ingested_at")
+    return efficiency(role_rows(plays), ["season", "role", "player_id"])
 
 
-def _team_week_rows(plays: DataFrame) -> DataFrame:
-    return plays.select("season", "week", "posteam", no_nan("epa").alias("epa"))
-
-
-def _team_week_aggregate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("season", "week", "posteam").agg(
+def _team_week_epa(deliveries: DataFrame) -> DataFrame:
+    plays = latest_version(deliveries, "play_id", "ingested_at").withColumn("epa", no_nan("epa"))
+    return plays.groupBy("season", "week", "posteam").agg(
         F.count(F.lit(1)).alias("plays"), F.count("epa").alias("epa_plays"),
         F.coalesce(F.sum("epa"), F.lit(0.0)).alias("epa_total"))
 
 
-def _team_week_state(spark: SparkSession, state: str) -> LatestRecompute:
-    return LatestRecompute(
-        spark, state, "play_id", "ingested_at", PLAY_STATE, ["season", "week", "posteam"],
-        expand=_team_week_rows, aggregate=_team_week_aggregate, result_schema=TEAM_WEEK_RESULT)
-
-
 def on_time(plays: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Deliveries no later than ``late_days`` after the game day at 00:00 UTC."""
     limit = utc_midnight_micros("game_date") + late_days * 86_400_000_000
@@ -96,13 +85,13 @@ def run_play_stream(spark: SparkSession, source: str, work: str, kind: str,
     schema = spark.read.parquet(source).schema
     stream = read_parquet_stream(spark, source, schema, max_files_per_trigger)
     stream = stream.select(*[f.name for f in PLAY_STATE.fields])
+    compute, result = _efficiency, EFFICIENCY_RESULT
     if kind == "team_week":
-        stream = on_time(stream)
-        state = _team_week_state(spark, os.path.join(work, "state"))
-    else:
-        state = _efficiency_state(spark, os.path.join(work, "state"))
-    run_until_caught_up(stream.writeStream.foreachBatch(state.process), os.path.join(work, "checkpoint"))
-    return state.result()
+        stream, compute, result = on_time(stream), _team_week_epa, TEAM_WEEK_RESULT
+    table = os.path.join(work, "table")
+    run_until_caught_up(stream.writeStream.foreachBatch(keep_current(table, "season", compute)),
+                        os.path.join(work, "checkpoint"))
+    return current(spark, table, result)
 
 
 def play_stream_efficiency_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

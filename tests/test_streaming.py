@@ -1,13 +1,18 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from capwise.operators.dedup import latest_version
 from capwise.operators.rollup import role_efficiency
 from capwise.plans.stats import play_latest_version
-from capwise.sources.feed import FLAT_COLUMNS, flatten_transactions
-from capwise.streaming.feed import feed_bronze_ingest, feed_stream_signings, incremental_signing_upsert
-from capwise.streaming.plays import run_play_stream
+from capwise.sources.feed import FLAT_COLUMNS, SIGNING_KEYS, flatten_transactions, signing_rows
+from capwise.streaming import incremental
+from capwise.streaming.feed import (
+    feed_bronze_ingest, feed_stream_signings, incremental_signing_upsert, on_time_pages)
+from capwise.streaming.incremental import appended
+from capwise.streaming.plays import on_time, run_play_stream
 
 
 def _split(spark, df, folder, parts, by):
@@ -33,6 +38,10 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _texts(df):
+    return sorted(map(str, df.collect()))
+
+
 def test_play_stream_restart_equals_batch(spark, data_dir, scratch):
     plays = spark.read.parquet(os.path.join(data_dir, "sf0.001", "play_events.parquet"))
     # Corrections and repeats arrive out of order: split by a scrambled key.
@@ -62,22 +71,32 @@ def test_feed_streams_restart_without_duplicates(spark, data_dir, scratch):
     got = feed_bronze_ingest(spark, inbox, landed, ck)
     assert _rows(got) == _rows(flatten_transactions(pages).select(*FLAT_COLUMNS))
     sig = feed_stream_signings(spark, inbox, os.path.join(scratch, "sig"))
-    assert sig.count() == sig.select("player_name", "position", "old_team", "new_team", "signed_date").distinct().count()
+    exp = signing_rows(flatten_transactions(on_time_pages(pages))).groupBy(*SIGNING_KEYS).count()
+    assert _texts(sig) == _texts(exp.withColumnRenamed("count", "copies").select(*sig.columns))
     latest = incremental_signing_upsert(spark, inbox, os.path.join(scratch, "latest"))
-    assert latest.count() == latest.select("join_key").distinct().count()
+    whole = os.path.join(scratch, "whole")
+    pages.coalesce(1).write.parquet(whole)
+    assert _texts(latest) == _texts(incremental_signing_upsert(spark, whole, os.path.join(scratch, "at-once")))
 
 
-def test_manifests_give_the_same_state(spark, data_dir, scratch, monkeypatch):
-    from capwise.streaming.state import PartitionedState
-    monkeypatch.setattr(PartitionedState, "MANIFEST_EVERY", 2)
+def test_batch_stopped_halfway_runs_again(spark, data_dir, scratch, monkeypatch):
+    """The second batch stops after its rows are stored and before its result is."""
     plays = spark.read.parquet(os.path.join(data_dir, "sf0.001", "play_events.parquet"))
     parts = _split(spark, plays, os.path.join(scratch, "src"), 5, F.xxhash64("play_id", "ingested_at"))
     inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
     _feed_into(parts, inbox, 5)
+    batches = []
+
+    def stop_in_second(*args):
+        batches.append(args)
+        if len(batches) == 2:
+            raise RuntimeError("stopped halfway")
+        return appended(*args)
+
+    monkeypatch.setattr(incremental, "appended", stop_in_second)
+    with pytest.raises(Exception, match="stopped halfway"):
+        run_play_stream(spark, inbox, work, "team_week", max_files_per_trigger=1)
     got = run_play_stream(spark, inbox, work, "team_week", max_files_per_trigger=1)
-    assert os.path.isdir(os.path.join(work, "state", "manifest"))
-    from capwise.streaming.plays import on_time
-    from capwise.operators.dedup import latest_version
     latest = latest_version(on_time(plays), "play_id", "ingested_at")
     exp = latest.groupBy("season", "week", "posteam").agg(
         F.count(F.lit(1)).alias("plays"), F.count("epa").alias("epa_plays"),
@@ -86,3 +105,22 @@ def test_manifests_give_the_same_state(spark, data_dir, scratch, monkeypatch):
     assert len(g) == len(e)
     for a, b in zip(g, e):
         assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-9
+
+
+def test_nothing_delivered_gives_empty_results(spark, data_dir, scratch):
+    plays = spark.read.parquet(os.path.join(data_dir, "sf0.001", "play_events.parquet"))
+    source = os.path.join(scratch, "none")
+    plays.limit(0).write.parquet(source)
+    assert run_play_stream(spark, source, os.path.join(scratch, "work"), "efficiency").count() == 0
+
+
+def test_plays_without_a_season_are_kept(spark, data_dir, scratch):
+    plays = spark.read.parquet(os.path.join(data_dir, "sf0.001", "play_events.parquet"))
+    plays = plays.withColumn("season", F.when(F.col("play_id") % 3 > 0, F.col("season")))
+    source = os.path.join(scratch, "source")
+    plays.write.parquet(source)
+    got = run_play_stream(spark, source, os.path.join(scratch, "work"), "efficiency")
+    exp = role_efficiency(play_latest_version(plays))
+    keys = ["season", "role", "player_id", "plays"]
+    assert _texts(got.select(keys)) == _texts(exp.select(keys))
+    assert got.where("season is null").count() > 0
