@@ -123,38 +123,48 @@ def _send(length: int, buckets: int, hot: np.ndarray):
     return run
 
 
-def suffix_array(data: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """The sorted suffixes, and their ranks by the first 8, 16, 32 ... bytes (prefix doubling)."""
+def suffix_array(data: np.ndarray, room: np.ndarray | None = None) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """The sorted suffixes, and their ranks by the first 7, 14, 28 ... bytes (prefix doubling).
+
+    ``room`` is the number of bytes from each place to the end of its string; by
+    default all data are one string.  A suffix ends with its string, and an end
+    sorts before every byte, so suffixes that share a prefix always lie together.
+    """
     n = len(data)
-    padded, key = np.concatenate((data, np.zeros(8, np.uint8))).astype(np.uint64), np.zeros(n, np.uint64)
-    for j in range(8):
-        key = key << np.uint64(8) | padded[j:j + n]
-    ranks, size = [], 8
+    room = n - np.arange(n) if room is None else room
+    # nine bits a byte: 0 is the end of a string
+    padded, key = np.concatenate((data.astype(np.uint64) + np.uint64(1), np.zeros(7, np.uint64))), np.zeros(n, np.uint64)
+    for j in range(7):
+        key = key << np.uint64(9) | padded[j:j + n] * (room > j)
+    ranks, size, kinds = [], 7, 0
     while True:
         order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
         ranks.append((size, rank))
-        if rank[order[-1]] == n - 1 or size >= 2 * n:
+        before, kinds = kinds, rank[order[-1]] + 1
+        if kinds in (n, before):  # suffixes that are still equal are equal to their ends
             return order, ranks
         after = np.zeros(n, np.int64)
         after[:max(n - size, 0)] = rank[size:] + 1
-        key = rank.astype(np.uint64) * np.uint64(n + 1) + after.astype(np.uint64)
+        key = rank.astype(np.uint64) * np.uint64(n + 1) + (after * (room > size)).astype(np.uint64)
         size *= 2
 
 
-def common_prefixes(data: np.ndarray, ranks: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The length of the common prefix of the suffixes at ``a`` and ``b``, pair by pair."""
-    n, out = len(data), np.zeros(len(a), np.int64)
+def common_prefixes(data: np.ndarray, ranks: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray,
+                    room: np.ndarray | None = None) -> np.ndarray:
+    """The length of the common prefix of the suffixes at ``a`` and ``b``, pair by pair; ``room`` as above."""
+    n = len(data)
+    most = n - np.maximum(a, b) if room is None else np.minimum(room[a], room[b])
+    last = ranks[-1][1]
+    out = np.where(last[a] == last[b], most, 0)
     for size, rank in reversed(ranks):
         i, j = a + out, b + out
-        inside = np.maximum(i, j) + size <= n
-        out += size * (inside & (rank[np.minimum(i, n - 1)] == rank[np.minimum(j, n - 1)]))
-    for _ in range(7):
+        out += size * ((out + size <= most) & (rank[np.minimum(i, n - 1)] == rank[np.minimum(j, n - 1)]))
+    for _ in range(6):
         i, j = a + out, b + out
-        inside = np.maximum(i, j) < n
-        same = inside & (data[np.minimum(i, n - 1)] == data[np.minimum(j, n - 1)])
+        same = (out < most) & (data[np.minimum(i, n - 1)] == data[np.minimum(j, n - 1)])
         out += same
         if not same.any():
             break
@@ -184,10 +194,10 @@ class Repeats:
         data = np.frombuffer(b"".join(strings), np.uint8)
         self.begin = np.cumsum(sizes) - sizes
         self.owner = np.repeat(np.arange(len(strings)), sizes)
-        order, ranks = suffix_array(data)
-        left_in = (self.begin + sizes)[self.owner] - np.arange(len(data))
-        self.order = order = order[left_in[order] >= length]
-        near = np.minimum(common_prefixes(data, ranks, order[:-1], order[1:]), np.minimum(left_in[order[:-1]], left_in[order[1:]]))
+        room = (self.begin + sizes)[self.owner] - np.arange(len(data))
+        order, ranks = suffix_array(data, room)
+        self.order = order = order[room[order] >= length]
+        near = common_prefixes(data, ranks, order[:-1], order[1:], room)
         before = np.where(order == self.begin[self.owner[order]], 256 + np.arange(len(order)), data[order - 1])
         changes = np.concatenate(([0], np.cumsum(before[1:] != before[:-1])))
         edges = np.flatnonzero(np.diff(np.concatenate(([False], near >= length, [False])).astype(np.int8)))

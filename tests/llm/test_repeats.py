@@ -69,6 +69,31 @@ def test_suffix_array_and_intervals():
     assert list(repeats.intervals([2, 5, 5, 1, 3], 2)) == [(1, 3, 5), (0, 3, 2), (4, 5, 3)]
 
 
+def test_strings_that_end_in_a_shared_passage():
+    rng = random.Random(7)
+    text = lambda n: bytes(rng.choice(b"ab \x00\xff") for _ in range(n))
+    for length in (3, 40):
+        for _ in range(30):
+            passage = text(2 * length)
+            strings = list({text(rng.randrange(4)) + passage[rng.randrange(length):rng.randrange(length, 2 * length + 1)]
+                            + text(rng.choice((0, 0, 2))) for _ in range(12)})
+            seen = Counter(s[i:i + length] for s in strings for i in range(len(s) - length + 1))
+            expected = {(k, i + j) for k, s in enumerate(strings) for i in range(len(s) - length + 1)
+                        if seen[s[i:i + length]] > 1 for j in range(length)}
+            found = zip(*repeats.Repeats(strings, length).covered())
+            assert {(k, i) for k, a, b in found for i in range(a, b)} == expected
+
+
+def test_documents_that_end_in_a_shared_passage(spark):
+    rng = random.Random(1)
+    text = lambda n: "".join(rng.choice("ab ") for _ in range(n))
+    passage = text(120)
+    rows = [(i, text(9) + passage[:rng.randrange(40, 121)] + (text(20) if i % 3 == 0 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = repeats.without_repeats(docs, 40, 1).drop("kept").collect()
+    assert sorted(map(tuple, got)) == plain(rows, 40)
+
+
 def test_groups_hold_every_occurrence(spark):
     shared = "".join(chr(97 + i * 7 % 26) for i in range(26)) + "0123456789"
     docs = spark.createDataFrame([(i, f"{'xyz'[i]}{i}" * 4 + shared + f"{'uvw'[i]}{i}" * 4) for i in range(3)], "doc_id long, text string")
