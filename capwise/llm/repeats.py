@@ -9,7 +9,8 @@ all its occurrences.  Strings end where their minimiser changes, so a repeat
 longer than a string is reported in overlapping pieces.
 
 Skew: a task sends equal strings once and reports its own copies itself, and
-grams that very many windows would choose are chosen last.
+grams that very many windows would choose are chosen last.  When groups are asked
+for, the places of all copies travel with the one string, as each group lists them.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _found(repeat, size, doc, tag, start, stop) -> pa.RecordBatch:
                                       ["repeat", "length", "doc_id", "tag", "start", "stop"])
 
 
-def _send(length: int, buckets: int, hot: np.ndarray):
+def _send(length: int, buckets: int, hot: np.ndarray, every_group: bool):
     kinds = [pa.int32(), pa.binary(), *map(pa.list_, (pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))]
     names = ["bucket", "strings", "size", "low", "again", "doc", "tag", "start", "repeat"]
 
@@ -104,7 +105,7 @@ def _send(length: int, buckets: int, hot: np.ndarray):
             strings = list(seen)
             copied = np.array([len(own) > 1 for own in seen.values()])
             out = []
-            if copied.any():
+            if copied.any() and not every_group:
                 groups = [(s, own) for s, own in seen.items() if len(own) > 1]
                 own = np.concatenate([g for _, g in groups])
                 out.append((number % buckets, None, np.repeat([len(s) for s, _ in groups], [len(g) for _, g in groups]), [], [],
@@ -116,8 +117,13 @@ def _send(length: int, buckets: int, hot: np.ndarray):
             for a, b in zip(cuts[:-1], cuts[1:]):
                 parts, own = [strings[i] for i in by[a:b]], ordered[a:b]
                 # a repeat inside the string is marked by a negative size
-                size = np.array([len(p) for p in parts]) * np.where(twice[own], -1, 1)
-                out.append((bucket[own[0]], C.ZSTD.compress(b"".join(parts), asbytes=True), size, short[own], copied[by[a:b]],
+                size, again = np.array([len(p) for p in parts]) * np.where(twice[own], -1, 1), copied[by[a:b]]
+                if every_group:  # the further places of a string follow it with size 0
+                    places = [seen[p] for p in parts]
+                    n = np.array([len(p) for p in places])
+                    own, size, again = np.concatenate(places), np.repeat(size, n), np.repeat(again, n)
+                    size[np.arange(len(own)) != np.repeat(np.cumsum(n) - n, n)] = 0
+                out.append((bucket[own[0]], C.ZSTD.compress(b"".join(parts), asbytes=True), size, short[own], again,
                             chunk.doc[owner[first[own]]], chunk.tag[owner[first[own]]], start[own], []))
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*out), kinds)], names)
     return run
@@ -277,8 +283,10 @@ def _scan(length: int, every_group: bool):
                     continue
                 text, at = C.ZSTD.decompress(row[1].as_py(), int(np.abs(size).sum()), asbytes=True), 0
                 for n, value, more, *place in zip(*(x.tolist() for x in (size, low, again, doc, tag, start))):
-                    bucket.add(text[at:at + abs(n)], value, n < 0, more, tuple(place))
-                    at += abs(n)
+                    if n:
+                        string, twice = text[at:at + abs(n)], n < 0
+                        at += abs(n)
+                    bucket.add(string, value, twice, more, tuple(place))
         rows: list[tuple] = []
         for text, places in bucket.places.items():
             if len(places) > 1 and len(set(places)) > 1 or text in bucket.again:
@@ -308,7 +316,7 @@ def _repeats(docs: DataFrame, length: int, buckets: int | None, every_group: boo
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, share = C.tagged(docs), 1 / (8 * buckets)
     hot = C.frequent(rows.mapInArrow(_count(length, share), "value long, n long"), share)
-    return (rows.mapInArrow(_send(length, buckets, hot), SENT).repartitionById(buckets, F.col("bucket"))
+    return (rows.mapInArrow(_send(length, buckets, hot, every_group), SENT).repartitionById(buckets, F.col("bucket"))
             .mapInArrow(_scan(length, every_group), FOUND))
 
 

@@ -105,3 +105,17 @@ def test_groups_hold_every_occurrence(spark):
     assert {d: (min(s)[0], max(e for _, e in s)) for d, s in spans.items()} == {i: (8, 8 + len(shared)) for i in range(3)}
     for repeat in {r.repeat for r in rows}:
         assert {r.doc_id for r in rows if r.repeat == repeat} == {0, 1, 2}
+
+
+def test_groups_hold_every_copy_of_a_string(spark):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    shared = text(36)
+    whole = text(20) + shared + text(20)
+    docs = spark.createDataFrame([(0, whole), (1, whole), (2, text(9) + shared + text(9))], "doc_id long, text string").coalesce(1)
+    rows = repeats.repeat_groups(docs, 30).collect()
+    assert len(rows) == len(set(rows))
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.repeat, set()).add(r.doc_id)
+    assert {0, 1, 2} in groups.values() and all(docs in ({0, 1}, {0, 1, 2}) for docs in groups.values())
