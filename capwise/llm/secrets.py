@@ -22,8 +22,13 @@ KINDS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 24
+#: Words and numbers joined by separators, as in the names of pages; a part is too short to be a key of its own.
+WORDS = r"[/_=+-]*(([0-9]{0,4}[A-Za-z]{1,15}[0-9]{0,4}|[0-9]+)([/_=+-]+|$))++$"
 #: Character class: (pattern of the whole run, bits of entropy that a window must reach).
-CLASSES = {"hex": (r"^[0-9A-Fa-f-]+$", 3.2), "key": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 4.0)}
+#: 99 of 100 random keys of WINDOW characters of base 36 or base 32 reach the bits of "lower" and "upper".
+CLASSES = {"hex": (r"^[0-9A-Fa-f-]+$", 3.2), "key": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]).+$", 4.0),
+           "lower": (rf"^(?=.*[0-9])(?=.*[a-z])(?!{WORDS})[^A-Z]+$", 3.6),
+           "upper": (rf"^(?=.*[0-9])(?=.*[A-Z])(?!{WORDS})[^a-z]+$", 3.5)}
 #: Runs that look random and are no secrets: UUIDs, dates and numbers, placeholders, one character repeated, paths.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^[0-9_/+=-]+$|(?i:example|placeholder|changeme|xxxx)"
            r"|(.)\1{7}|^(/?[A-Za-z_-]+[0-9]{0,4}/)+[A-Za-z0-9_-]*$")
@@ -84,7 +89,7 @@ def find(docs: DataFrame) -> DataFrame:
     runs = _matches(text, CANDIDATE, 0, WINDOW, "entropy", len(KINDS))
     rows = rows.select("row", F.array_sort(F.concat(*found)).alias("base"), F.filter(
         runs, lambda s: s["text"].rlike("[0-9]") & ~s["text"].rlike(ALLOWED)).alias("runs"))
-    high = lambda s: F.array_max(F.array(*(s["text"].rlike(p) & (window_entropy(s["text"]) >= bits) for p, bits in CLASSES.values())))
+    high = lambda s: F.least(*(F.when(s["text"].rlike(p), bits) for p, bits in CLASSES.values())) <= window_entropy(s["text"])
     free = F.filter("runs", lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
     return rows.select("row", "base", F.array_sort(F.concat("base", F.filter(free, high))).alias("spans"))
 
