@@ -31,7 +31,7 @@ CLASSES = {"hex": (r"^[0-9A-Fa-f-]+$", 3.2), "key": (r"^(?=.*[0-9])(?=.*[A-Z])(?
            "upper": (rf"^(?=.*[0-9])(?=.*[A-Z])(?!{WORDS})[^a-z]+$", 3.5)}
 #: Runs that look random and are no secrets: UUIDs, dates and numbers, placeholders, one character repeated, paths.
 ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^[0-9_/+=-]+$|(?i:example|placeholder|changeme|xxxx)"
-           r"|(.)\1{7}|^(/?[A-Za-z_-]+[0-9]{0,4}/)+[A-Za-z0-9_-]*$")
+           r"|(.)\1{7}|^(/?[A-Za-z_-]+[0-9]{0,4}/)++([A-Za-z_-]+[0-9]{0,4})?$")
 SPAN = "array<struct<start:long,rank:int,kind:string,stop:long,text:string>>"
 
 
