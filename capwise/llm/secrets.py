@@ -30,7 +30,7 @@ CLASSES = {"hex": (r"^[0-9A-Fa-f-]+$", 3.2), "key": (r"^(?=.*[0-9])(?=.*[A-Z])(?
            "lower": (rf"^(?=.*[0-9])(?=.*[a-z])(?!{WORDS})[^A-Z]+$", 3.6),
            "upper": (rf"^(?=.*[0-9])(?=.*[A-Z])(?!{WORDS})[^a-z]+$", 3.5)}
 #: Runs that look random and are no secrets: UUIDs, dates and numbers, placeholders, one character repeated, paths.
-ALLOWED = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^[0-9_/+=-]+$|(?i:example|placeholder|changeme|xxxx)"
+ALLOWED = (r"^[/_=+-]?[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}[/_=+-]?$|^[0-9_/+=-]+$|(?i:example|placeholder|changeme|xxxx)"
            r"|(.)\1{7}|^(/?[A-Za-z_-]+[0-9]{0,4}/)++([A-Za-z_-]+[0-9]{0,4})?$")
 SPAN = "array<struct<start:long,rank:int,kind:string,stop:long,text:string>>"
 
@@ -76,21 +76,38 @@ def window_entropy(run: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda seen: math.log2(WINDOW) - seen["least"] / WINDOW)
 
 
+def _uncovered(run: Column, base: Column) -> Column:
+    """The parts of a run, of WINDOW characters at least, that no span of ``base`` covers."""
+    def part(seen: Column, stop: Column) -> Column:
+        start = seen["at"]
+        text = F.substring(run["text"], (start - run["start"] + 1).cast("int"), (stop - start).cast("int"))
+        span = F.struct(start.alias("start"), run["rank"].alias("rank"), run["kind"].alias("kind"), stop.alias("stop"), text.alias("text"))
+        return F.when(stop - start >= WINDOW, F.array_append(seen["parts"], span)).otherwise(seen["parts"])
+
+    def step(seen: Column, span: Column) -> Column:
+        return F.struct(F.greatest(seen["at"], span["stop"]).alias("at"), part(seen, span["start"]).alias("parts"))
+
+    over = F.filter(base, lambda b: (b["start"] < run["stop"]) & (run["start"] < b["stop"]))
+    start = F.struct(run["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+    return F.aggregate(over, start, step, lambda seen: part(seen, run["stop"]))
+
+
 def find(docs: DataFrame) -> DataFrame:
     """(row, base, spans), one row for each row of ``docs``; ``row`` holds its columns.
 
-    ``base`` are the patterns' matches, ``spans`` also runs of high entropy that
-    no match overlaps; both are sorted by start, then in the order of the kinds.
+    ``base`` are the patterns' matches, ``spans`` also what no match
+    covers of runs of high entropy; both are sorted by start, then in the order of
+    the kinds.
     Offsets are code points, ends exclusive.  A null text has no spans.
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"))
     found = [_matches(text, *spec, kind, rank) for rank, (kind, spec) in enumerate(KINDS.items())]
     runs = _matches(text, CANDIDATE, 0, WINDOW, "entropy", len(KINDS))
-    rows = rows.select("row", F.array_sort(F.concat(*found)).alias("base"), F.filter(
-        runs, lambda s: s["text"].rlike("[0-9]") & ~s["text"].rlike(ALLOWED)).alias("runs"))
+    rows = rows.select("row", F.array_sort(F.concat(*found)).alias("base"), runs.alias("runs"))
+    free = F.filter(F.flatten(F.transform("runs", lambda s: _uncovered(s, F.col("base")))),
+                    lambda s: s["text"].rlike("[0-9]") & ~s["text"].rlike(ALLOWED))
     high = lambda s: F.least(*(F.when(s["text"].rlike(p), bits) for p, bits in CLASSES.values())) <= window_entropy(s["text"])
-    free = F.filter("runs", lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
     return rows.select("row", "base", F.array_sort(F.concat("base", F.filter(free, high))).alias("spans"))
 
 
