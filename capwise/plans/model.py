@@ -73,8 +73,12 @@ def fit_and_flag(history: DataFrame, target_year: int) -> DataFrame:
         .otherwise("fair").alias("flag"))
 
 
-def fair_aav_model_job(spark: SparkSession, root: str, target_year: int = 2026, first_year: int = 2018,
+def fair_aav_model_job(spark: SparkSession, root: str, target_year: int = 2026, first_year: int | None = None,
                        month: int = 3, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The target month's signings with their fair AAV; ``first_year`` is the feed's first year unless given."""
+    if first_year is None:
+        feed = Tables(spark, root).feed_documents().where(F.month("feed_date") == month)
+        first_year = feed.agg(F.min(F.year("feed_date"))).first()[0] or target_year
     history = materialize(march_history(spark, root, first_year, target_year, month, threshold),
                           "march-history")
     history = with_games(history, Tables(spark, root).player_weeks())

@@ -52,3 +52,18 @@ def test_fair_aav_model_beats_the_mean_on_held_out_year(spark, data_dir):
     assert err.m <= err.b * 1.05
     flagged = model.fit_and_flag(history, 2026).collect()
     assert flagged and all(r.flag in ("bargain", "fair", "premium") for r in flagged)
+
+
+def test_fair_aav_model_learns_from_the_first_year_of_the_feed(spark, data_dir, scratch, monkeypatch):
+    root = os.path.join(data_dir, "sf0.01")
+    feed = Tables(spark, root).feed_documents()
+    older = feed.where("year(feed_date) = 2018").withColumn("feed_date", F.add_months("feed_date", -24).cast(feed.schema["feed_date"].dataType))
+    feed.unionByName(older).write.parquet(f"{scratch}/feed_documents.parquet")
+    asked = []
+    monkeypatch.setattr(model, "march_history", lambda spark, root, first, *rest: asked.append(first))
+    monkeypatch.setattr(model, "materialize", lambda history, name: history)
+    monkeypatch.setattr(model, "with_games", lambda history, weeks: history)
+    monkeypatch.setattr(model, "fit_and_flag", lambda history, year: history)
+    monkeypatch.setattr(Tables, "player_weeks", lambda tables: None)
+    model.fair_aav_model_job(spark, scratch)
+    assert asked == [2016]
