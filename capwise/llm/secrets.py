@@ -4,7 +4,7 @@ Three patterns find passwords in assignments, access keys and long hex strings.
 Further candidates are long runs of key characters.  A window slides over each,
 and its Shannon entropy follows from character counts that change by one
 character in and one out; each character class has its own threshold.  Runs on
-the allow-list, such as UUIDs and placeholders, are passed over.
+the allow-list, such as UUIDs and placeholders, and names made of words are passed over.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ CLASSES = {"hex": (r"^[0-9A-Fa-f-]+$", 3.2), "key": (r"^(?=.*[0-9])(?=.*[A-Z])(?
 #: Runs that look random and are no secrets: UUIDs, dates and numbers, placeholders, one character repeated, paths.
 ALLOWED = (r"^[/_=+-]?[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}[/_=+-]?$|^[0-9_/+=-]+$|(?i:example|placeholder|changeme|xxxx)"
            r"|(.)\1{7}|^(/?[A-Za-z_-]+[0-9]{0,4}/)++([A-Za-z_-]+[0-9]{0,4})?$")
+#: A word in a name of mixed case.
+WORD = r"[A-Za-z](?=[a-z]{0,15}[aeiouy])[a-z]{3,16}"
+#: Counts up to WINDOW that one long holds, and their width.
+COUNT_BITS, COUNTS_A_LONG = 5, 12
 SPAN = "array<struct<start:long,rank:int,kind:string,stop:long,text:string>>"
 
 
@@ -56,24 +60,37 @@ def _matches(text: Column, pattern: str, group: int, least: int, kind: str, rank
 def window_entropy(run: Column) -> Column:
     """The highest entropy, in bits a character, of any WINDOW characters of an ASCII string.
 
-    With counts c the entropy is log2(WINDOW) - sum(c log2 c) / WINDOW; a step changes two counts.
+    With counts c the entropy is log2(WINDOW) - sum(c log2 c) / WINDOW.  The run is
+    split into character codes once.  Each step lets one character out of the window
+    (a negative code) or in, and so changes one count; the counts are packed in a few
+    longs.  Time grows with the length of the run.
     """
-    weight = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(F.lit(0.0))
-    code = lambda i: F.ascii(F.substring(run, i, 1))
-
-    def change(seen: Column, at: Column, by: int) -> Column:
-        old = F.element_at(seen["counts"], at)
-        return F.struct(F.transform(seen["counts"], lambda c, i: F.when(i + 1 == at, c + by).otherwise(c)).alias("counts"),
-                        (seen["sum"] + weight(old + by) - weight(old)).alias("sum"), seen["least"].alias("least"))
-
-    def step(seen: Column, i: Column) -> Column:
-        grown = change(seen, code(i), 1)
-        moved = F.when(i > WINDOW, change(grown, code(i - WINDOW), -1)).otherwise(grown)
-        return F.struct(moved["counts"].alias("counts"), moved["sum"].alias("sum"),
-                        F.when(i >= WINDOW, F.least(seen["least"], moved["sum"])).otherwise(seen["least"]).alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 127).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda seen: math.log2(WINDOW) - seen["least"] / WINDOW)
+    codes = F.transform(F.split(run, ""), lambda c: F.ascii(c))
+    leaving = F.concat(F.array_repeat(F.lit(0), WINDOW), codes)
+    moves = F.flatten(F.zip_with(F.slice(leaving, 1, F.length(run)), codes, lambda out, new: F.array(-out, new)))
+    weight = lambda c: c * math.log2(c) if c else 0.0
+    gain = F.array(*(F.lit(weight(c + 1) - weight(c)) for c in range(WINDOW)))
+
+    def step(seen: Column, move: Column) -> Column:
+        place = F.abs(move) % COUNTS_A_LONG * COUNT_BITS
+        at = F.floor(F.abs(move) / COUNTS_A_LONG)
+        count = F.call_function("shiftright", F.get(seen["counts"], at), place).bitwiseAND(F.lit(2 ** COUNT_BITS - 1))
+        one = F.call_function("shiftleft", F.signum(move).cast("long"), place)
+        return F.struct(
+            F.transform(seen["counts"], lambda packed, i: F.when(i == at, packed + one).otherwise(packed)).alias("counts"),
+            F.when(move > 0, seen["sum"] + F.get(gain, count)).when(move < 0, seen["sum"] - F.get(gain, count - 1))
+            .otherwise(seen["sum"]).alias("sum"),
+            F.when(move < 0, F.least(seen["least"], seen["sum"])).otherwise(seen["least"]).alias("least"))
+
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), 128 // COUNTS_A_LONG + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
+    entropy = F.aggregate(moves, start, step, lambda seen: math.log2(WINDOW) - F.least(seen["least"], seen["sum"]) / WINDOW)
+    return F.when(F.length(run) >= WINDOW, entropy).otherwise(F.lit(0.0))
+
+
+def reads_as_words(run: Column) -> Column:
+    """Whether half of the letters and digits stand in words, as in ``getUserProfileById``: four letters or more with a vowel."""
+    words = F.regexp_extract_all(run, F.lit(WORD), F.lit(0))
+    return 2 * F.length(F.array_join(words, "")) >= F.length(F.regexp_replace(run, "[/_=+-]", ""))
 
 
 def _uncovered(run: Column, base: Column) -> Column:
@@ -106,7 +123,7 @@ def find(docs: DataFrame) -> DataFrame:
     runs = _matches(text, CANDIDATE, 0, WINDOW, "entropy", len(KINDS))
     rows = rows.select("row", F.array_sort(F.concat(*found)).alias("base"), runs.alias("runs"))
     free = F.filter(F.flatten(F.transform("runs", lambda s: _uncovered(s, F.col("base")))),
-                    lambda s: s["text"].rlike("[0-9]") & ~s["text"].rlike(ALLOWED))
+                    lambda s: s["text"].rlike("[0-9]") & ~s["text"].rlike(ALLOWED) & ~reads_as_words(s["text"]))
     high = lambda s: F.least(*(F.when(s["text"].rlike(p), bits) for p, bits in CLASSES.values())) <= window_entropy(s["text"])
     return rows.select("row", "base", F.array_sort(F.concat("base", F.filter(free, high))).alias("spans"))
 
