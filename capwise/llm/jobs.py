@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capwise.llm import (
-    decontamination, host_rules, jaccard, packing, phrase_dedup, quality_model, repeats, secrets, url_rules)
+    decontamination, exact_copies, host_rules, jaccard, packing, phrase_dedup, quality_model, repeats, secrets, url_rules)
 from capwise.llm.url_rules import Rule
 
 URL_RULES = [Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
@@ -88,3 +88,9 @@ def quality_scores_job(spark: SparkSession, root: str) -> DataFrame:
     machine = quality_model.fit(docs, read(spark, root, "labels").where(~held_out("doc_id")))
     return quality_model.score(docs, machine).select(
         "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def exact_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays: the one with the largest id."""
+    return exact_copies.mark_copies(read(spark, root, "documents"), largest=True).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
