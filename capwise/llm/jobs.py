@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capwise.llm import (
-    decontamination, exact_copies, hard_negatives, host_rules, jaccard, packing, phrase_dedup, quality_model, repeats, secrets, url_rules)
+    decontamination, exact_copies, hard_negatives, host_rules, jaccard, packing, phrase_dedup, quality_model, repeats, secrets, url_rules, whitening)
 from capwise.llm.url_rules import Rule
 
 URL_RULES = [Rule("org/", "allow"), Rule("example.org/es/", "block"), Rule("example.org/en/1", "block"),
@@ -100,3 +100,8 @@ def hard_negatives_job(spark: SparkSession, root: str) -> DataFrame:
     """Hard negatives for every fiftieth vector; every seventh label is wrong on purpose, as noise that mining must bear."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(read(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's coordinates on the four leading components, scaled to unit variance."""
+    return whitening.whiten(read(spark, root, "embeddings"))
