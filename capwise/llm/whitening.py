@@ -89,10 +89,14 @@ def _rayleigh(a: np.ndarray, shift: float, earlier: list[np.ndarray], seed: int)
         return v
 
     def solved(shift: float, v: np.ndarray) -> np.ndarray:
-        try:
-            return clean(np.linalg.solve(a - shift * np.eye(len(a)), v))
-        except np.linalg.LinAlgError:  # the shift is an eigenvalue to the last bit
-            return clean(np.linalg.solve(a - shift * (1 + 1e-15) * np.eye(len(a)), v))
+        for nudge in (0, 1e-14, 1e-13):  # for a shift that is an eigenvalue to the last bit
+            try:
+                w = np.linalg.solve(a - (shift + nudge * np.abs(a).max()) * np.eye(len(a)), v)
+            except np.linalg.LinAlgError:
+                continue
+            if np.isfinite(w).all():
+                return clean(w / np.abs(w).max())
+        return v
 
     vector = clean(np.random.default_rng(seed).normal(size=len(a)))
     for _ in range(3):  # settle on what is nearest to the shift first
