@@ -37,6 +37,7 @@ def _merged(largest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             if not batch.num_rows:
                 continue
+            batch = pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)  # all columns nullable, like those held
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             same = np.ones(table.num_rows - 1, bool)
             for name in ("at", "digest", "proof"):
@@ -44,8 +45,8 @@ def _merged(largest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 same &= pc.equal(column[1:], column[:-1]).to_numpy()
             first = np.flatnonzero(np.concatenate(([True], ~same)))
             ids, n = table["id"].to_numpy(), table["n"].to_numpy()
-            table = table.take(first).set_column(3, "id", pa.array(best.reduceat(ids, first)))
-            table = table.set_column(4, "n", pa.array(np.add.reduceat(n, first))).combine_chunks()
+            table = table.take(first).set_column(3, "id", [best.reduceat(ids, first)]).set_column(
+                4, "n", [np.add.reduceat(n, first)]).combine_chunks()
             yield from table[:-1].to_batches()
             held = table[-1:].to_batches()[0]
         if held is not None:

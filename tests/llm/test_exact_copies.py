@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from capwise.llm import exact_copies
@@ -38,7 +39,16 @@ def test_copies_equal_a_plain_grouping(spark):
     assert marked(spark, [], True) == []
 
 
-def test_rounds_end_with_one_entry_for_each_text(spark):
+@pytest.fixture()
+def small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_rounds_end_with_one_entry_for_each_text(spark, small_batches):
     rows = spark.range(0, 4000, 1, 16).select(
         F.col("id"), F.unhex(F.sha2((F.col("id") % 700).cast("string"), 256)).alias("digest"), F.xxhash64(F.col("id") % 700).alias("proof"))
     for partitions in (1, 5, 40, 300):
