@@ -29,8 +29,8 @@ def conform_string(c: Column) -> Column:
 
 
 def columns_matching(df: DataFrame, pattern: str) -> list[str]:
-    """Columns of ``df`` whose name contains ``pattern``, in column order."""
-    return [c for c in df.columns if pattern in c]
+    """Columns of ``df`` whose name contains ``pattern`` in any case, in column order."""
+    return [c for c in df.columns if pattern.lower() in c.lower()]
 
 
 def row_sum_by_pattern(df: DataFrame, pattern: str, to: str = "int") -> Column:

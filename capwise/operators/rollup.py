@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from capwise.sources.financials import require_columns
+
 # Identity of a weekly row's player season, in stats order.
 IDENTITY_KEYS = ("player_id", "player_name", "player_display_name", "position",
                  "recent_team", "season")
@@ -43,15 +45,20 @@ def season_totals(weekly: DataFrame, keys: Sequence[str] = IDENTITY_KEYS) -> Dat
 
     Rows with a null in any key are dropped; every other numeric column (week
     included) is summed, an all-null sum giving 0.  The display name becomes
-    ``player_name`` and the short name ``player_name_abbr``.
+    ``player_name`` and the short name ``player_name_abbr``.  Weekly data of early
+    seasons may lack key columns other than ``player_id``: they come back null, and
+    the short name stands in for a display name.
     """
+    require_columns(weekly, ["player_id"], "weekly stats")
+    keys = [k for k in keys if k in weekly.columns]
     measures = numeric_columns(weekly, exclude=keys)
     dtypes = {f.name: f.dataType for f in weekly.schema.fields}
-    sums = [F.coalesce(F.sum(no_nan(c, dtypes[c])), F.lit(0)).alias(c) for c in measures]
-    totals = weekly.dropna(subset=list(keys)).groupBy(*keys).agg(*sums)
-    renamed = totals.withColumnsRenamed({"player_name": "player_name_abbr"}) \
-        .withColumnsRenamed({"player_display_name": "player_name"})
-    return renamed.select(*STATS_ORDER, *measures)
+    sums = [F.coalesce(F.sum(no_nan(F.col(f"`{c}`"), dtypes[c])), F.lit(0)).alias(c) for c in measures]
+    totals = weekly.dropna(subset=keys).groupBy(*keys).agg(*sums)
+    named = {c: F.col(c) if c in keys else F.lit(None).cast("int" if c == "season" else "string") for c in IDENTITY_KEYS}
+    if "player_display_name" not in keys:
+        named["player_display_name"] = named["player_name"]
+    return totals.select(*(named[c].alias(name) for c, name in zip(IDENTITY_KEYS, STATS_ORDER)), *(f"`{c}`" for c in measures))
 
 
 def role_rows(plays: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from capwise.functions.names import join_key, strip_ws
 from capwise.sources.feed import (
     SIGNING_KEYS, distinct_signings, flatten_transactions, in_month, is_signing, month_calendar,
-    signing_rows)
+    read_landed_feed, signing_rows)
 from capwise.sources.financials import financials_scan, read_financials_csv
 from capwise.session import run_folder
 from capwise.sources.tables import Tables
@@ -52,6 +52,16 @@ def monthly_contracts_job(spark: SparkSession, root: str, year: int = 2026, mont
     return monthly_contracts(t.feed_documents(), terms, year, month)
 
 
+def landed_contracts(spark: SparkSession, feed: str, financials_csv: str) -> DataFrame:
+    """The contracts of every month, from landed daily feed documents and the financials CSV.
+
+    Signings carry their day, so one scan over all months gives the same rows as a
+    run for each month.
+    """
+    pages = read_landed_feed(spark, feed)
+    return contracts_with_order(pages, read_financials_csv(spark, financials_csv)).select(*CONTRACT_COLUMNS)
+
+
 def contracts_head_job(spark: SparkSession, root: str, year: int = 2026, month: int = 3,
                        top: int = 10) -> DataFrame:
     t = Tables(spark, root)

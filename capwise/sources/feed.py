@@ -99,21 +99,42 @@ def distinct_signings(flat: DataFrame) -> DataFrame:
                       F.col("first.tx_pos").alias("first_tx_pos"))
 
 
-def read_landed_feed(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
-    """Pages landed as ``<root>/league/YYYY/MM/DD/transactions.json``.
+class UnreadableDocument(ValueError):
+    """A landed feed document holds nothing."""
 
-    One JSON document per day, read with a fixed schema; a missing day gives
-    no rows.  ``feed_date`` comes from the folder, ``doc_id`` from the file.
+
+def _landed(spark: SparkSession, pattern: str) -> bool:
+    """Whether any document matches; an empty one fails here, as Spark's readers skip empty files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    for status in found:
+        if status.getLen() == 0:
+            raise UnreadableDocument(f"empty feed document: {status.getPath()}")
+    return len(found) > 0
+
+
+def read_landed_feed(spark: SparkSession, root: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Pages landed as ``<root>/league/YYYY/MM/DD/transactions.json``, one JSON document per day.
+
+    A missing day gives no rows, nor does a month or a feed without any document.
+    Without ``month`` or ``year`` all of them are read, in one scan.  ``feed_date``
+    comes from the folder, ``doc_id`` from the file.  A document that is no JSON object
+    or does not fit the schema stops the job and is named.
     """
-    path = f"{root}/league/{year:04d}/{month:02d}/*/transactions.json"
-    docs = (spark.read.schema(DOCUMENT).option("multiLine", True)
-            .option("mode", "FAILFAST").json(path))
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{2})/transactions\.json$", 1).cast("int")
+    at = f"{'*' if year is None else f'{year:04d}'}/{'*' if month is None else f'{month:02d}'}"
+    pattern = f"{root}/league/{at}/*/transactions.json"
+    if not _landed(spark, pattern):
+        return spark.createDataFrame([], PAGE)
+    path = F.col("_metadata.file_path")
+    docs = spark.read.text(pattern, wholetext=True).select(path.alias("path"), F.from_json(
+        "value", T.StructType([*DOCUMENT, T.StructField("_bad", T.StringType())]), {"columnNameOfCorruptRecord": "_bad"}).alias("doc"))
+    unreadable = F.raise_error(F.concat(F.lit("unreadable feed document: "), "path"))
     return docs.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        F.make_date(F.lit(year), F.lit(month), day).alias("feed_date"),
+        F.xxhash64("path").alias("doc_id"),
+        F.to_date(F.regexp_extract("path", r"/(\d{4}/\d{2}/\d{2})/transactions\.json$", 1), "yyyy/MM/dd").alias("feed_date"),
         F.lit(None).cast("timestamp").alias("fetched_at"),
-        "players")
+        F.when(F.col("doc").isNull() | F.col("doc._bad").isNotNull(), unreadable.cast(DOCUMENT["players"].dataType))
+        .otherwise(F.col("doc.players")).alias("players"))
 
 
 def feed_path(day: Column) -> Column:

@@ -16,8 +16,16 @@ from pyspark.sql import types as T
 from capwise.functions.names import join_key
 
 REQUIRED = ("player_name", "contract_years", "total_value_m", "aav_m")
-TYPES = {"entry_id": "bigint", "player_name": "string", "contract_years": "int",
-         "total_value_m": "double", "aav_m": "double"}
+# The table as kept by hand.
+TERMS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("position", T.StringType()),
+    T.StructField("new_team", T.StringType()),
+    T.StructField("contract_years", T.IntegerType()),
+    T.StructField("total_value_m", T.DoubleType()),
+    T.StructField("aav_m", T.DoubleType()),
+])
 FINANCIALS = T.StructType([
     T.StructField("entry_id", T.LongType()),
     T.StructField("join_key", T.StringType()),
@@ -54,11 +62,22 @@ def financials_scan(terms: DataFrame) -> DataFrame:
 
 
 def read_financials_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A financials CSV with a header; columns are picked by name, not position."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return financials_scan(raw)
+    """A financials CSV with a header; columns are picked by name, not position.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, and keep their
+    blanks.  An empty field is missing; whole numbers may be written ``2.0``.
+    Without the file there are no lines, so that signings have null money.
+    """
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at):
+        return no_financials(spark)
+    # With a fixed line separator the breaks inside a quoted field stay as they are.
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
+    raw = raw.toDF(*(c.strip() for c in raw.columns))
+    require_columns(raw, REQUIRED, "financials")
+    return financials_scan(raw.withColumn("contract_years", F.col("contract_years").cast("double")))
 
 
 def no_financials(spark: SparkSession) -> DataFrame:
-    """Empty financials, so every signing gets null money."""
-    return spark.createDataFrame([], FINANCIALS)
+    """Financials without any line."""
+    return spark.createDataFrame([], TERMS)
