@@ -79,6 +79,42 @@ def similarity_from_lcs(lcs: Column, len_a: Column, len_b: Column) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise(F.lit(200.0) * lcs / total)
 
 
+#: Characters of a name key, whose counts bound what two keys can share.
+LETTERS = "abcdefghijklmnopqrstuvwxyz "
+
+
+def letter_counts_sql(s: str) -> str:
+    """Counts of a string's letters as two longs with a bit for each occurrence up to the fourth, and the rest."""
+    counts = f"transform(split('{LETTERS}', ''), x -> length({s}) - length(replace({s}, x, '')))"
+    bits = lambda first: (f"aggregate(transform({counts}, (n, i) -> shiftleft(CASE WHEN n > {first} THEN 3L WHEN n = {first} THEN 1L ELSE 0L END, 2 * i)), "
+                          "0L, (a, b) -> a | b)")
+    coded = f"aggregate({counts}, 0, (a, n) -> a + least(n, 4))"
+    return f"named_struct('few', {bits(1)}, 'more', {bits(3)}, 'rest', length({s}) - {coded})"
+
+
+def letter_profile(s: str) -> Column:
+    """Letter counts of a string and of its halves, for ``similarity_bound_sql``."""
+    half = f"int(length({s}) / 2)"
+    parts = {"whole": s, "front": f"left({s}, {half})", "back": f"substring({s}, {half} + 1)"}
+    return F.expr(f"named_struct({', '.join(f"'{k}', {letter_counts_sql(v)}" for k, v in parts.items())})")
+
+
+def similarity_bound_sql(a: str, b: str, length_a: str, length_b: str) -> str:
+    """No less than the similarity of two strings, from their letter profiles ``a`` and ``b``.
+
+    A common subsequence is no longer than the letters the strings share.  It also
+    runs in order: what the front half of one shares lies in the front half of the
+    other, or else what its back half shares lies in the back half there.
+    """
+    shared = lambda x, y: (f"(bit_count({a}.{x}.few & {b}.{y}.few) + bit_count({a}.{x}.more & {b}.{y}.more) "
+                           f"+ least({a}.{x}.rest, {b}.{y}.rest))")
+    fronts, backs = shared("front", "front"), shared("back", "back")
+    bounds = [shared("whole", "whole"),
+              f"greatest({fronts} + {shared('back', 'whole')}, {shared('front', 'whole')} + {backs})",
+              f"greatest({fronts} + {shared('whole', 'back')}, {shared('whole', 'front')} + {backs})"]
+    return f"(200.0D * least({', '.join(bounds)}) / greatest({length_a} + {length_b}, 1))"
+
+
 def rounded_score(raw: Column) -> Column:
     """Integer score, rounding half to even."""
     return F.bround(raw, 0).cast("int")

@@ -14,8 +14,10 @@ score it.
 ``best_match`` finds, for every left key, the right key with the highest
 similarity (ties to the smallest key).  A key with a partner at ``NEAR`` or above
 is settled by the join, since every better pair is a candidate too.  The few keys
-left over have no close partner but still get their best one: they are compared
-with the right keys in blocks, one row per left key and block.
+left over have no close partner but still get their best one.  They meet the right
+keys in blocks, one row per left key and block.  Letter counts bound the similarity of
+each pair from above; pairs are compared from the highest bound on until none can
+beat the best, which is a small part of them.
 """
 
 from __future__ import annotations
@@ -25,13 +27,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capwise.functions.similarity import lcs_length, position_masks, similarity_from_lcs, similarity_sql
+from capwise.functions.similarity import (
+    lcs_length, letter_profile, position_masks, similarity_bound_sql, similarity_from_lcs, similarity_sql)
 from capwise.session import materialize
 
 # Similarity at which the piece join settles a best match.
 NEAR = 0.845
-# Right keys that one left key is compared with in one row.
-BLOCK_KEYS = 512
+# Least similarity of the piece join; below it pieces would be empty.
+SHORTEST = 0.7
+# Right keys that one left key meets in one row.
+BLOCK_KEYS = 2048
 # Keeps float error from cutting an allowed edit.
 EPS = 1e-6
 
@@ -70,8 +75,8 @@ _END = "int(floor(i * r_len / n))"
 
 def candidate_keys(left: DataFrame, right: DataFrame, tau: float, by: Sequence[str] = ()) -> DataFrame:
     """(by..., l_key, r_key, r_len, i): the rows of the piece join; a pair may share several pieces."""
-    if not 0.7 <= tau <= 1:
-        raise ValueError("pieces need a similarity threshold from 0.7 to 1; below it they would be empty")
+    if not SHORTEST <= tau <= 1:
+        raise ValueError(f"pieces need a similarity threshold from {SHORTEST} to 1; below it they would be empty")
     return _left_pieces(left, tau, by).join(_right_pieces(right, tau, by), [*by, "r_len", "i", "piece"])
 
 
@@ -101,8 +106,8 @@ def _best_per_key(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return best.select(*by, "l_key", "best.r_key", (-F.col("best.neg")).alias("raw"))
 
 
-def _best_in_blocks(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Best right key of each left key, compared with all right keys of its ``by`` values."""
+def best_in_blocks(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., l_key, best, compared): the best right key in each block, and how many were compared to find it."""
     size = F.ceil(F.count(F.lit(1)) / BLOCK_KEYS).cast("int").alias("blocks")
     if by:
         sizes = right.groupBy(*by).agg(size)
@@ -111,14 +116,19 @@ def _best_in_blocks(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Dat
         blocks = right.agg(size).scalar()
         left, right = left.withColumn("blocks", blocks), right.withColumn("blocks", blocks)
     block = (right.select(*by, F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("block"),
-                          F.struct("key", "tok", position_masks("tok").alias("masks")).alias("r"))
+                          F.struct("key", "tok", position_masks("tok").alias("masks"), letter_profile("tok").alias("letters")).alias("r"))
              .groupBy(*by, "block").agg(F.collect_list("r").alias("rows")))
     queries = (left.where("blocks > 0")
-               .select(*by, F.col("key").alias("l_key"), "tok", position_masks("tok").alias("masks"),
+               .select(*by, F.col("key").alias("l_key"), "tok", position_masks("tok").alias("masks"), letter_profile("tok").alias("letters"),
                        F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")))
-    best = F.expr(f"array_min(transform(rows, r -> struct(-{similarity_sql('tok', 'r.tok', 'masks', 'r.masks')} AS neg, "
-                  "r.key AS r_key)))")
-    return _best_per_key(queries.join(block, [*by, "block"]).select(*by, "l_key", best.alias("best")), by)
+    bound = similarity_bound_sql("letters", "r.letters", "length(tok)", "length(r.tok)")
+    similarity = similarity_sql("tok", "rows[next.i].tok", "masks", "rows[next.i].masks")
+    # Every negated bound that is above the best so far ends the search; equal ones may still hold a smaller key.
+    best = (f"aggregate(array_sort(transform(rows, (r, i) -> struct(-{bound} AS neg, i AS i))), "
+            "struct(struct(1.0D AS neg, '' AS r_key) AS best, 0 AS compared), "
+            "(s, next) -> IF(next.neg > s.best.neg, s, struct("
+            f"least(s.best, struct(-{similarity} AS neg, rows[next.i].key AS r_key)) AS best, s.compared + 1 AS compared)))")
+    return queries.join(block, [*by, "block"]).select(*by, "l_key", F.expr(best).alias("found")).select(*by, "l_key", "found.*")
 
 
 def near_match(left: DataFrame, right: DataFrame, tau: float = NEAR, by: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +137,7 @@ def near_match(left: DataFrame, right: DataFrame, tau: float = NEAR, by: Sequenc
     return _best_per_key(pairs.select(*by, "l_key", F.struct((-F.col("raw")).alias("neg"), "r_key").alias("best")), by)
 
 
-def best_match(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def best_match(left: DataFrame, right: DataFrame, by: Sequence[str] = (), at_least: float = 0.0) -> DataFrame:
     """Best right key for every left key: (by..., l_key, r_key, raw).
 
     ``left``: (by..., key, tok) distinct on (by, key); ``right`` likewise.
@@ -135,11 +145,16 @@ def best_match(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> Dat
     many independent groups (one per month, say) in the same jobs.
     ``raw`` is the unrounded similarity.  A key that shares no character with
     any right key scores 0 and gets the smallest; without right keys there are no rows.
+    With ``at_least`` only keys with a partner of that similarity are returned; from
+    ``SHORTEST`` on the others are then never compared at all.
     """
     left, right = (materialize(side.select(*by, "key", "tok"), "simjoin-keys") for side in (left, right))
+    if at_least >= SHORTEST:
+        return near_match(left, right, at_least, by)
     near = materialize(near_match(left, right, by=by), "simjoin-best")
     rest = left.join(near.select(*by, F.col("l_key").alias("key")), [*by, "key"], "left_anti")
-    return near.unionByName(materialize(_best_in_blocks(rest, right, by), "simjoin-best"))
+    best = near.unionByName(materialize(_best_per_key(best_in_blocks(rest, right, by), by), "simjoin-best"))
+    return best.where(F.col("raw") >= 100 * at_least - 1e-9)
 
 
 def similar_pairs(keys: DataFrame, tau: float) -> DataFrame:

@@ -8,17 +8,16 @@ all pairs (see ``capwise.operators.simjoin``).
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capwise.functions.names import name_key, token_key
 from capwise.functions.similarity import rounded_score
 from capwise.operators.graph import connected_components
 from capwise.operators.rollup import STATS_ORDER, no_nan, numeric_columns
-from capwise.operators.simjoin import best_match, near_match, similar_pairs
+from capwise.operators.simjoin import best_match, similar_pairs
 from capwise.plans.contracts import CONTRACT_COLUMNS, FEED_ORDER_COLUMNS, monthly_contracts
 from capwise.plans.stats import player_season_stats
 from capwise.sources.feed import distinct_signings, flatten_transactions
@@ -74,17 +73,19 @@ def exact_matches(contract_keys: DataFrame, dictionary: DataFrame, by: Sequence[
 
 
 def fuzzy_best_match(contract_keys: DataFrame, dictionary: DataFrame,
-                     threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
+                     threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = (),
+                     rejected: bool = True) -> DataFrame:
     """Best dictionary key for every contract key without an exact match.
 
     Returns (by..., name_key, best_key, stats_name, raw_score, score,
-    accepted, method); rejected keys keep their best score.  No rows when the
-    dictionary is empty.
+    accepted, method); rejected keys keep their best score.  Without ``rejected``
+    they are left out, and no names too distant to be accepted are compared.  No rows
+    when the dictionary is empty.
     """
     dict_keys = dictionary.select(*by, F.col("name_key").alias("key"))
     misses = contract_keys.join(dict_keys, [*by, "key"], "left_anti")
     right = dict_keys.withColumn("tok", token_key(F.col("key")))
-    best = best_match(misses, right, by=by)
+    best = best_match(misses, right, by=by, at_least=0.0 if rejected else (threshold - 0.5) / 100)
     names = dictionary.select(*by, F.col("name_key").alias("r_key"), F.col("player_name").alias("stats_name"))
     out = best.join(names, [*by, "r_key"]).select(
         *by, F.col("l_key").alias("name_key"), F.col("r_key").alias("best_key"), "stats_name",
@@ -95,11 +96,11 @@ def fuzzy_best_match(contract_keys: DataFrame, dictionary: DataFrame,
 
 
 def resolve_names(contract_keys: DataFrame, dictionary: DataFrame,
-                  threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = ()) -> DataFrame:
+                  threshold: int = DEFAULT_THRESHOLD, by: Sequence[str] = (), rejected: bool = True) -> DataFrame:
     """(by..., name_key, stats_name, match_score, match_method) per contract key."""
     exact = exact_matches(contract_keys, dictionary, by).select(
         *by, "name_key", "stats_name", F.lit(100).alias("match_score"), F.lit("exact").alias("match_method"))
-    fuzzy = fuzzy_best_match(contract_keys, dictionary, threshold, by).select(
+    fuzzy = fuzzy_best_match(contract_keys, dictionary, threshold, by, rejected).select(
         *by, "name_key",
         F.when(F.col("accepted"), F.col("stats_name")).alias("stats_name"),
         F.col("score").alias("match_score"), F.col("method").alias("match_method"))
@@ -107,20 +108,18 @@ def resolve_names(contract_keys: DataFrame, dictionary: DataFrame,
 
 
 def link_contracts(contracts: DataFrame, stats: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                   by: Sequence[str] = (), count_left: Observation | None = None) -> DataFrame:
+                   by: Sequence[str] = (), rejected: bool = True) -> DataFrame:
     """Give every contract row at most one collapsed stats row.
 
     Row count equals the contract row count: every join below is a left join
     on a key that is unique on its right side.  With ``by`` each group of
-    contracts links only to the stats rows of the same group.  ``count_left``
-    observes the number of contract rows entering the final join.
+    contracts links only to the stats rows of the same group.  Without ``rejected``
+    unmatched rows have no score, which spares the search for their best partner.
     """
     dictionary = name_dictionary(stats, by)
-    resolved = resolve_names(_keys(contracts, "player_name", by), dictionary, threshold, by)
+    resolved = resolve_names(_keys(contracts, "player_name", by), dictionary, threshold, by, rejected)
     collapsed = collapse_duplicates(stats, by)
     left = contracts.withColumn("name_key", name_key(F.col("player_name")))
-    if count_left is not None:
-        left = left.observe(count_left, F.count(F.lit(1)).alias("n"))
     linked = left.join(resolved, [*by, "name_key"], "left")
     stats_cols = [c for c in collapsed.columns if c != "player_name" and c not in by]
     right = collapsed.select(*by, F.col("player_name").alias("stats_name"),
@@ -138,18 +137,16 @@ class RowCountChanged(AssertionError):
     """Linking changed the number of contract rows."""
 
 
-def verified(linked: DataFrame, seen_left: Observation) -> DataFrame:
-    """``linked`` written out, after checking its row count equals the contracts'.
+def verified(linked: DataFrame, contracts: DataFrame) -> DataFrame:
+    """``linked`` written out, after checking that it has as many rows as ``contracts``.
 
-    Both counts are observed metrics of the job that writes the linked rows
-    (``seen_left`` counts the contract rows entering the final join), so the
-    check costs no extra pass.  The written table (in the
-    session's shared checkpoint folder) also cuts the lineage, so later
-    reports read the linked rows instead of re-linking.
+    Both written tables are counted, so neither a repeated stage nor a plan that
+    Spark changes can falsify the check.  The written table (in the session's shared
+    checkpoint folder) also cuts the lineage: later reports read the linked rows
+    instead of linking again.
     """
-    seen = Observation(f"linked-rows-{uuid.uuid4().hex[:8]}")
-    saved = materialize(linked.observe(seen, F.count(F.lit(1)).alias("n")), "linked-contracts")
-    n_out, n_in = seen.get["n"], seen_left.get["n"]
+    saved = materialize(linked, "linked-contracts")
+    n_out, n_in = saved.count(), contracts.count()
     if n_out != n_in:
         raise RowCountChanged(f"linking produced {n_out} rows from {n_in} contract rows")
     return saved
@@ -157,18 +154,17 @@ def verified(linked: DataFrame, seen_left: Observation) -> DataFrame:
 
 def linked_contracts(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                      month: int = 3, threshold: int = DEFAULT_THRESHOLD, verify: bool = True,
-                     keep_order: bool = False, stats: DataFrame | None = None) -> DataFrame:
-    """``stats`` are the season's stats if the caller has written them already."""
+                     keep_order: bool = False, stats: DataFrame | None = None, rejected: bool = True) -> DataFrame:
+    """``stats`` are the season's stats if the caller has written them already; see ``link_contracts`` for ``rejected``."""
     t = Tables(spark, root)
-    contracts = monthly_contracts(t.feed_documents(), t.contract_terms(), year, month, keep_order=True)
-    # The season stats feed the dictionary, the collapsed rows and both
-    # sides of the similarity join: write them once.
+    # The contracts feed the name keys, the linked rows and their check, the season
+    # stats the dictionary, the collapsed rows and the similarity join: write both once.
+    contracts = materialize(monthly_contracts(t.feed_documents(), t.contract_terms(), year, month, keep_order=True), "contracts")
     if stats is None:
         stats = materialize(player_season_stats(t.player_weeks(), t.play_events(), season), "season-stats")
-    seen_left = Observation(f"contract-rows-{uuid.uuid4().hex[:8]}") if verify else None
-    linked = link_contracts(contracts, stats, threshold, count_left=seen_left)
+    linked = link_contracts(contracts, stats, threshold, rejected=rejected)
     if verify:
-        linked = verified(linked, seen_left)
+        linked = verified(linked, contracts)
     if not keep_order:
         linked = linked.drop(*FEED_ORDER_COLUMNS)
     return linked
@@ -292,8 +288,7 @@ def blocked_fuzzy_match_job(spark: SparkSession, root: str,
     right = _keys(t.player_weeks(), "player_display_name")
     signings = distinct_signings(flatten_transactions(t.feed_documents()))
     left = _keys(signings, "player_name").join(right.select("key"), "key", "left_anti")
-    left, right = materialize(left, "simjoin-keys"), materialize(right, "simjoin-keys")
-    best = near_match(left, right, (threshold - 0.5) / 100.0)
+    best = best_match(left, right, at_least=(threshold - 0.5) / 100.0)
     out = best.select(F.col("l_key").alias("name_key"), F.col("r_key").alias("best_key"),
                       F.col("raw").alias("raw_score"), rounded_score(F.col("raw")).alias("score"))
     return out.where(F.col("score") >= threshold)

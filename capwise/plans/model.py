@@ -79,7 +79,7 @@ def fair_aav_model_job(spark: SparkSession, root: str, target_year: int = 2026,
     if first_year is None:
         feed = Tables(spark, root).feed_documents().where(F.month("feed_date") == month)
         first_year = feed.agg(F.min(F.year("feed_date"))).first()[0] or target_year
-    history = materialize(march_history(spark, root, first_year, target_year, month, threshold),
+    history = materialize(march_history(spark, root, first_year, target_year, month, threshold, False),
                           "march-history")
     history = with_games(history, Tables(spark, root).player_weeks())
     return fit_and_flag(history, target_year)

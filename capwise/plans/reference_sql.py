@@ -817,3 +817,74 @@ SELECT *, CASE WHEN value_metric IS NULL THEN NULL WHEN value_metric <= 0 THEN '
           AS value_tier
 FROM v
 """
+
+PLAYER_TEAM_HISTORY = """
+WITH d AS (SELECT DISTINCT player_id, season, week, recent_team AS team FROM player_weeks
+           WHERE player_id IS NOT NULL AND recent_team IS NOT NULL),
+m AS (SELECT *, team IS DISTINCT FROM lag(team) OVER o AS moved FROM d WINDOW o AS (PARTITION BY player_id ORDER BY season, week, team)),
+r AS (SELECT *, sum(CAST(moved AS INTEGER)) OVER (PARTITION BY player_id ORDER BY season, week, team) AS stint FROM m)
+SELECT player_id, CAST(stint AS INTEGER) AS stint_no, team,
+       arg_min(season, (season, week)) AS first_season, arg_min(week, (season, week)) AS first_week,
+       arg_max(season, (season, week)) AS last_season, arg_max(week, (season, week)) AS last_week,
+       count(*) AS weeks, stint = max(stint) OVER (PARTITION BY player_id) AS is_current
+FROM r GROUP BY player_id, stint, team
+"""
+
+VALUE_METRIC_TREND = f"""
+WITH h AS (SELECT DISTINCT ON (player_id, player_name, signed_date, old_team, new_team, aav_m) *
+           FROM ({FREE_AGENCY_HISTORY}) v WHERE player_id IS NOT NULL),
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY player_id ORDER BY signed_date, player_name, old_team, new_team, aav_m NULLS LAST)
+                     AS INTEGER) AS signing_no FROM h),
+p AS (SELECT n.*, (SELECT arg_max(e.value_metric, e.signing_no) FROM n e
+                   WHERE e.player_id = n.player_id AND e.signed_date < n.signed_date AND e.value_metric IS NOT NULL) AS prev_value_metric
+      FROM n)
+SELECT player_id, signing_no, year, player_name, signed_date, old_team, new_team, aav_m, epa_per_play, value_metric,
+       prev_value_metric, value_metric - prev_value_metric AS metric_change
+FROM p
+"""
+
+_HISTORY_BY_POSITION = FREE_AGENCY_HISTORY.replace("con.player_name, con.old_team", "con.player_name, con.position, con.old_team")
+
+COMPARABLE_SIGNINGS = f"""
+WITH h AS (SELECT * FROM ({_HISTORY_BY_POSITION}) v WHERE epa_per_play IS NOT NULL),
+t AS (SELECT DISTINCT player_name, position, old_team, new_team, signed_date, epa_per_play FROM h WHERE year = 2026),
+e AS (SELECT DISTINCT player_name, position, old_team, new_team, signed_date, epa_per_play, aav_m FROM h WHERE year < 2026 AND aav_m > 0),
+r AS (SELECT t.player_name, t.position, t.old_team, t.new_team, t.signed_date, e.player_name AS comp_player_name,
+             e.new_team AS comp_new_team, e.signed_date AS comp_signed_date, e.aav_m AS comp_aav_m,
+             abs(t.epa_per_play - e.epa_per_play) AS epa_gap,
+             row_number() OVER (PARTITION BY t.player_name, t.position, t.old_team, t.new_team, t.signed_date
+                                ORDER BY abs(t.epa_per_play - e.epa_per_play), e.signed_date DESC, e.player_name, e.old_team, e.new_team, e.aav_m) AS n
+      FROM t JOIN e ON t.position = e.position)
+SELECT player_name, position, old_team, new_team, signed_date, CAST(n AS INTEGER) AS rank, comp_player_name, comp_new_team,
+       comp_signed_date, comp_aav_m, epa_gap
+FROM r WHERE n <= 5
+"""
+
+REALISED_CONTRACT_VALUE = f"""
+WITH r AS (SELECT v.*, p.epa_per_play AS next_epa_per_play,
+                  CASE WHEN aav_m = 0 THEN NULL ELSE p.epa_per_play / aav_m END AS realised_metric
+           FROM ({FREE_AGENCY_HISTORY}) v LEFT JOIN ({PRIMARY_ROLE}) p ON p.player_id = v.player_id AND p.season = v.year
+           WHERE v.player_id IS NOT NULL)
+SELECT year, player_name, new_team, signed_date, player_id, aav_m, epa_per_play, value_metric, value_tier, next_epa_per_play,
+       realised_metric,
+       CASE WHEN realised_metric IS NULL THEN NULL WHEN realised_metric <= 0 THEN 'overpaid' WHEN realised_metric <= 0.05 THEN 'fair'
+            WHEN realised_metric <= 0.15 THEN 'solid' ELSE 'elite' END AS realised_tier,
+       realised_metric - value_metric AS metric_change
+FROM r
+"""
+
+
+def _preview(table: str, load: str, columns: str) -> str:
+    """Differences between a stored table and the same table after its load."""
+    return " UNION ALL ".join(
+        [f"SELECT '{table}' AS table_name, n.player_id, NULL AS column_name, 'insert' AS change, NULL AS old_value, NULL AS new_value "
+         f"FROM ({load}) n WHERE n.player_id NOT IN (SELECT player_id FROM {table})"]
+        + [f"SELECT '{table}', n.player_id, '{c}', CASE WHEN n.{c} IS NULL THEN 'lost' ELSE 'update' END, CAST(o.{c} AS VARCHAR), CAST(n.{c} AS VARCHAR) "
+           f"FROM ({load}) n JOIN {table} o USING (player_id) WHERE n.{c} IS DISTINCT FROM o.{c}" for c in columns.split()])
+
+
+REFRESH_PREVIEW = " UNION ALL ".join([
+    _preview("dim_players", LOAD_PLAYER_DIM, "full_name position age team_2025"),
+    _preview("fact_performance", LOAD_PERFORMANCE_FACT, "season plays epa_total epa_per_play success_rate touchdowns fantasy_pts"),
+    _preview("fact_contracts", LOAD_CONTRACT_FACT, "new_team contract_years total_value aav value_metric value_tier signing_month"),
+])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capwise.functions.value import TIERS, value_metric, value_tier
@@ -14,7 +15,7 @@ from capwise.plans.contracts import FEED_ORDER_COLUMNS, contracts_with_order
 from capwise.plans.linking import DEFAULT_THRESHOLD, link_contracts, linked_contracts
 from capwise.plans.stats import EFFICIENCY_COLUMNS, season_fallback
 from capwise.session import run_folder
-from capwise.sources.feed import distinct_signings, flatten_transactions
+from capwise.sources.feed import distinct_signings, flatten_transactions, in_month
 from capwise.sources.tables import Tables
 
 VALUED_COLUMNS = ("player_name", "position_x", "old_team", "new_team", "signed_date",
@@ -42,8 +43,8 @@ def add_value(linked: DataFrame) -> DataFrame:
 
 def value_ranking(spark: SparkSession, root: str, season: int = 2025, year: int = 2026, month: int = 3,
                   threshold: int = DEFAULT_THRESHOLD, keep_order: bool = False,
-                  stats: DataFrame | None = None) -> DataFrame:
-    linked = linked_contracts(spark, root, season, year, month, threshold, keep_order=True, stats=stats)
+                  stats: DataFrame | None = None, rejected: bool = True) -> DataFrame:
+    linked = linked_contracts(spark, root, season, year, month, threshold, keep_order=True, stats=stats, rejected=rejected)
     valued = add_value(linked)
     extra = list(FEED_ORDER_COLUMNS) if keep_order else []
     return valued.select(*VALUED_COLUMNS, *extra)
@@ -78,7 +79,7 @@ def top_value(valued: DataFrame, top: int = 10) -> DataFrame:
 
 def top_value_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                   month: int = 3, top: int = 10) -> DataFrame:
-    return top_value(value_ranking(spark, root, season, year, month), top)
+    return top_value(value_ranking(spark, root, season, year, month, rejected=False), top)
 
 
 def tier_histogram(valued: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def tier_histogram(valued: DataFrame) -> DataFrame:
 
 
 def tier_histogram_job(spark: SparkSession, root: str, **kw) -> DataFrame:
-    return tier_histogram(value_ranking(spark, root, **kw))
+    return tier_histogram(value_ranking(spark, root, rejected=False, **kw))
 
 
 def metric_invariant(valued: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def metric_invariant(valued: DataFrame) -> DataFrame:
 
 def metric_invariant_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                          month: int = 3) -> DataFrame:
-    linked = linked_contracts(spark, root, season, year, month)
+    linked = linked_contracts(spark, root, season, year, month, rejected=False)
     # Recompute the metric without the in-scan guard, so violations are listed.
     valued = linked.withColumn("value_metric", value_metric(F.col("epa_per_play"), F.col("aav_m")))
     return metric_invariant(valued)
@@ -116,14 +117,14 @@ def metric_invariant_job(spark: SparkSession, root: str, season: int = 2025, yea
 
 def borderline_matches_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                            month: int = 3, band: tuple[int, int] = REVIEW_BAND) -> DataFrame:
-    linked = linked_contracts(spark, root, season, year, month)
+    linked = linked_contracts(spark, root, season, year, month, rejected=band[0] < DEFAULT_THRESHOLD)
     return linked.where(F.col("match_score").between(*band)).select(
         "player_name", "match_score", "match_method", "new_team", "aav_m")
 
 
 def match_summary_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                       month: int = 3) -> DataFrame:
-    linked = linked_contracts(spark, root, season, year, month)
+    linked = linked_contracts(spark, root, season, year, month, rejected=False)
     m = F.col("match_method")
     return linked.agg(F.count_if(m == "exact").alias("exact"), F.count_if(m == "fuzzy").alias("fuzzy"),
                       F.count_if(m.isNull()).alias("unmatched"), F.count(F.lit(1)).alias("total"))
@@ -131,7 +132,7 @@ def match_summary_job(spark: SparkSession, root: str, season: int = 2025, year:
 
 def position_value_leaders_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                                month: int = 3, top: int = 5) -> DataFrame:
-    valued = value_ranking(spark, root, season, year, month).where(F.col("value_metric").isNotNull())
+    valued = value_ranking(spark, root, season, year, month, rejected=False).where(F.col("value_metric").isNotNull())
     # The signing team breaks ties the listed order leaves, so ranks are stable.
     w = Window.partitionBy("position_x").orderBy(*value_order(), F.col("new_team").asc())
     ranked = valued.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -141,7 +142,7 @@ def position_value_leaders_job(spark: SparkSession, root: str, season: int = 202
 
 def team_spending_value_job(spark: SparkSession, root: str, season: int = 2025, year: int = 2026,
                             month: int = 3) -> DataFrame:
-    valued = value_ranking(spark, root, season, year, month)
+    valued = value_ranking(spark, root, season, year, month, rejected=False)
     return valued.groupBy("new_team").agg(
         F.count(F.lit(1)).alias("signings"), F.count("aav_m").alias("priced"),
         F.coalesce(F.sum("aav_m"), F.lit(0.0)).alias("total_aav"),
@@ -172,20 +173,21 @@ def yearly_stats(weekly: DataFrame, plays: DataFrame, years: DataFrame) -> DataF
 
 
 def march_history(spark: SparkSession, root: str, first_year: int = 2018, last_year: int = 2026,
-                  month: int = 3, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+                  month: int = 3, threshold: int = DEFAULT_THRESHOLD, rejected: bool = True) -> DataFrame:
     """Valued contract rows of the month in every year, linked to the season before.
 
     All years are linked in one similarity-join cascade partitioned by year.
     """
     t = Tables(spark, root)
-    pages = t.feed_documents().where(
-        (F.month("feed_date") == month) & F.year("feed_date").between(first_year, last_year))
+    # Date ranges, unlike month() and year(), reach the scan.
+    in_months = reduce(Column.__or__, (in_month(F.col("feed_date"), y, month) for y in range(first_year, last_year + 1)))
+    pages = t.feed_documents().where(in_months)
     contracts = contracts_with_order(pages, t.contract_terms()).withColumn(
         "year", F.year("signed_date"))
     years = spark.range(first_year, last_year + 1).select(
         F.col("id").cast("int").alias("year"), (F.col("id") - 1).cast("int").alias("season"))
     stats = yearly_stats(t.player_weeks(), t.play_events(), years)
-    return add_value(link_contracts(contracts, stats, threshold, by=["year"]))
+    return add_value(link_contracts(contracts, stats, threshold, by=["year"], rejected=rejected))
 
 
 def free_agency_history_job(spark: SparkSession, root: str, first_year: int = 2018,

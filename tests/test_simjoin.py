@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from capwise.functions.names import token_key
-from capwise.operators.simjoin import best_match, candidate_keys, similar_pairs
+from capwise.operators.simjoin import best_in_blocks, best_match, candidate_keys, near_match, similar_pairs
 from capwise.plans.linking import _keys
 from capwise.sources.tables import Tables
 from tests.test_similarity import brute
@@ -130,6 +130,28 @@ def test_the_join_makes_few_rows(spark, data_dir):
     assert 0 < rows < missing.count() * players.count() / 10
 
 
+def test_the_search_compares_few_pairs(spark, data_dir):
+    """Distant names too: under a tenth of all pairs are compared, and the best partners are the same."""
+    t = Tables(spark, os.path.join(data_dir, "sf0.1"))
+    players = _keys(t.player_weeks(), "player_display_name").cache()
+    missing = _keys(t.contract_terms(), "player_name").join(players, "key", "left_anti").cache()
+    near = near_match(missing, players).select(F.col("l_key").alias("key"))
+    distant = missing.join(near, "key", "left_anti").cache()
+    found = {r.l_key: r for r in best_in_blocks(distant, players).collect()}
+    assert len(found) == distant.count() > 100
+    assert sum(r.compared for r in found.values()) < missing.count() * players.count() / 10
+    right = [r.key for r in players.collect()]
+    for key in sorted(found)[:40]:
+        best = min((-brute(_tok(key), _tok(b)), b) for b in right)
+        assert (found[key].best.r_key, round(found[key].best.neg, 9)) == (best[1], round(best[0], 9))
+
+
+def test_only_partners_close_enough(spark):
+    left, right = _frame(spark, ["ann lee", "bob ray", "zzz"]), _frame(spark, ["ann leed", "bo raymonde"])
+    names = lambda at_least: {r.l_key for r in best_match(left, right, at_least=at_least).collect()}
+    assert (names(0.85), names(0.6), names(0)) == ({"ann lee"}, {"ann lee", "bob ray"}, {"ann lee", "bob ray", "zzz"})
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.text("abcde ", min_size=0, max_size=12), min_size=1, max_size=12, unique=True),
        st.lists(st.text("abcde ", min_size=0, max_size=12), min_size=1, max_size=12, unique=True))
