@@ -25,10 +25,10 @@ def append(batch: DataFrame, path: str, batch_id: int, *parts: str) -> DataFrame
 
 def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of all batches so far."""
-    return _read(spark, f"{path}/rows", schema).select(*schema.fieldNames())
+    return read_if_there(spark, f"{path}/rows", schema).select(*schema.fieldNames())
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A table that is absent, and so empty, until something was delivered."""
     fs, folder = _fs(spark, path)
     return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
@@ -60,4 +60,4 @@ def keep_current(path: str, part: str, compute: Callable[[DataFrame], DataFrame]
 def current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The result that ``keep_current`` holds."""
     marked = T.StructType([*schema.fields, T.StructField("_mark", T.BooleanType())])
-    return _read(spark, f"{path}/result", marked).where("_mark is null").select(*schema.fieldNames())
+    return read_if_there(spark, f"{path}/result", marked).where("_mark is null").select(*schema.fieldNames())

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 
 from capwise.operators.dedup import latest_version
 from capwise.operators.rollup import role_efficiency
+from capwise.operators.upsert import VersionedTable
 from capwise.plans.stats import play_latest_version
-from capwise.sources.feed import FLAT_COLUMNS, SIGNING_KEYS, flatten_transactions, signing_rows
+from capwise.sources.feed import FLAT_COLUMNS, PAGE, SIGNING_KEYS, flatten_transactions, signing_rows
 from capwise.streaming import incremental
 from capwise.streaming.feed import (
     feed_bronze_ingest, feed_stream_signings, incremental_signing_upsert, on_time_pages)
@@ -124,3 +126,29 @@ def test_plays_without_a_season_are_kept(spark, data_dir, scratch):
     keys = ["season", "role", "player_id", "plays"]
     assert _texts(got.select(keys)) == _texts(exp.select(keys))
     assert got.where("season is null").count() > 0
+
+
+def test_batches_upsert_only_changed_keys_and_run_again_after_a_stop(spark, scratch, monkeypatch):
+    # The people below are made up.
+    page = lambda doc, day, *names: (doc, dt.date(2026, 3, day), None, [(n, "QB", [("SGN", None, (f"T{doc}",))]) for n in names])
+    source = os.path.join(scratch, "source")
+    deliver = lambda *pages: spark.createDataFrame(pages, PAGE).coalesce(1).write.mode("append").parquet(source)
+    sent, upsert = [], VersionedTable.upsert
+
+    def stopped(table, batch):
+        sent.append(sorted(r.join_key for r in batch.collect()))
+        upsert(table, batch)
+        if len(sent) == 2:
+            raise RuntimeError("stopped after the table was written")
+
+    monkeypatch.setattr(VersionedTable, "upsert", stopped)
+    run = lambda: incremental_signing_upsert(spark, source, os.path.join(scratch, "work"))
+    deliver(page(1, 2, "Al Bee", "Bo Cee"))
+    run()
+    deliver(page(2, 5, " al bee"), page(3, 1, "Di Eff"))
+    with pytest.raises(Exception, match="stopped after"):
+        run()
+    deliver(page(4, 1, "Al Bee"))
+    got = sorted((r.join_key, r.new_team, r.times_signed) for r in run().collect())
+    assert got == [("al bee", "T2", 3), ("bo cee", "T1", 1), ("di eff", "T3", 1)]
+    assert sent == [["al bee", "bo cee"], ["al bee", "di eff"], ["al bee", "di eff"], ["al bee"]]
