@@ -27,16 +27,24 @@ def _towards_smaller(edges: DataFrame) -> DataFrame:
             .where(F.col("v") != F.col("u")).distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest id next to the node."""
+def _least_above(edges: DataFrame) -> DataFrame:
+    """(node, m): the smallest id next to each node, itself included."""
     both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
-    least = both.groupBy("v").agg(F.min("u").alias("m")).select(F.col("v").alias("node"), F.least("v", "m").alias("m"))
+    return both.groupBy("v").agg(F.min("u").alias("m")).select(F.col("v").alias("node"), F.least("v", "m").alias("m"))
+
+
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id next to the node."""
     return edges.join(least, edges["u"] == least["node"]).select("v", F.col("m").alias("u"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _least_below(edges: DataFrame) -> DataFrame:
+    """(node, m): the smallest of each node's smaller neighbours."""
+    return edges.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("m"))
+
+
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("v").agg(F.min("u").alias("m")).withColumnRenamed("v", "node")
     moved = edges.join(least, edges["v"] == least["node"]).select(F.col("u").alias("v"), F.col("m").alias("u"))
     return moved.unionByName(least.select(F.col("node").alias("v"), F.col("m").alias("u")))
 
@@ -47,8 +55,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices``: (id); ``edges``: (src, dst), read as undirected.  Large-star
     and small-star steps alternate until every component is a star around its
     smallest id.  A chain of n links takes about log n rounds, and no step
-    gathers the neighbours of a node: minima combine before the shuffle, and
-    the joins let Spark split a node with very many links.
+    gathers the neighbours of a node: minima combine before the shuffle and are
+    written, so that both sides of the joins are shuffled afresh and Spark can split a
+    node with very many links.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark, "components")
@@ -59,8 +68,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         if state == seen or state[0] == 0:
             break
         seen = state
-        before, stars = stars, scratch.save(_towards_smaller(_small_star(_towards_smaller(_large_star(stars)))))
-        scratch.drop(before)
+        for least, star in ((_least_above, _large_star), (_least_below, _small_star)):
+            before, minima = stars, scratch.save(least(stars))
+            stars = scratch.save(_towards_smaller(star(before, minima)))
+            scratch.drop(before, minima)
     return (vertices.select("id").distinct().join(stars, F.col("id") == F.col("v"), "left")
             .select("id", F.coalesce("u", "id").alias("component")))
 

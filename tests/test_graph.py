@@ -1,6 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from capwise.operators.graph import connected_components, pagerank
+from capwise.session import Scratch
 
 
 def test_components_match_union_find(spark):
@@ -42,3 +44,29 @@ def test_a_long_chain_and_repeated_links_form_one_component(spark):
     verts = spark.createDataFrame([(i,) for i in range(203)], "id long")
     comp = {r.id: r.component for r in connected_components(verts, spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert comp == {i: 0 if i < 200 else i for i in range(203)}
+
+
+def test_spark_splits_a_node_with_very_many_links(spark, monkeypatch):
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.openCostInBytes": "1m", "spark.sql.files.maxPartitionBytes": "1m",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in low}
+    plans, save = [], Scratch.save
+
+    def watched(scratch, df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, df)
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        hub = spark.range(1, 20_000).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+        assert connected_components(spark.range(20_000), hub).where("component = 0").count() == 20_000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    joins = [p for p in plans if "SortMergeJoin" in p]
+    assert joins and any("SortMergeJoin(skew=true)" in p for p in joins)
