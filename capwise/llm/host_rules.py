@@ -62,18 +62,18 @@ def measure(docs: DataFrame) -> DataFrame:
 def host_rates(counts: DataFrame) -> DataFrame:
     """(host, n, rates, rejected) from (host, n, <rule> ...): each rule's shrunk failure rate.
 
-    The prior has the mean rate of all documents, and the weight that explains
-    how far the hosts' own rates differ (method of moments).
+    The prior has the mean rate m of all documents.  Its weight w explains how far the
+    hosts' own rates differ beyond chance (method of moments): over hosts of n documents,
+    N in all, the expected sum of n * (rate - m)^2 is m * (1 - m) * (hosts + (N - hosts) / (1 + w)).
     """
-    total = F.sum("n")
-    means = {r: (F.sum(r) / total).alias(r) for r in RULES}
-    mean = counts.agg(*means.values()).first()
-    spread = counts.agg(*(F.try_divide(F.sum(F.col("n") * F.pow(F.col(r) / F.col("n") - F.lit(mean[r]), 2)), total).alias(r)
-                          for r in RULES)).first()
+    total = counts.agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("n"), *(F.sum(r).alias(r) for r in RULES)).first()
+    mean = {r: (total[r] or 0) / (total["n"] or 1) for r in RULES}
+    spread = counts.agg(*(F.sum(F.col("n") * F.pow(F.col(r) / F.col("n") - F.lit(mean[r]), 2)).alias(r) for r in RULES)).first()
     rates = {}
-    for r in RULES:
-        m, v = mean[r] or 0.0, spread[r] or 0.0
-        weight = min(max(m * (1 - m) / v - 1 if v else PRIOR_WEIGHT[1], PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1])
+    for r, m in mean.items():
+        beyond = (spread[r] or 0) - m * (1 - m) * total["hosts"]
+        most = m * (1 - m) * ((total["n"] or 0) - total["hosts"])
+        weight = min(max(most / beyond - 1, PRIOR_WEIGHT[0]), PRIOR_WEIGHT[1]) if beyond > 1e-9 else PRIOR_WEIGHT[1]
         rates[r] = (F.col(r) + m * weight) / (F.col("n") + weight)
     return counts.select("host", "n", F.struct(*(c.alias(r) for r, c in rates.items())).alias("rates"),
                          (F.greatest(*rates.values()) > HOST_LIMIT).alias("rejected"))

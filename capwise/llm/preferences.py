@@ -3,6 +3,9 @@
 The turns that both conversations begin with are rendered once as the prompt.
 What follows differs, and becomes the two completions; in them only the
 assistant's words are to be learned, and spans say where they are.
+
+Marks such as ``<|end|>`` open and close turns.  Where a text holds ``<|`` itself, a
+second bar follows, so nobody can forge a turn; taking that bar away restores the text.
 """
 
 from __future__ import annotations
@@ -37,11 +40,13 @@ def format_pairs(turns: DataFrame) -> DataFrame:
 
     ``turns`` has pair_id, chosen (boolean), turn, role and text.  Turns go by
     number; ties go by role and text, and repeated rows are one turn.  A null
-    role or text is empty.  Rows without a pair, a side or a number are left
+    role or text is empty, and a role loses blanks and the characters of marks.  Rows without a pair, a side or a number are left
     out.  If one side is missing or both are equal, a completion is empty.
     """
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("<||")).alias("text")
+    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"[<|>\s]+", "").alias("role")
     rows = turns.where("pair_id is not null and chosen is not null and turn is not null").select(
-        "pair_id", "chosen", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
+        "pair_id", "chosen", F.struct("turn", role, text).alias("t"))
     both = rows.groupBy("pair_id").agg(*(
         F.array_sort(F.collect_set(F.when(F.col("chosen") == side, F.col("t")))).alias(name)
         for name, side in (("a", True), ("b", False))))

@@ -41,3 +41,15 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_does_not(spark):
     docs = spark.createDataFrame([(i, h, t) for i, (h, t) in enumerate(rows)], "doc_id long, source string, text string")
     kept = Counter(r.row.source for r in host_rules.judge(docs, carry=["doc_id", "source"]).where("kept").collect())
     assert kept == {"fine": 300, "small": 1}
+
+
+def test_hosts_of_one_document_are_not_judged_by_chance(spark):
+    counts = lambda rows: spark.createDataFrame([(str(i), n, k, 0, 0, 0) for i, (n, k) in enumerate(rows)],
+                                                "host string, n long, " + ", ".join(f"{r} long" for r in host_rules.RULES))
+    rejected = lambda rows: host_rules.host_rates(counts(rows)).where("rejected").count()
+    assert rejected([(1, int(i % 10 < 3)) for i in range(1000)]) == 0
+    rng = random.Random(1)
+    assert rejected([(5, sum(rng.random() < 0.3 for _ in range(5))) for _ in range(1000)]) == 0
+    # Hosts that truly differ are judged by what they hold.
+    assert rejected([(20, 19 if i % 10 < 3 else 1) for i in range(1000)]) == 300
+    assert rejected([]) == 0
