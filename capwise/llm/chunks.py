@@ -22,11 +22,19 @@ NULL_ID = -2 ** 63
 CHUNK_BYTES = 4_000_000
 #: For passes that only count: their arrays then fit the processor's cache.
 COUNT_BYTES = 1_000_000
+#: Text whose windows one task compares.
+BUCKET_BYTES = 64_000_000
 ZSTD = pa.Codec("zstd", compression_level=3)
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def buckets_for(docs: DataFrame) -> int:
+    """Buckets of about BUCKET_BYTES of text each, as a task holds a whole one; no fewer than Spark's shuffle partitions."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def tagged(docs: DataFrame) -> DataFrame:
     """(doc_id, tag, text) with a null id as NULL_ID and a null text as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -169,7 +169,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, buckets: int | None = None
     Earlier means a smaller ``doc_id``, then a smaller tag, then an earlier
     start.  Spans may overlap.  See ``chunks.tagged`` for ``tag`` and nulls.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or C.buckets_for(docs)
     rows, share = C.tagged(docs), 1 / (8 * buckets)
     hot = C.frequent(rows.mapInArrow(_count(window, share), "value long, n long"), share)
     return (rows.mapInArrow(_send(window, buckets, hot), SENT).repartitionById(buckets, F.col("bucket"))

@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capwise.llm import chunks as C
+from capwise.session import Scratch
 
 GRAM = 32
 #: Windows of one string at most; a periodic text would otherwise be one long string.
@@ -313,20 +314,40 @@ def _scan(length: int, every_group: bool):
 
 
 def _repeats(docs: DataFrame, length: int, buckets: int | None, every_group: bool) -> DataFrame:
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or C.buckets_for(docs)
     rows, share = C.tagged(docs), 1 / (8 * buckets)
     hot = C.frequent(rows.mapInArrow(_count(length, share), "value long, n long"), share)
     return (rows.mapInArrow(_send(length, buckets, hot, every_group), SENT).repartitionById(buckets, F.col("bucket"))
             .mapInArrow(_scan(length, every_group), FOUND))
 
 
+def _joined(found: DataFrame) -> DataFrame:
+    """Pieces of one repeat as one: those that overlap and have the same occurrences, at the same distances."""
+    scratch = Scratch(found.sparkSession, "repeat-groups")
+    found = scratch.save(found)
+    # Written, so that Spark can split a piece with very many occurrences among tasks in the joins.
+    first = scratch.save(found.groupBy("repeat", "length").agg(F.min(F.struct("doc_id", "tag", "start")).alias("first")))
+    place = F.xxhash64("doc_id", "tag", F.col("start") - F.col("first.start"), F.col("stop") - F.col("start") - F.col("length"))
+    pieces = found.join(first.drop("length"), "repeat").groupBy("repeat", "length", "first").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(place.cast("decimal(38,0)")).alias("places"))
+    own = Window.partitionBy("first.doc_id", "first.tag", "n", "places").orderBy("first.start", "length")
+    end = F.col("first.start") + F.col("length")
+    apart = F.coalesce(F.col("first.start") > F.max(end).over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    pieces = pieces.withColumn("end", end).withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(own))
+    runs = scratch.save(pieces.groupBy("first.doc_id", "first.tag", "n", "places", "run").agg(
+        F.min_by("repeat", F.struct("first.start", "length")).alias("repeat"), (F.max("end") - F.min("first.start")).alias("whole")).select("repeat", "whole"))
+    return found.join(runs, "repeat").select(
+        "repeat", F.col("whole").alias("length"), "doc_id", "tag", "start", (F.col("stop") + F.col("whole") - F.col("length")).alias("stop"))
+
+
 def repeat_groups(docs: DataFrame, length: int = 200, buckets: int | None = None) -> DataFrame:
-    """(repeat, length, doc_id, tag, start, stop): every maximal repeat with all its occurrences.
+    """(repeat, length, doc_id, tag, start, stop): the maximal repeats, each with all its occurrences.
 
-    ``repeat`` is a hash of the repeated bytes and names the group; offsets count
-    UTF-8 bytes.  Occurrences that overlap within a string are one row.
+    ``repeat`` names the group; offsets count UTF-8 bytes.  Occurrences that overlap
+    within a string are one row.  Where the middle of a repeat occurs in further
+    places, the parts on its two sides are groups of their own.
     """
-    return _repeats(docs, length, buckets, True)
+    return _joined(_repeats(docs, length, buckets, True))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,3 +17,11 @@ def test_sliding_minimum_and_word_bounds():
         assert chunks.sliding_min(values, width).tolist() == [min(values[i:i + width]) for i in range(50 - width + 1)]
     data = np.frombuffer(b" ab  c\n\xc3\xa9 ", np.uint8)
     assert [x.tolist() for x in chunks.bounds(data)] == [[1, 5, 7], [3, 6, 9]]
+
+
+def test_buckets_follow_the_size_of_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([("é" * 500,), (None,), ("a" * 3001,)], "text string")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert chunks.buckets_for(docs) == chunks.buckets_for(docs.limit(0)) == least
+    monkeypatch.setattr(chunks, "BUCKET_BYTES", 100)
+    assert chunks.buckets_for(docs) == 41

@@ -119,3 +119,13 @@ def test_groups_hold_every_copy_of_a_string(spark):
     for r in rows:
         groups.setdefault(r.repeat, set()).add(r.doc_id)
     assert {0, 1, 2} in groups.values() and all(docs in ({0, 1}, {0, 1, 2}) for docs in groups.values())
+
+
+def test_a_long_passage_is_one_group(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    passage, other = text(1500), text(700)
+    rows = [(i, f"{text(299 + i)}{i}{passage}{i}{text(300)}") for i in range(3)] + [(3, f"{other}!{text(48)}?{other}"), (4, text(2000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.length, r.doc_id, r.start, r.stop) for r in repeats.repeat_groups(docs).collect())
+    assert got == [(700, 3, 0, 700), (700, 3, 750, 1450), *((1500, i, 300 + i, 1800 + i) for i in range(3))]
