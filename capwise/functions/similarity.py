@@ -27,16 +27,6 @@ def _chars_sql(s: str) -> str:
     return f"(CASE WHEN length({s}) = 0 THEN CAST(array() AS array<string>) ELSE split({s}, '') END)"
 
 
-def chars(s: str) -> Column:
-    """Characters of column ``s`` as an array; the empty string gives []."""
-    return F.expr(_chars_sql(s))
-
-
-def position_masks(s: str) -> Column:
-    """Map from each character of column ``s`` to the bit mask of its positions."""
-    return F.expr(position_masks_sql(s))
-
-
 def _bitparallel_sql(a: str, masks_b: str, len_b: str) -> str:
     full = f"(shiftleft(1L, {len_b}) - 1)"
     per_char = f"transform({_chars_sql(a)}, c -> coalesce(try_element_at({masks_b}, c), 0L))"
@@ -58,72 +48,21 @@ def _lcs_sql(a: str, b: str, masks_a: str, masks_b: str) -> str:
             f"ELSE {_table_sql(a, b)} END")
 
 
-def lcs_length(a: str, b: str, masks_a: str, masks_b: str) -> Column:
-    """Length of the longest common subsequence of string columns ``a``, ``b``.
-
-    ``masks_a``/``masks_b`` name columns holding ``position_masks`` of the two
-    strings, computed once per distinct string rather than once per pair.
-    """
-    return F.expr(_lcs_sql(a, b, masks_a, masks_b))
-
-
 def similarity_sql(a: str, b: str, masks_a: str, masks_b: str) -> str:
     """Unrounded similarity as SQL text, for use inside a lambda over an array of strings."""
     total = f"(length({a}) + length({b}))"
     return f"IF({total} = 0, 0.0D, 200.0D * ({_lcs_sql(a, b, masks_a, masks_b)}) / {total})"
 
 
-def similarity_from_lcs(lcs: Column, len_a: Column, len_b: Column) -> Column:
-    """Unrounded similarity 0..100 from an LCS length and the two lengths."""
-    total = len_a + len_b
-    return F.when(total == 0, F.lit(0.0)).otherwise(F.lit(200.0) * lcs / total)
-
-
-#: Characters of a name key, whose counts bound what two keys can share.
-LETTERS = "abcdefghijklmnopqrstuvwxyz "
-
-
-def letter_counts_sql(s: str) -> str:
-    """Counts of a string's letters as two longs with a bit for each occurrence up to the fourth, and the rest."""
-    counts = f"transform(split('{LETTERS}', ''), x -> length({s}) - length(replace({s}, x, '')))"
-    bits = lambda first: (f"aggregate(transform({counts}, (n, i) -> shiftleft(CASE WHEN n > {first} THEN 3L WHEN n = {first} THEN 1L ELSE 0L END, 2 * i)), "
-                          "0L, (a, b) -> a | b)")
-    coded = f"aggregate({counts}, 0, (a, n) -> a + least(n, 4))"
-    return f"named_struct('few', {bits(1)}, 'more', {bits(3)}, 'rest', length({s}) - {coded})"
-
-
-def letter_profile(s: str) -> Column:
-    """Letter counts of a string and of its halves, for ``similarity_bound_sql``."""
-    half = f"int(length({s}) / 2)"
-    parts = {"whole": s, "front": f"left({s}, {half})", "back": f"substring({s}, {half} + 1)"}
-    return F.expr(f"named_struct({', '.join(f"'{k}', {letter_counts_sql(v)}" for k, v in parts.items())})")
-
-
-def similarity_bound_sql(a: str, b: str, length_a: str, length_b: str) -> str:
-    """No less than the similarity of two strings, from their letter profiles ``a`` and ``b``.
-
-    A common subsequence is no longer than the letters the strings share.  It also
-    runs in order: what the front half of one shares lies in the front half of the
-    other, or else what its back half shares lies in the back half there.
-    """
-    shared = lambda x, y: (f"(bit_count({a}.{x}.few & {b}.{y}.few) + bit_count({a}.{x}.more & {b}.{y}.more) "
-                           f"+ least({a}.{x}.rest, {b}.{y}.rest))")
-    fronts, backs = shared("front", "front"), shared("back", "back")
-    bounds = [shared("whole", "whole"),
-              f"greatest({fronts} + {shared('back', 'whole')}, {shared('front', 'whole')} + {backs})",
-              f"greatest({fronts} + {shared('whole', 'back')}, {shared('whole', 'front')} + {backs})"]
-    return f"(200.0D * least({', '.join(bounds)}) / greatest({length_a} + {length_b}, 1))"
-
-
 def rounded_score(raw: Column) -> Column:
     """Integer score, rounding half to even."""
     return F.bround(raw, 0).cast("int")
 
 
 def token_sort_similarity(df_a: str, df_b: str) -> Column:
-    """Similarity of two token-sorted key columns, for small pair sets."""
-    lcs = lcs_length(df_a, df_b, f"({position_masks_sql(df_a)})", f"({position_masks_sql(df_b)})")
-    return similarity_from_lcs(lcs, F.length(df_a), F.length(df_b))
+    """Similarity of two token-sorted key columns; the masks are bound to a variable, so each pair computes them once."""
+    masks = f"array(named_struct('a', {position_masks_sql(df_a)}, 'b', {position_masks_sql(df_b)}))"
+    return F.expr(f"transform({masks}, m -> {similarity_sql(df_a, df_b, 'm.a', 'm.b')})[0]")
 
 
 def position_masks_sql(s: str) -> str:
@@ -131,4 +70,4 @@ def position_masks_sql(s: str) -> str:
     return (f"CASE WHEN length({s}) = 0 THEN CAST(map() AS map<string,bigint>) ELSE "
             f"map_from_arrays(array_distinct({cs}), transform(array_distinct({cs}), c -> "
             f"aggregate(sequence(0, length({s}) - 1), 0L, "
-            f"(acc, i) -> acc | IF(get({cs}, i) = c, shiftleft(1L, i), 0L)))) END")
+            f"(acc, i) -> acc | IF(substring({s}, i + 1, 1) = c, shiftleft(1L, i), 0L)))) END")

@@ -146,6 +146,14 @@ def test_the_search_compares_few_pairs(spark, data_dir):
         assert (found[key].best.r_key, round(found[key].best.neg, 9)) == (best[1], round(best[0], 9))
 
 
+def test_names_of_the_same_syllables_make_few_candidates(spark):
+    """Shared pieces alone would join a good part of all pairs."""
+    frame = _frame(spark, _names(random.Random(23), 400))
+    candidates = candidate_keys(frame, frame, 0.845)
+    assert candidates.where("l_key != r_key").select("l_key", "r_key").distinct().count() < 400 * 400 / 100
+    assert "BroadcastHashJoin" not in candidates._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_partners_close_enough(spark):
     left, right = _frame(spark, ["ann lee", "bob ray", "zzz"]), _frame(spark, ["ann leed", "bo raymonde"])
     names = lambda at_least: {r.l_key for r in best_match(left, right, at_least=at_least).collect()}
