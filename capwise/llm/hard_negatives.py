@@ -28,10 +28,12 @@ from capwise.session import Scratch
 
 #: Rows and anchors of a block: the scores of a pair of blocks take 32 MB.
 BLOCK_ROWS, BLOCK_ANCHORS = 8192, 512
+#: Groups of row blocks for each core of the cluster.
+SLOTS_A_CORE = 4
 #: Bits of an integer that a double holds exactly; fields of one of Python's integers.
 DOUBLE_BITS, WIDE_FIELDS = 53, 8
 LONG = 2 ** 63 - 1
-BLOCK = "block long, ids binary, labels binary, vectors binary, some_labels array<long>"
+BLOCK = "block long, ids binary, labels binary, kind string, vectors binary, some_labels array<long>"
 POSITIVE = "block long, anchor int, id long, score long"
 NEGATIVE = "block long, anchor int, anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long"
 
@@ -66,8 +68,10 @@ def _blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         held = held.sort_by("id").combine_chunks()
         ids, labels = held["id"].to_numpy(), held["label"].to_numpy()
         vectors = np.floor(256 * matrix(held["vector"].combine_chunks()).astype(float))
-        return pa.RecordBatch.from_pylist([{"block": number, "ids": ids.tobytes(), "labels": labels.tobytes(),
-                                            "vectors": vectors.tobytes(), "some_labels": np.unique(labels).tolist()}])
+        # Components of ordinary vectors fit two bytes.
+        kind = "int16" if np.abs(vectors).max(initial=0) < 2 ** 15 else "float64"
+        return pa.RecordBatch.from_pylist([{"block": number, "ids": ids.tobytes(), "labels": labels.tobytes(), "kind": kind,
+                                            "vectors": vectors.astype(kind).tobytes(), "some_labels": np.unique(labels).tolist()}])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, number = None, TaskContext.get().partitionId() << 32
@@ -85,7 +89,8 @@ def _met(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
     """For each pair of blocks: its place, the anchors' ids and labels, the rows' ids and labels, the scores."""
     for i in range(len(batch)):
         ids, labels, a_ids, a_labels = (np.frombuffer(batch[c][i].as_py(), np.int64) for c in ("ids", "labels", "a_ids", "a_labels"))
-        rows, anchors = (np.frombuffer(batch[c][i].as_py()).reshape(n, -1) for c, n in (("vectors", len(ids)), ("a_vectors", len(a_ids))))
+        rows, anchors = (np.frombuffer(batch[f"{side}vectors"][i].as_py(), batch[f"{side}kind"][i].as_py()).reshape(n, -1).astype(float)
+                         for side, n in (("", len(ids)), ("a_", len(a_ids))))
         shared = min(rows.shape[1], anchors.shape[1])
         yield i, a_ids, a_labels, ids, labels, scores(anchors[:, :shared], rows[:, :shared])
 
@@ -158,17 +163,20 @@ def mine(rows: DataFrame, anchors: Column, positives: int = 5, negatives: int =
         df.select("id", "label", "vector").repartitionByRange("label", "id").sortWithinPartitions("label", "id").mapInArrow(_blocks(size), BLOCK))
     others, own = blocks(rows, BLOCK_ROWS), blocks(rows.where("anchor"), BLOCK_ANCHORS)
     own = own.toDF(*(f"a_{c}" for c in own.columns))
-    # Each block of rows lies in one slot, and the anchors visit every slot.
-    slots = max(1, others.count())
+    # Each block of rows lies in one slot, and the anchors visit every slot.  There are a few slots
+    # for each core, not one for each block, or the anchors' copies would grow with the square of the rows.
+    slots = max(1, min(others.count(), SLOTS_A_CORE * rows.sparkSession.sparkContext.defaultParallelism))
     others = others.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)))
 
-    def visiting(anchor_blocks: DataFrame) -> DataFrame:
-        return anchor_blocks.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))))
+    def meeting(anchor_blocks: DataFrame) -> DataFrame:
+        # Spark's estimate leaves out that anchors are copied to each slot: without the hint it may broadcast them all.
+        copies = anchor_blocks.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))))
+        return others.join(copies.hint("merge"), "slot")
 
-    met = visiting(own).join(others, "slot").where(F.arrays_overlap("a_some_labels", "some_labels"))
+    met = meeting(own).where(F.arrays_overlap("a_some_labels", "some_labels"))
     best = _first(met.mapInArrow(_best_positives(positives), POSITIVE), positives, ["block", "anchor"], "score", "id")
     wanted = scratch.save(best.groupBy(F.col("block").alias("a_block")).agg(F.collect_list(F.struct("anchor", "id", "score")).alias("positives")))
-    met = visiting(own.join(wanted, "a_block")).join(others, "slot").where(
+    met = meeting(own.join(wanted, "a_block")).where(
         (F.size(F.array_union("a_some_labels", "some_labels")) > 1))
     return _first(met.mapInArrow(_best_negatives(negatives, low, high), NEGATIVE), negatives,
                   ["block", "anchor", "positive_id", "positive_score"], "negative_score", "negative_id").select(

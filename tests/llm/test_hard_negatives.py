@@ -41,6 +41,18 @@ def test_equals_a_plain_search(spark, monkeypatch):
     assert mined(spark, [], 10) == []
 
 
+def test_anchors_are_copied_to_a_few_slots_only(spark, monkeypatch):
+    """However many blocks there are; and their copies are never broadcast."""
+    monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(hard_negatives, "SLOTS_A_CORE", 1)
+    rows = [(i, i % 3, [i / 600, 0.5], "x", 1) for i in range(300)]
+    found = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [slot" in plan and "BroadcastHashJoin [slot" not in plan
+    assert "pmod(xxhash64(block#" in plan and f", 42), {spark.sparkContext.defaultParallelism})" in plan
+    assert sorted(map(tuple, found.collect())) == plain(rows, 50)
+
+
 def test_packed_products_are_exact():
     rng = np.random.default_rng(1)
     for size in (1, 200, 2 ** 15, 2 ** 24, 2 ** 28):
