@@ -16,6 +16,7 @@ compared again, so a family of near copies takes few passes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from capwise.session import Scratch
 
 #: Shingles of the documents that one verifying task holds.
 BLOCK_SHINGLES = 2_000_000
+#: Shares of the sketch keys that are joined one after another.
+KEY_SHARES = 4
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -197,9 +200,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         _sketch(words, percent), "doc_id long, n_shingles long, copies long, keys array<long>, links array<long>"))
     keyed = sketches.select("doc_id", F.explode("keys").alias("key"))
     first = F.min("doc_id").over(Window.partitionBy("key"))
-    alike = (keyed.select(F.col("doc_id").alias("src"), first.alias("dst")).where("src != dst")
-             .unionByName(sketches.select(F.col("doc_id").alias("src"), F.explode("links").alias("dst"))).distinct())
-    alike = scratch.save(alike)
+    # The keys take more room than the texts, so only a share of them is shuffled at a time.
+    parts = [scratch.save(keyed.where(F.pmod("key", F.lit(KEY_SHARES)) == share)
+                          .select(F.col("doc_id").alias("src"), first.alias("dst")).where("src != dst").distinct())
+             for share in range(KEY_SHARES)]
+    links = sketches.select(F.col("doc_id").alias("src"), F.explode("links").alias("dst"))
+    alike = scratch.save(reduce(DataFrame.unionByName, parts, links).distinct())
+    scratch.drop(*parts)
     known = scratch.save(sketches.select("doc_id", "n_shingles", "copies"))
     scratch.drop(sketches)
     families = scratch.save(connected_components(

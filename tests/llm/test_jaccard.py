@@ -49,6 +49,24 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, seed, words, percent, bl
     assert sorted(map(tuple, jaccard.near_duplicates(docs, words, percent).collect())) == plain(rows, words, percent)
 
 
+def test_keys_are_joined_in_shares(spark, monkeypatch):
+    """Each join holds a share of the keys, and together they find every link."""
+    rows, joined = made_up_rows(5), []
+    save = jaccard.Scratch.save
+
+    def counted(self, df):
+        saved = save(self, df)
+        if df.columns == ["src", "dst"]:
+            joined.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(jaccard.Scratch, "save", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(map(tuple, jaccard.near_duplicates(docs, 3, 90).collect())) == plain(rows, 3, 90)
+    *shares, together = joined
+    assert len(shares) > 1 and all(shares) and max(shares) < together
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (9, "A B c d")],
                                  "doc_id long, text string")
