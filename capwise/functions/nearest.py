@@ -3,8 +3,8 @@
 The similarity is that of ``capwise.functions.similarity``: 200 * L over both lengths,
 L being the length of the longest common subsequence.  One step of the bit-parallel
 recurrence takes a character of the wanted name for every other name together.
-Shared letters bound L from above, so only names whose bound reaches the best
-similarity so far are compared.
+Shared letters bound L from above, so only names that can still beat the best one
+so far are compared.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Names compared before the others' bounds are tested again.
-ROUNDS = (8, 32)
+ROUNDS = (8, 32, 128)
 WORD = 64
 
 
@@ -79,7 +79,9 @@ class Names:
         open_, best, compared = np.arange(len(self.keys)), (-1.0, 0), 0
         for size in (*ROUNDS, len(self.keys)):
             if compared:
-                open_ = open_[bounds[open_] >= best[0]]
+                # An equal bound can only win by a smaller key.
+                bound = bounds[open_]
+                open_ = open_[(bound > best[0]) | ((bound == best[0]) & (open_ < -best[1]))]
             if size < len(open_):
                 order = np.argpartition(-bounds[open_], size)
                 names, open_ = open_[order[:size]], open_[order[size:]]
