@@ -60,8 +60,12 @@ def rounded_score(raw: Column) -> Column:
 
 
 def token_sort_similarity(df_a: str, df_b: str) -> Column:
-    """Similarity of two token-sorted key columns; the masks are bound to a variable, so each pair computes them once."""
-    masks = f"array(named_struct('a', {position_masks_sql(df_a)}, 'b', {position_masks_sql(df_b)}))"
+    """Similarity of two token-sorted key columns; the masks are bound to a variable, so each pair computes them once.
+
+    The first one's masks are needed only where the second is too long for a word.
+    """
+    masks_a = f"CASE WHEN length({df_b}) > {MAX_BITPARALLEL} THEN {position_masks_sql(df_a)} END"
+    masks = f"array(named_struct('a', {masks_a}, 'b', {position_masks_sql(df_b)}))"
     return F.expr(f"transform({masks}, m -> {similarity_sql(df_a, df_b, 'm.a', 'm.b')})[0]")
 
 

@@ -9,8 +9,9 @@ pieces: exactly one edit per earlier piece lies before it, so the piece is shift
 allow (the pass-join of Li et al. 2011, for insertions and deletions alone).  The
 join is on the right key's length, the piece's number and its text; it is lossless.
 Names built from the same syllables share many pieces, so the join itself drops
-pairs whose Levenshtein distance, which is never more than the insertions and
-deletions, is already too large.  Only the few pairs left are shuffled and scored.
+pairs whose letters differ in more places than there may be edits, by comparing one
+number for each key, and then pairs whose Levenshtein distance, which is never more than
+the insertions and deletions, is too large.  Only the few pairs left are shuffled and scored.
 
 ``best_match`` finds, for every left key, the right key with the highest
 similarity (ties to the smallest key).  A key with a partner at ``NEAR`` or above
@@ -41,34 +42,43 @@ BLOCK_KEYS = 8192
 EPS = 1e-6
 
 
-def _right_pieces(right: DataFrame, tau: float, by: Sequence[str]) -> DataFrame:
-    """(by..., r_key, r_tok, r_len, i, piece): each right key cut into its pieces."""
-    cut = right.where("tok != ''").select(*by, F.col("key").alias("r_key"), "tok", F.length("tok").alias("r_len"))
-    cut = cut.withColumn("n", F.expr(_pieces(tau))).withColumn("i", F.explode(F.expr("sequence(1, n)")))
-    return cut.select(*by, "r_key", F.col("tok").alias("r_tok"), "r_len", "i", F.expr(f"substring(tok, {_START} + 1, {_END} - {_START})").alias("piece"))
+def _letters() -> Column:
+    """A bit for each letter of ``tok`` and its how-manieth of that letter it is.
+
+    An insertion or deletion changes one such place, so at most one bit, whichever places share a bit.
+    """
+    return F.expr("""aggregate(sequence(1, length(tok)), 0L, (bits, i) -> bits | shiftleft(1L, pmod(
+        ascii(substring(tok, i, 1)) - 97 + 26 * (i - 1 - length(replace(substring(tok, 1, i - 1), substring(tok, i, 1), ''))), 64)))""")
+
+
+def _right_pieces(right: DataFrame, tau: float, by: Sequence[str], self_join: bool) -> DataFrame:
+    """(by..., r_key, r_tok, r_letters, r_len, i, piece): each right key cut into its pieces."""
+    cut = right.where("tok != ''").select(*by, F.col("key").alias("r_key"), "tok", _letters().alias("r_letters"), F.length("tok").alias("r_len"))
+    cut = cut.withColumn("n", F.expr(_pieces(tau, self_join))).withColumn("i", F.explode(F.expr("sequence(1, n)")))
+    return cut.select(*by, "r_key", F.col("tok").alias("r_tok"), "r_letters", "r_len", "i", F.expr(f"substring(tok, {_START} + 1, {_END} - {_START})").alias("piece"))
 
 
 def _left_pieces(left: DataFrame, tau: float, by: Sequence[str], self_join: bool) -> DataFrame:
-    """(by..., l_key, l_tok, r_len, i, piece): where a right key of length ``r_len`` may have its pieces.
+    """(by..., l_key, l_tok, l_letters, r_len, i, piece): where a right key of length ``r_len`` may have its pieces.
 
-    With ``self_join`` right keys are no longer than the left one.
+    With ``self_join`` right keys are no shorter than the left one.
     """
-    at = left.where("tok != ''").select(*by, F.col("key").alias("l_key"), "tok", F.length("tok").alias("l_len"))
-    shortest, longest = tau / (2 - tau), 1 if self_join else (2 - tau) / tau
+    at = left.where("tok != ''").select(*by, F.col("key").alias("l_key"), "tok", _letters().alias("l_letters"), F.length("tok").alias("l_len"))
+    shortest, longest = 1 if self_join else tau / (2 - tau), (2 - tau) / tau
     at = at.withColumn("r_len", F.explode(F.expr(
         f"sequence(greatest(1, int(ceil(l_len * {shortest!r}D - {EPS}D))), int(floor(l_len * {longest!r}D + {EPS}D)))")))
-    at = (at.withColumn("n", F.expr(_pieces(tau)))
+    at = (at.withColumn("n", F.expr(_pieces(tau, self_join)))
           .withColumn("edits", F.expr(f"int(floor({1 - tau!r}D * (l_len + r_len) + {EPS}D))"))
           .withColumn("i", F.explode(F.expr("sequence(1, n)")))
           .withColumn("start", F.expr(_START)).withColumn("end", F.expr(_END))
           .withColumn("shift", F.explode(F.expr("sequence(1 - i, i - 1, 2)")))
           .where("abs(l_len - r_len - shift) <= edits - i + 1 and start + shift >= 0 and end + shift <= l_len"))
-    return at.select(*by, "l_key", F.col("tok").alias("l_tok"), "r_len", "i", F.expr("substring(tok, start + shift + 1, end - start)").alias("piece"))
+    return at.select(*by, "l_key", F.col("tok").alias("l_tok"), "l_letters", "r_len", "i", F.expr("substring(tok, start + shift + 1, end - start)").alias("piece"))
 
 
-def _pieces(tau: float) -> str:
-    """One more than the edits between a key of length r_len and its longest partner."""
-    return f"int(floor(r_len * {2 * (1 - tau) / tau!r}D + {EPS}D)) + 1"
+def _pieces(tau: float, self_join: bool) -> str:
+    """One more than the edits between a key of length r_len and its longest partner, which in a self-join is as long."""
+    return f"int(floor(r_len * {2 * (1 - tau) / (1 if self_join else tau)!r}D + {EPS}D)) + 1"
 
 
 # Bounds of piece i of n, as offsets from 0.
@@ -76,9 +86,14 @@ _START = "int(floor((i - 1) * r_len / n))"
 _END = "int(floor(i * r_len / n))"
 
 
+def _edits(tau: float) -> str:
+    """The insertions and deletions that ``tau`` allows between two keys."""
+    return f"int(floor({1 - tau!r}D * (length(l_tok) + length(r_tok)) + {EPS}D))"
+
+
 def _within_edits(tau: float) -> Column:
     """Whether two keys are no further apart than ``tau`` allows, by a distance that is quick to find."""
-    return F.expr(f"levenshtein(l_tok, r_tok, int(floor({1 - tau!r}D * (length(l_tok) + length(r_tok)) + {EPS}D))) >= 0")
+    return F.expr(f"levenshtein(l_tok, r_tok, {_edits(tau)}) >= 0")
 
 
 def candidate_keys(left: DataFrame, right: DataFrame, tau: float, by: Sequence[str] = (), self_join: bool = False) -> DataFrame:
@@ -89,10 +104,11 @@ def candidate_keys(left: DataFrame, right: DataFrame, tau: float, by: Sequence[s
     if not SHORTEST <= tau <= 1:
         raise ValueError(f"pieces need a similarity threshold from {SHORTEST} to 1; below it they would be empty")
     # A key has hundreds of pieces, which Spark's estimate doesn't know: too many to broadcast.
-    pairs = _left_pieces(left, tau, by, self_join).join(_right_pieces(right, tau, by).hint("merge"), [*by, "r_len", "i", "piece"])
+    pairs = _left_pieces(left, tau, by, self_join).join(_right_pieces(right, tau, by, self_join).hint("merge"), [*by, "r_len", "i", "piece"])
     if self_join:
-        pairs = pairs.where("r_len < length(l_tok) or l_key < r_key")
-    return pairs.where(_within_edits(tau)).select(*by, "l_key", "l_tok", "r_key", "r_tok")
+        pairs = pairs.where("r_len > length(l_tok) or l_key < r_key")
+    alike = F.expr(f"bit_count(l_letters ^ r_letters) <= {_edits(tau)}")
+    return pairs.where(alike & _within_edits(tau)).select(*by, "l_key", "l_tok", "r_key", "r_tok")
 
 
 def matching_pairs(left: DataFrame, right: DataFrame, tau: float,
@@ -103,9 +119,9 @@ def matching_pairs(left: DataFrame, right: DataFrame, tau: float,
     form within equal ``by`` values.  With ``self_join`` only pairs with
     ``l_key < r_key`` are returned.
     """
-    pairs = candidate_keys(left, right, tau, by, self_join).distinct()
-    # Spark may move the score into the join, so it repeats the quick test before it.
-    scored = pairs.withColumn("raw", F.when(_within_edits(tau), token_sort_similarity("l_tok", "r_tok"))).where(F.col("raw") >= 100.0 * tau - 1e-9)
+    # Written first: else Spark moves the score into the join, which then runs many times slower on every row.
+    pairs = _written(candidate_keys(left, right, tau, by, self_join).distinct(), "simjoin-pairs")
+    scored = pairs.withColumn("raw", token_sort_similarity("l_tok", "r_tok")).where(F.col("raw") >= 100.0 * tau - 1e-9)
     if self_join:
         return scored.select(*by, F.least("l_key", "r_key").alias("l_key"), F.greatest("l_key", "r_key").alias("r_key"), "raw")
     return scored.select(*by, "l_key", "r_key", "raw")
@@ -164,9 +180,9 @@ def near_match(left: DataFrame, right: DataFrame, tau: float = NEAR, by: Sequenc
     return _best_per_key(pairs.select(*by, "l_key", F.struct((-F.col("raw")).alias("neg"), "r_key").alias("best")), by)
 
 
-def _written(keys: DataFrame) -> DataFrame:
-    """The keys in a file for each core: they are few bytes, but much work."""
-    return materialize(keys.repartition(keys.sparkSession.sparkContext.defaultParallelism), "simjoin-keys")
+def _written(rows: DataFrame, purpose: str = "simjoin-keys") -> DataFrame:
+    """Keys or pairs in a file for each core: they are few bytes, but much work."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism), purpose)
 
 
 def best_match(left: DataFrame, right: DataFrame, by: Sequence[str] = (), at_least: float = 0.0) -> DataFrame:

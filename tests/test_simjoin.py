@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from capwise.functions.names import token_key
-from capwise.operators.simjoin import best_in_blocks, best_match, candidate_keys, near_match, similar_pairs
+from capwise.operators.simjoin import best_in_blocks, best_match, candidate_keys, matching_pairs, near_match, similar_pairs
 from capwise.plans.linking import _keys
 from capwise.sources.tables import Tables
 from tests.test_similarity import brute
@@ -154,6 +154,21 @@ def test_names_of_the_same_syllables_make_few_candidates(spark):
     assert "BroadcastHashJoin" not in candidates._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_join_drops_names_of_other_letters(spark):
+    """Two letters exchanged are two edits for Levenshtein, but four insertions and deletions."""
+    keys = ["abcdefgh", "abcdefxy", "abcdefg"]
+    frame = _frame(spark, keys)
+    pairs = {(r.l_key, r.r_key) for r in candidate_keys(frame, frame, 0.845, self_join=True).collect()}
+    assert pairs == {("abcdefg", "abcdefgh")}
+
+
+def test_similarity_is_not_computed_in_the_join(spark):
+    frame = _frame(spark, ["ann lee", "ann leed", "bob ray"])
+    pairs = matching_pairs(frame, frame, 0.845, self_join=True)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [(r.l_key, r.r_key) for r in pairs.collect()] == [("ann lee", "ann leed")]
+
+
 def test_only_partners_close_enough(spark):
     left, right = _frame(spark, ["ann lee", "bob ray", "zzz"]), _frame(spark, ["ann leed", "bo raymonde"])
     names = lambda at_least: {r.l_key for r in best_match(left, right, at_least=at_least).collect()}
